@@ -34,9 +34,9 @@ FORM_D_COLUMNS = (
 )
 BOOLEAN_DEFAULT_FALSE = ("is_duplicate", "is_outlier_offering")
 
-FORM_D_SCHEMA = T.StructType([
-    T.StructField(name, T._parse_datatype_string(kind)) for name, kind, _ in FORM_D_COLUMNS
-])
+_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "date": T.DateType(), "int": T.IntegerType(),
+          "decimal(20,2)": T.DecimalType(20, 2), "decimal(6,4)": T.DecimalType(6, 4), "boolean": T.BooleanType()}
+FORM_D_SCHEMA = T.StructType([T.StructField(name, _TYPES[kind]) for name, kind, _ in FORM_D_COLUMNS])
 
 
 def conform_to_schema(flagged: DataFrame, id_column: str = "row_id") -> DataFrame:

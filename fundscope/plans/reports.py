@@ -15,7 +15,11 @@ from fundscope.functions.numeric import half_up, safe_ratio
 from fundscope.operators.quality import CLEAN_TIER
 
 A, S, P = "total_offering_amount", "amount_sold", "pct_capital_raised"
-_WHOLE = Window.partitionBy()
+
+
+def _whole() -> Window:
+    """A window over all (grouped, hence few) rows, for shares of a total."""
+    return Window.partitionBy()
 
 
 def clean_rows(form_d: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def _capital_by_asset_class(form_d: DataFrame) -> DataFrame:
         F.col("_n").alias("fund_count"),
         _bn(F.col("_a")).alias("total_capital_bn"),
         _avg_mn(F.col("_a"), F.col("_an")).alias("avg_fund_size_mn"),
-        _share(F.col("_a"), F.sum("_a").over(_WHOLE)).alias("pct_of_total_capital"),
+        _share(F.col("_a"), F.sum("_a").over(_whole())).alias("pct_of_total_capital"),
         F.col("_a").alias("_capital"),
     )
 
@@ -87,7 +91,7 @@ def _exemption_breakdown(form_d: DataFrame) -> DataFrame:
         F.col("_n").alias("filing_count"),
         _bn(F.col("_a")).alias("capital_raised_bn"),
         _avg_mn(F.col("_a"), F.col("_an")).alias("avg_offering_mn"),
-        _share(F.col("_n"), F.sum("_n").over(_WHOLE)).alias("share_of_filings_pct"),
+        _share(F.col("_n"), F.sum("_n").over(_whole())).alias("share_of_filings_pct"),
     )
 
 
@@ -102,8 +106,8 @@ def _fund_size_distribution(form_d: DataFrame) -> DataFrame:
         "fund_size_bucket",
         F.col("_n").alias("fund_count"),
         _bn(F.col("_a")).alias("total_capital_bn"),
-        _share(F.col("_n"), F.sum("_n").over(_WHOLE)).alias("pct_of_funds"),
-        _share(F.col("_a"), F.sum("_a").over(_WHOLE)).alias("pct_of_capital"),
+        _share(F.col("_n"), F.sum("_n").over(_whole())).alias("pct_of_funds"),
+        _share(F.col("_a"), F.sum("_a").over(_whole())).alias("pct_of_capital"),
         F.col("_a").alias("_capital"),
     )
 
@@ -122,7 +126,7 @@ def investor_concentration(form_d: DataFrame) -> DataFrame:
         F.col("_n").alias("fund_count"),
         _bn(F.col("_a")).alias("capital_raised_bn"),
         _avg_mn(F.col("_a"), F.col("_an")).alias("avg_fund_size_mn"),
-        _share(F.col("_a"), F.sum("_a").over(_WHOLE)).alias("pct_of_total_capital"),
+        _share(F.col("_a"), F.sum("_a").over(_whole())).alias("pct_of_total_capital"),
         F.col("_a").alias("_capital"),
     ).orderBy(F.desc_nulls_last("_capital"), F.asc_nulls_first("investor_bucket")).drop("_capital"))
 
@@ -170,7 +174,7 @@ def quality_tier_shares(form_d: DataFrame) -> DataFrame:
     """Stored filings per quality tier with their share of all stored filings."""
     g = form_d.groupBy("quality_tier").agg(_n().alias("record_count"))
     return (g.select("quality_tier", "record_count",
-                     _share(F.col("record_count"), F.sum("record_count").over(_WHOLE)).alias("pct_of_total"))
+                     _share(F.col("record_count"), F.sum("record_count").over(_whole())).alias("pct_of_total"))
             .orderBy(F.desc("record_count"), F.asc_nulls_first("quality_tier")))
 
 
