@@ -11,7 +11,13 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# White space of any kind: Unicode White_Space plus the four ASCII separators \x1c-\x1f.
+# White space of any kind: the Unicode White_Space characters plus the ASCII separators U+001C-U+001F.
+WS_CODE_POINTS = (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
+WS_CHARS = "".join(chr(c) for c in WS_CODE_POINTS)
 WS_CLASS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 
 # Legal-form words dropped from issuer names before duplicate matching.
@@ -27,7 +33,7 @@ def null_missing_tokens(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) ->
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind; inner text is kept as is."""
-    return F.regexp_replace(c, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def is_blank(c: Column) -> Column:

@@ -164,7 +164,9 @@ def kept_filings(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFram
 def clean_filings(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """The whole cleaning stage over raw filings whose missing-value tokens are already NULL."""
     kept = kept_filings(raw, as_of)
-    flagged = kept.transform(flag_duplicates).transform(flag_outliers)
+    # The threshold pass reads only the offering of the kept rows; flag it before the duplicate join
+    # so that pass does not repeat the join.
+    flagged = kept.transform(flag_outliers).transform(flag_duplicates)
     extra = [c for c in flagged.columns if c not in CLEAN_COLUMNS and c not in RAW_TEXT_COLUMNS]
     return flagged.select(*CLEAN_COLUMNS, *extra)
 

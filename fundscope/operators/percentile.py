@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 
 def _values(df: DataFrame, column: str) -> DataFrame:
+    """The column as nullable doubles (NaN as NULL). No filter: a filter on a derived column would be
+    pushed below its projection and re-evaluate the derivation; aggregates skip NULLs anyway."""
     v = F.col(column).cast("double")
-    return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
+    return df.select(F.nanvl(v, F.lit(None).cast("double")).alias("v"))
 
 
 def _rank_value(sorted_counts: list[tuple[float, int]], rank: int) -> float:
@@ -46,7 +48,7 @@ def exact_percentile(df: DataFrame, column: str, p: float, accuracy: int = 10000
     margin = 4.0 / accuracy
     bracket_q = [max(0.0, p - margin), min(1.0, p + margin)]
     first = v.agg(
-        F.count(F.lit(1)).alias("m"),
+        F.count("v").alias("m"),
         F.min("v").alias("lo"),
         F.max("v").alias("hi"),
         F.percentile_approx("v", bracket_q, accuracy).alias("b"),
@@ -61,14 +63,16 @@ def exact_percentile(df: DataFrame, column: str, p: float, accuracy: int = 10000
     full = (float(first["lo"]), float(first["hi"]))
     lo, hi = float(first["b"][0]), float(first["b"][1])
 
+    v_col = F.col("v")
     for _ in range(128):
-        inside = F.col("v") >= F.lit(lo)
-        below_or_in = v.where(F.col("v") <= F.lit(hi))
-        grouped = below_or_in.groupBy(F.when(inside, F.col("v")).alias("k")).agg(F.count(F.lit(1)).alias("c"))
-        rows = grouped.limit(max_distinct + 2).collect()
+        # -1: below the bracket, 0: inside, NULL: above the bracket or no value
+        code = F.when(v_col < F.lit(lo), F.lit(-1)).when(v_col <= F.lit(hi), F.lit(0))
+        keyed = v.select(code.alias("code"), F.when(code == 0, v_col).alias("k"))
+        grouped = keyed.groupBy("code", "k").agg(F.count(F.lit(1)).alias("c"))
+        rows = [r for r in grouped.limit(max_distinct + 3).collect() if r["code"] is not None]
         if len(rows) <= max_distinct + 1:
-            below = sum(int(r["c"]) for r in rows if r["k"] is None)
-            values = sorted((float(r["k"]), int(r["c"])) for r in rows if r["k"] is not None)
+            below = sum(int(r["c"]) for r in rows if r["code"] == -1)
+            values = sorted((float(r["k"]), int(r["c"])) for r in rows if r["code"] == 0)
             total = below + sum(c for _, c in values)
             if below <= i and total >= j + 1:
                 xi = _rank_value(values, i - below)
@@ -77,11 +81,11 @@ def exact_percentile(df: DataFrame, column: str, p: float, accuracy: int = 10000
             lo, hi = full
             continue
         width = hi - lo
-        bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width) * F.lit(buckets)), F.lit(buckets - 1))
-        hist = (below_or_in.groupBy(F.when(inside, bucket).otherwise(F.lit(-1)).alias("b"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
+        bucket = F.least(F.floor((v_col - F.lit(lo)) / F.lit(width) * F.lit(buckets)), F.lit(buckets - 1))
+        hist = (v.select(F.when(code == -1, F.lit(-1)).when(code == 0, bucket).alias("b"), "v")
+                .groupBy("b").agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
                 .collect())
-        hist = sorted(hist, key=lambda r: r["b"])
+        hist = sorted((r for r in hist if r["b"] is not None), key=lambda r: r["b"])
         below = sum(int(r["c"]) for r in hist if r["b"] == -1)
         inner = [r for r in hist if r["b"] != -1]
         total = below + sum(int(r["c"]) for r in inner)
@@ -111,5 +115,5 @@ def approx_percentile(df: DataFrame, column: str, p: float, accuracy: int = 1000
     v = _values(df, column)
     return v.agg(
         F.percentile_approx("v", p, accuracy).cast("double").alias("p_approx"),
-        F.count(F.lit(1)).cast("bigint").alias("value_count"),
+        F.count("v").cast("bigint").alias("value_count"),
     )

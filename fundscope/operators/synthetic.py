@@ -1,0 +1,115 @@
+"""Synthetic filings at any scale and a quick distribution profile of a raw filings table.
+
+Every random draw is hashed from (seed, stream, row_id), so results do not depend on partitioning
+and ``spark.range`` spreads generation over the whole cluster.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundscope.functions import draws, lookups, periods
+
+# Fund types of generated filings: (type, weight, log-offering mean, log-offering sd, investor base).
+GENERATED_FUND_TYPES = [
+    ("Venture Capital", 0.26, 15.0, 2.0, 8),
+    ("Private Equity Buyout", 0.18, 19.5, 2.2, 15),
+    ("Private Equity Growth", 0.10, 17.5, 2.0, 12),
+    ("Private Debt", 0.10, 18.0, 2.1, 20),
+    ("Real Estate Fund", 0.14, 16.5, 2.0, 25),
+    ("Hedge Fund", 0.10, 17.0, 2.2, 40),
+    ("Infrastructure", 0.05, 19.0, 2.0, 18),
+    ("Fund of Funds", 0.04, 17.5, 1.8, 30),
+    ("Natural Resources", 0.03, 16.0, 2.0, 10),
+]
+GENERATED_EXEMPTIONS = [("506(b)", 0.62), ("506(c)", 0.22), ("4(a)(5)", 0.07), ("Rule 504", 0.05),
+                        ("Regulation A", 0.04)]
+GENERATED_YEARS = [("2022", 0.28), ("2023", 0.38), ("2024", 0.34)]
+MONTH_WEIGHTS = [0.07, 0.06, 0.07, 0.07, 0.07, 0.08, 0.08, 0.08, 0.09, 0.10, 0.11, 0.12]
+GENERATED_FORMS = [("D", 0.85), ("D/A", 0.15)]
+GENERATED_OFFERING_MIN, GENERATED_OFFERING_MAX = 1e5, 1e10
+SHARE_ALPHA_DOF, SHARE_BETA_DOF = 5, 3  # Beta(2.5, 1.5) as chi2(5) / (chi2(5) + chi2(3))
+
+# Name parts of generated issuers (our own word lists); the numeral space grows with the row count.
+NAME_PREFIXES = ("Alder", "Birch", "Cedar", "Dogwood", "Elm", "Fir", "Hazel", "Juniper", "Larch", "Maple",
+                 "Oak", "Pine", "Rowan", "Spruce", "Willow", "Yew")
+NAME_STYLES = ("Ventures", "Partners", "Capital", "Growth", "Opportunity", "Income", "Credit", "Holdings")
+NAME_FORMS = ("Fund LP", "LLC", "Fund, L.P.", "Ltd", "Inc.")
+STATES = ("DE", "CA", "NY", "TX", "MA", "IL", "FL", "WA", "CO", "NJ")
+
+
+def _chi2(seed: int, stream: str, key, dof: int):
+    return sum((draws.standard_normal(seed, f"{stream}:{k}", key) ** 2 for k in range(dof)), F.lit(0.0))
+
+
+def _pick(seed: int, stream: str, key, values: tuple[str, ...]):
+    idx = F.floor(draws.uniform(seed, stream, key) * F.lit(len(values))).cast("int")
+    return F.element_at(F.array(*[F.lit(v) for v in values]), idx + 1)
+
+
+def generate_filings(spark: SparkSession, n: int, seed: int = 2024, num_partitions: int | None = None) -> DataFrame:
+    """``n`` synthetic raw filings (text columns, producer 'synthetic'), distributed over the cluster."""
+    ids = spark.range(1, n + 1, numPartitions=num_partitions).withColumnRenamed("id", "row_id")
+    k = F.col("row_id")
+    u_type = draws.uniform(seed, "fund_type", k)
+    fund_type = draws.weighted_choice(u_type, [(t, w) for t, w, *_ in GENERATED_FUND_TYPES])
+    mu = draws.weighted_choice(u_type, [(str(m), w) for _, w, m, _, _ in GENERATED_FUND_TYPES]).cast("double")
+    sd = draws.weighted_choice(u_type, [(str(s), w) for _, w, _, s, _ in GENERATED_FUND_TYPES]).cast("double")
+    base = draws.weighted_choice(u_type, [(str(b), w) for _, w, _, _, b in GENERATED_FUND_TYPES]).cast("double")
+    offering = F.round(F.least(F.greatest(F.exp(mu + sd * draws.standard_normal(seed, "offering", k)),
+                                          F.lit(GENERATED_OFFERING_MIN)), F.lit(GENERATED_OFFERING_MAX)), 2)
+    a = _chi2(seed, "share_a", k, SHARE_ALPHA_DOF)
+    share = a / (a + _chi2(seed, "share_b", k, SHARE_BETA_DOF))
+    investors = F.greatest(F.lit(1), F.floor(
+        base * F.log10(F.greatest(offering, F.lit(1e6))) / F.lit(6.0)
+        * F.exp(F.lit(0.5) * draws.standard_normal(seed, "investors", k))).cast("int"))
+    year = draws.weighted_choice(draws.uniform(seed, "year", k), GENERATED_YEARS).cast("int")
+    month = draws.weighted_choice(draws.uniform(seed, "month", k),
+                                  [(str(m + 1), w) for m, w in enumerate(MONTH_WEIGHTS)]).cast("int")
+    day = (F.floor(draws.uniform(seed, "day", k) * 28) + 1).cast("int")
+    date = F.make_date(year, month, day)
+    numeral = F.floor(draws.uniform(seed, "numeral", k) * F.lit(max(10, int(math.sqrt(n))))).cast("int") + 1
+    name = F.concat_ws(" ", _pick(seed, "prefix", k, NAME_PREFIXES), _pick(seed, "style", k, NAME_STYLES),
+                       numeral.cast("string"), _pick(seed, "form", k, NAME_FORMS))
+    df = ids.select(
+        "row_id",
+        F.lit("synthetic").alias("producer"),
+        F.format_string("%07d-%02d-%08d", (F.abs(F.xxhash64(F.lit(seed), F.lit("acc"), k)) % 10_000_000),
+                        (F.floor(draws.uniform(seed, "acc_year", k) * 3) + 22).cast("int"), k).alias("accession_number"),
+        F.format_string("%010d", (F.abs(F.xxhash64(F.lit(seed), F.lit("cik"), k)) % 1_000_000) + 5_000_000).alias("cik"),
+        name.alias("issuer_name"),
+        date.alias("_d"),
+        draws.weighted_choice(draws.uniform(seed, "form", k), GENERATED_FORMS).alias("form_type"),
+        fund_type.alias("fund_type"),
+        draws.weighted_choice(draws.uniform(seed, "exemption", k), GENERATED_EXEMPTIONS).alias("federal_exemption"),
+        _pick(seed, "state", k, STATES).alias("state_of_incorporation"),
+        offering.alias("_a"), share.alias("_share"), investors.alias("_n"),
+    )
+    d = F.col("_d")
+    return df.select(
+        "row_id", "producer", "accession_number", "cik", "issuer_name",
+        F.date_format(d, "yyyy-MM-dd").alias("filing_date"),
+        periods.filing_year(d).cast("string").alias("filing_year"),
+        periods.filing_quarter(d).alias("filing_quarter"), periods.filing_month(d).alias("filing_month"),
+        "form_type", "fund_type", "federal_exemption", "state_of_incorporation",
+        F.format_string("%.2f", F.col("_a")).alias("total_offering_amount"),
+        F.format_string("%.2f", F.round(F.col("_a") * F.col("_share"), 2)).alias("amount_sold"),
+        F.col("_n").cast("string").alias("num_investors"),
+        lookups.asset_class_group(F.col("fund_type")).alias("asset_class_group"),
+        F.format_string("%.4f", F.col("_share")).alias("pct_capital_raised"),
+    )
+
+
+def profile_distribution(raw: DataFrame) -> DataFrame:
+    """Row counts by fund type (largest first) then by producer filing year (ascending); NULLs skipped."""
+    by_type = (raw.where(F.col("fund_type").isNotNull()).groupBy(F.col("fund_type").alias("value"))
+               .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+               .select(F.lit("fund_type").alias("dimension"), "value", "row_count", F.lit(0).alias("_o")))
+    by_year = (raw.where(F.col("filing_year").isNotNull()).groupBy(F.col("filing_year").alias("value"))
+               .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+               .select(F.lit("filing_year").alias("dimension"), "value", "row_count", F.lit(1).alias("_o")))
+    order_count = F.when(F.col("_o") == 0, -F.col("row_count")).otherwise(F.lit(0))
+    return (by_type.unionByName(by_year).orderBy("_o", order_count, "value").drop("_o"))

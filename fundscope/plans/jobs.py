@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions import lookups, parsing, text
-from fundscope.operators import cleaning, quality, serving
+from fundscope.operators import cleaning, enrich, ingest, quality, serving, synthetic
 from fundscope.operators.percentile import approx_percentile
-from fundscope.plans import reports
-from fundscope.sources.filings import read_raw_filings
+from fundscope.plans import reports, stages
+from fundscope.session import output_root
+from fundscope.sources import search_pages, sinks
+from fundscope.sources.filings import read_filings_csv as read_csv_filings
+from fundscope.sources.filings import read_raw_filings, write_csv
+from fundscope.sources.issuer_docs import read_issuer_docs
 
 # Reporting cut-off of the jobs: filings dated after it are dropped by cleaning.
 AS_OF = "2026-12-31"
@@ -237,3 +241,163 @@ vintage_cohorts = _report_job(reports.vintage_cohorts)
 field_completeness = _report_job(reports.field_completeness)
 master_extract = _report_job(reports.master_extract)
 key_findings = _report_job(reports.key_findings)
+
+
+# ---- stages that write -------------------------------------------------------------------------
+
+def run_root(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Output folder of one job over one input folder, under the session's output root."""
+    import hashlib
+
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
+    leaf = tables_dir.rstrip("/").rsplit("/", 1)[-1]
+    return f"{output_root(spark)}/{leaf}-{tag}/{job}"
+
+
+def clean_filings(spark, tables_dir):
+    """The cleaning stage, written as the clean filings table."""
+    written, _ = stages.clean_stage(raw_filings(spark, tables_dir), run_root(spark, tables_dir, "clean_filings"),
+                                    as_of(spark))
+    return written.select(*cleaning.CLEAN_COLUMNS)
+
+
+def audit_filings(spark, tables_dir):
+    """The audit stage: flagged filings written with the four audit reports."""
+    root = run_root(spark, tables_dir, "audit_filings")
+    clean_t, _ = stages.clean_stage(raw_filings(spark, tables_dir), root, as_of(spark))
+    flagged_t, _ = stages.audit_stage(clean_t, root)
+    return flagged_t.select(*cleaning.CLEAN_COLUMNS, *stages.FLAGGED_EXTRA)
+
+
+def publish_form_d(spark, tables_dir):
+    """The serving table form_d, replaced and read back."""
+    root = run_root(spark, tables_dir, "publish_form_d")
+    clean_t, _ = stages.clean_stage(raw_filings(spark, tables_dir), root, as_of(spark))
+    flagged_t, _ = stages.audit_stage(clean_t, root)
+    published, _ = stages.publish_form_d(flagged_t, root)
+    return published
+
+
+def export_reports(spark, tables_dir):
+    """The report stage over a freshly published form_d; returns the key findings."""
+    root = run_root(spark, tables_dir, "export_reports")
+    clean_t, _ = stages.clean_stage(raw_filings(spark, tables_dir), root, as_of(spark))
+    flagged_t, _ = stages.audit_stage(clean_t, root)
+    published, _ = stages.publish_form_d(flagged_t, root)
+    return stages.export_reports(published, root)
+
+
+def run_full_flow(spark, tables_dir):
+    """Raw filings to every output in one run; returns the manifest (output_name, row_count)."""
+    return stages.run_full_flow(raw_filings(spark, tables_dir), run_root(spark, tables_dir, "run_full_flow"),
+                                as_of(spark))
+
+
+def search_pages_table(spark, tables_dir):
+    return spark.read.parquet(table_path(tables_dir, "search_pages"))
+
+
+def acquire_full_flow(spark, tables_dir):
+    """Landed search pages through ingest and the full flow; returns the manifest."""
+    return stages.acquire_full_flow(search_pages_table(spark, tables_dir),
+                                    run_root(spark, tables_dir, "acquire_full_flow"), as_of(spark))
+
+
+def ingest_search_pages(spark, tables_dir):
+    """Landed search pages turned into raw filing rows, written and read back."""
+    return stages.ingest_search_pages(search_pages_table(spark, tables_dir),
+                                      run_root(spark, tables_dir, "ingest_search_pages"))
+
+
+# ---- search pages --------------------------------------------------------------------------------
+
+def read_search_hits(spark, tables_dir):
+    """Hits of each search run in page order, up to the cap."""
+    return search_pages.read_search_hits(search_pages_table(spark, tables_dir))
+
+
+def quarantine_search_pages(spark, tables_dir):
+    """Page copies that cannot be used, with the reason, written to a side table."""
+    root = run_root(spark, tables_dir, "quarantine_search_pages")
+    sinks.write_table(search_pages.quarantine_pages(search_pages_table(spark, tables_dir)), f"{root}/quarantined_pages")
+    return sinks.read_table(spark, f"{root}/quarantined_pages")
+
+
+def flatten_hits(spark, tables_dir):
+    """Flat filing fields of each hit."""
+    return ingest.flatten_hits(read_search_hits(spark, tables_dir))
+
+
+def extract_issuer_name(spark, tables_dir):
+    """Issuer name of each hit from its first display name."""
+    return read_search_hits(spark, tables_dir).select(
+        "search_id", "hit_index", ingest.extract_issuer_name_col(F.col("display_names")).alias("issuer_name"))
+
+
+def resolve_exemption(spark, tables_dir):
+    """Exemption label of each hit from its item codes."""
+    return read_search_hits(spark, tables_dir).select(
+        "search_id", "hit_index", lookups.resolve_exemption(F.col("items")).alias("federal_exemption"))
+
+
+def attach_fund_fields(spark, tables_dir):
+    """Seeded fund fields of each hit, keyed by its row_id."""
+    hits = read_search_hits(spark, tables_dir)
+    keyed = hits.select((F.col("search_id") * F.lit(ingest.ROW_ID_STRIDE) + F.col("hit_index")).alias("row_id"))
+    return ingest.attach_fund_fields(keyed).select(
+        "row_id", "fund_type", "total_offering_amount", "amount_sold", "num_investors", "is_pooled_investment_fund")
+
+
+# ---- issuer documents ----------------------------------------------------------------------------
+
+def issuer_docs_table(spark, tables_dir):
+    return read_issuer_docs(spark, table_path(tables_dir, "issuer_docs"))
+
+
+def map_industry(spark, tables_dir):
+    """Industry group of each issuer document."""
+    return enrich.map_industry(issuer_docs_table(spark, tables_dir))
+
+
+def enrich_issuer_details(spark, tables_dir):
+    """Each distinct filing with its issuer's state, industry code, description and group."""
+    out = enrich.enrich_issuer_details(distinct_raw(spark, tables_dir), issuer_docs_table(spark, tables_dir))
+    return out.select("row_id", "cik_padded", "state_of_incorporation", "sic", "sic_description", "industry_group")
+
+
+def filings_by_industry(spark, tables_dir):
+    """Filings and issuers per industry group."""
+    return enrich.filings_by_industry(enrich_issuer_details(spark, tables_dir))
+
+
+# ---- files in and out ----------------------------------------------------------------------------
+
+READ_CSV_COLUMNS = ("row_id", "producer", "accession_number", "cik", "issuer_name", "filing_date", "fund_type",
+                    "federal_exemption", "total_offering_amount", "amount_sold", "num_investors")
+WRITE_CSV_COLUMNS = ("row_id", "issuer_name", "filing_date", "total_offering_amount", "biz_location")
+
+
+def read_filings_csv(spark, tables_dir):
+    """Raw filings as landed, written as headed CSV and read back as text with missing tokens NULL."""
+    path = f"{run_root(spark, tables_dir, 'read_filings_csv')}/raw_filings_csv"
+    write_csv(spark.read.parquet(table_path(tables_dir, "raw_filings")), path)
+    return read_csv_filings(spark, path).select(*READ_CSV_COLUMNS)
+
+
+def write_csv_job(spark, tables_dir):
+    """Raw filings (missing tokens NULL) written as headed CSV, replacing the folder, and read back."""
+    path = f"{run_root(spark, tables_dir, 'write_csv')}/raw_filings_csv"
+    write_csv(raw_filings(spark, tables_dir), path)
+    return read_csv_filings(spark, path).select(*WRITE_CSV_COLUMNS)
+
+
+def write_scorecard_json(spark, tables_dir):
+    """The quality scorecard written as one JSON object and read back."""
+    path = f"{run_root(spark, tables_dir, 'write_scorecard_json')}/quality_scorecard_json"
+    sinks.write_scorecard_json(quality_scorecard(spark, tables_dir), path)
+    return sinks.read_scorecard_json(spark, path)
+
+
+def profile_distribution(spark, tables_dir):
+    """Raw row counts by fund type (largest first) and by producer filing year (ascending)."""
+    return synthetic.profile_distribution(raw_filings(spark, tables_dir))

@@ -14,7 +14,6 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -27,7 +26,7 @@ def build_session(app_name: str = "fundscope", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_SQL_CONF, "spark.ui.enabled": "false", **(extra_conf or {})}.items():
+    for key, value in {**RECOMMENDED_SQL_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -40,9 +40,21 @@ def conform_raw(df: DataFrame) -> DataFrame:
     return df.select(*cols, *[c for c in df.columns if c not in known])
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster has cores.
+
+    Parsing landed text is CPU-heavy; a small file with one row group would otherwise be parsed by
+    one task. Large inputs already scan as many partitions and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_filings(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet raw filings table with missing-value tokens as NULL."""
-    return null_missing_text(conform_raw(spark.read.parquet(path)))
+    return null_missing_text(conform_raw(spread_small_input(spark.read.parquet(path))))
 
 
 def read_filings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
