@@ -1,6 +1,7 @@
 """Business lookups: asset-class groups, size and investor bins, exemption codes, industry keywords.
 
-Each rule is a parameter with these values as its default, so callers can pass their own.
+Each rule is a parameter with these values as its default, so callers can pass their own. The
+column builders take a column name (or SQL expression) and return one SQL ``CASE`` expression.
 """
 
 from __future__ import annotations
@@ -8,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundscope.functions.text import quote_name, sql_string
+
 # Fund type -> asset-class group. Matching is exact; anything else (NULL included) is OTHER_GROUP.
 ASSET_CLASS_GROUPS = {
     "Venture Capital": "Private Equity & VC",
@@ -84,46 +87,52 @@ INDUSTRY_OTHER = "Other"
 PLACEHOLDER_FUND_TYPES = ("Other", "Unclassified", "nan", "")
 
 
-def _literal_map(mapping: dict[str, str]) -> Column:
-    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+def _name_sql(c: str) -> str:
+    return quote_name(c) if c.isidentifier() else c
+
+
+def _map_sql(mapping: dict[str, str]) -> str:
+    return "map(" + ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in mapping.items()) + ")"
+
+
+def _num(x: float) -> str:
+    return f"{float(x)!r}D"
 
 
-def asset_class_group(fund_type: Column, mapping: dict[str, str] = ASSET_CLASS_GROUPS,
+def asset_class_group(fund_type: str, mapping: dict[str, str] = ASSET_CLASS_GROUPS,
                       other: str = OTHER_GROUP) -> Column:
-    """Group of a fund type by exact text; anything unmapped, NULL included, is ``other``."""
-    return F.coalesce(F.try_element_at(_literal_map(mapping), fund_type), F.lit(other))
+    """Group of a fund type (column name) by exact text; anything unmapped, NULL included, is ``other``."""
+    c = _name_sql(fund_type)
+    cases = " ".join(f"WHEN {sql_string(k)} THEN {sql_string(v)}" for k, v in mapping.items())
+    return F.expr(f"CASE {c} {cases} ELSE {sql_string(other)} END")
 
 
-def fund_size_bucket(amount: Column, bins=FUND_SIZE_BINS, top: str = FUND_SIZE_TOP,
+def fund_size_bucket(amount: str, bins=FUND_SIZE_BINS, top: str = FUND_SIZE_TOP,
                      unknown: str = FUND_SIZE_UNKNOWN) -> Column:
-    """Left-closed offering-size bin; NULL gives ``unknown``."""
-    expr = F.when(amount.isNull(), F.lit(unknown))
-    for bound, label in bins:
-        expr = expr.when(amount < F.lit(bound), F.lit(label))
-    return expr.otherwise(F.lit(top))
+    """Left-closed offering-size bin of an amount column; NULL gives ``unknown``."""
+    c = _name_sql(amount)
+    cases = " ".join(f"WHEN {c} < {_num(bound)} THEN {sql_string(label)}" for bound, label in bins)
+    return F.expr(f"CASE WHEN {c} IS NULL THEN {sql_string(unknown)} {cases} ELSE {sql_string(top)} END")
 
 
-def investor_bucket(count: Column, bins=INVESTOR_BINS) -> Column:
-    """Right-closed investor-count bin; counts outside every bin give NULL."""
-    expr = None
-    for lo, hi, label in bins:
-        cond = (count > F.lit(lo)) & (count <= F.lit(hi))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+def investor_bucket(count: str, bins=INVESTOR_BINS) -> Column:
+    """Right-closed investor-count bin of a count column; counts outside every bin give NULL."""
+    c = _name_sql(count)
+    cases = " ".join(f"WHEN {c} > {lo} AND {c} <= {hi} THEN {sql_string(label)}" for lo, hi, label in bins)
+    return F.expr(f"CASE {cases} END")
 
 
-def resolve_exemption(items: Column, labels: dict[str, str] = EXEMPTION_LABELS) -> Column:
+def resolve_exemption(items: str, labels: dict[str, str] = EXEMPTION_LABELS) -> Column:
     """Label of the first item code with a mapping; else the first item verbatim; else NULL."""
-    m = _literal_map(labels)
-    mapped = F.filter(items, lambda code: F.map_contains_key(m, code))
-    return F.coalesce(F.try_element_at(m, F.get(mapped, 0)), F.get(items, 0))
+    c = _name_sql(items)
+    m = _map_sql(labels)
+    return F.expr(f"coalesce(try_element_at({m}, get(filter({c}, x -> map_contains_key({m}, x)), 0)), get({c}, 0))")
 
 
-def industry_group(description: Column, keywords=INDUSTRY_KEYWORDS,
+def industry_group(description: str, keywords=INDUSTRY_KEYWORDS,
                    unclassified: str = INDUSTRY_UNCLASSIFIED, other: str = INDUSTRY_OTHER) -> Column:
-    """Group of the first keyword found in an industry description, ignoring case."""
-    low = F.lower(description)
-    expr = F.when(description.isNull() | (description == F.lit("")), F.lit(unclassified))
-    for keyword, group in keywords:
-        expr = expr.when(low.contains(keyword.lower()), F.lit(group))
-    return expr.otherwise(F.lit(other))
+    """Group of the first keyword found in an industry description column, ignoring case."""
+    c = _name_sql(description)
+    cases = " ".join(f"WHEN contains(lower({c}), {sql_string(k.lower())}) THEN {sql_string(g)}" for k, g in keywords)
+    return F.expr(f"CASE WHEN {c} IS NULL OR {c} = '' THEN {sql_string(unclassified)} {cases} "
+                  f"ELSE {sql_string(other)} END")

@@ -1,7 +1,8 @@
 """Strict parsers for numbers and dates landed as text.
 
 ``try_cast`` alone is too lenient (it accepts ``inf``, ``NaN`` and ``12d``), so every parser checks
-the shape of the text with a regular expression first.
+the shape of the text with a regular expression first. Each parser has a SQL-text form (one
+expression per column) and a ``Column`` form that takes a column name or a ``Column``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundscope.functions.text import strip_ws
+from fundscope.functions.text import quote_name, strip_ws_sql
 
 # Optional sign, digits with an optional fraction (or a fraction alone), optional exponent.
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
@@ -18,26 +19,47 @@ NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
-def parse_number(text: Column) -> Column:
-    """Decimal-number text as a finite double, else NULL. Surrounding white space is ignored."""
-    t = strip_ws(text.cast("string"))
-    v = t.try_cast("double")
-    ok = t.rlike(NUMBER_PATTERN) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(ok, v)
+def _sql(c: Column | str) -> str:
+    if isinstance(c, str):
+        return quote_name(c)
+    raise TypeError("pass a column name")
 
 
-def parse_amount(text: Column) -> Column:
-    """Money amount: a finite, non-negative number; zero stays, anything else is NULL."""
-    v = parse_number(text)
-    return F.when(v >= 0, v)
+def parse_number_sql(expr: str) -> str:
+    """SQL text: decimal-number text as a finite double, else NULL (surrounding white space ignored)."""
+    t = strip_ws_sql(f"CAST({expr} AS STRING)")
+    v = f"try_cast({t} AS DOUBLE)"
+    return f"(CASE WHEN {t} RLIKE r'{NUMBER_PATTERN}' AND abs({v}) < double('Infinity') THEN {v} END)"
 
 
-def parse_investor_count(text: Column) -> Column:
-    """Investor count: the number truncated toward zero; NULL, bad or out-of-range text gives 0."""
-    return F.coalesce(parse_number(text).try_cast("int"), F.lit(0))
+def parse_amount_sql(expr: str) -> str:
+    """SQL text: a finite, non-negative money amount; zero stays, anything else is NULL."""
+    n = parse_number_sql(expr)
+    return f"(CASE WHEN {n} >= 0 THEN {n} END)"
 
 
-def parse_ymd_date(text: Column, pattern: str = YMD_PATTERN, fmt: str = "yyyy-M-d") -> Column:
-    """A real calendar date written year-month-day, else NULL (``2024-02-30`` is NULL)."""
-    t = text.cast("string")
-    return F.when(t.rlike(pattern), F.try_to_date(t, fmt))
+def parse_investor_count_sql(expr: str) -> str:
+    """SQL text: the number truncated toward zero as INT; NULL, bad or out-of-range text gives 0."""
+    return f"coalesce(try_cast({parse_number_sql(expr)} AS INT), 0)"
+
+
+def parse_ymd_date_sql(expr: str, pattern: str = YMD_PATTERN, fmt: str = "yyyy-M-d") -> str:
+    """SQL text: a real calendar date written year-month-day, else NULL (``2024-02-30`` is NULL)."""
+    t = f"CAST({expr} AS STRING)"
+    return f"(CASE WHEN {t} RLIKE r'{pattern}' THEN try_to_date({t}, '{fmt}') END)"
+
+
+def parse_number(text: str) -> Column:
+    return F.expr(parse_number_sql(_sql(text)))
+
+
+def parse_amount(text: str) -> Column:
+    return F.expr(parse_amount_sql(_sql(text)))
+
+
+def parse_investor_count(text: str) -> Column:
+    return F.expr(parse_investor_count_sql(_sql(text)))
+
+
+def parse_ymd_date(text: str, pattern: str = YMD_PATTERN, fmt: str = "yyyy-M-d") -> Column:
+    return F.expr(parse_ymd_date_sql(_sql(text), pattern, fmt))

@@ -26,27 +26,73 @@ LEGAL_WORDS = ("LLC", "LP", "LTD", "INC", "CORP", "FUND", "PARTNERS", "CAPITAL",
 _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
-def null_missing_tokens(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_missing_tokens_sql(expr: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
+    """SQL text: NULL when ``expr`` is exactly one of ``tokens`` (case and spaces count), else ``expr``."""
+    listed = ", ".join(sql_string(t) for t in tokens)
+    return f"CASE WHEN {expr} IN ({listed}) THEN NULL ELSE {expr} END"
+
+
+def null_missing_tokens(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """NULL when the text is exactly one of ``tokens`` (case and spaces count), else unchanged."""
+    if isinstance(c, str):
+        return F.expr(null_missing_tokens_sql(quote_name(c), tokens))
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 
-def strip_ws(c: Column) -> Column:
+def _ws_sql_literal() -> str:
+    return "'" + "".join(f"\\u{c:04X}" for c in WS_CODE_POINTS) + "'"
+
+
+def strip_ws_sql(expr: str) -> str:
+    """SQL text: ``expr`` without leading and trailing white space of any kind."""
+    return f"btrim({expr}, {_ws_sql_literal()})"
+
+
+def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; inner text is kept as is."""
+    if isinstance(c, str):
+        return F.expr(strip_ws_sql(quote_name(c)))
     return F.btrim(c, F.lit(WS_CHARS))
 
 
-def is_blank(c: Column) -> Column:
+def is_blank_sql(expr: str) -> str:
+    return f"coalesce({strip_ws_sql(f'CAST({expr} AS STRING)')} = '', true)"
+
+
+def is_blank(c: Column | str) -> Column:
     """True when NULL or empty after stripping white space; never NULL."""
+    if isinstance(c, str):
+        return F.expr(is_blank_sql(quote_name(c)))
     return F.coalesce(strip_ws(c.cast("string")) == F.lit(""), F.lit(True))
 
 
-def normalise_name(name: Column, legal_words: tuple[str, ...] = LEGAL_WORDS) -> Column:
+def normalise_name_sql(expr: str, legal_words: tuple[str, ...] = LEGAL_WORDS) -> str:
+    """SQL text of the duplicate-matching key (see ``normalise_name``)."""
+    words = "|".join(legal_words)
+    step1 = strip_ws_sql(f"upper({expr})")
+    step2 = f"regexp_replace({step1}, r'(?<!{_WORD_CHAR})(?:{words})(?!{_WORD_CHAR})\\.?', '')"
+    step3 = f"regexp_replace({step2}, r'[^A-Z0-9\\p{{IsWhite_Space}}\\x{{1C}}-\\x{{1F}}]', '')"
+    step4 = strip_ws_sql(f"regexp_replace({step3}, r'{WS_CLASS}+', ' ')")
+    return f"coalesce({step4}, '')"
+
+
+def normalise_name(name: Column | str, legal_words: tuple[str, ...] = LEGAL_WORDS) -> Column:
     """Duplicate-matching key of an issuer name.
 
     Upper-case and strip; drop whole legal words (with a directly following dot); drop every
     character other than A-Z, 0-9 and white space; collapse white space. NULL gives ''.
     """
+    if isinstance(name, str):
+        return F.expr(normalise_name_sql(quote_name(name), legal_words))
     words = "|".join(legal_words)
     step1 = strip_ws(F.upper(name))
     step2 = F.regexp_replace(step1, rf"(?<!{_WORD_CHAR})(?:{words})(?!{_WORD_CHAR})\.?", "")

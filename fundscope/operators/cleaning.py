@@ -39,17 +39,17 @@ def _ensure(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def trim_issuer_name(df: DataFrame, column: str = "issuer_name") -> DataFrame:
     """Strip surrounding white space of any kind from the issuer name."""
-    return df.withColumn(column, text.strip_ws(F.col(column)))
+    return df.withColumn(column, text.strip_ws(column))
 
 
 def add_name_key(df: DataFrame, source: str = "issuer_name", target: str = "issuer_name_clean") -> DataFrame:
     """Add the duplicate-matching key of the issuer name."""
-    return df.withColumn(target, text.normalise_name(F.col(source)))
+    return df.withColumn(target, text.normalise_name(source))
 
 
 def standardise_amounts(df: DataFrame, columns=("total_offering_amount", "amount_sold")) -> DataFrame:
     """Parse money amounts; unparseable, negative or non-finite values become NULL."""
-    return df.withColumns({c: parsing.parse_amount(F.col(c)) for c in columns})
+    return df.withColumns({c: parsing.parse_amount(c) for c in columns})
 
 
 def cap_amount_sold(df: DataFrame, sold: str = "amount_sold", offering: str = "total_offering_amount") -> DataFrame:
@@ -58,21 +58,21 @@ def cap_amount_sold(df: DataFrame, sold: str = "amount_sold", offering: str = "t
     return df.withColumn(sold, F.when(s > o, o).otherwise(s))
 
 
-def pct_capital_raised_col(sold: Column, offering: Column) -> Column:
-    """Sold / offering clipped to [0, 1], 4 decimals ties to even; NULL for a NULL side or zero offering."""
-    r = numeric.safe_ratio(sold, offering)
-    clipped = F.when(r < 0, F.lit(0.0)).when(r > 1, F.lit(1.0)).otherwise(r)
-    return numeric.half_even(clipped, 4)
+def pct_capital_raised_sql(sold: str, offering: str) -> str:
+    """SQL text: sold / offering clipped to [0, 1], 4 decimals ties to even; NULL for a NULL side or
+    a zero offering."""
+    r = f"try_divide(CAST({sold} AS DOUBLE), CAST({offering} AS DOUBLE))"
+    clipped = f"(CASE WHEN {r} < 0 THEN 0.0D WHEN {r} > 1 THEN 1.0D ELSE {r} END)"
+    return f"(rint({clipped} * 10000.0D) / 10000.0D)"
 
 
 def add_pct_capital_raised(df: DataFrame) -> DataFrame:
-    return df.withColumn("pct_capital_raised",
-                         pct_capital_raised_col(F.col("amount_sold"), F.col("total_offering_amount")))
+    return df.withColumn("pct_capital_raised", F.expr(pct_capital_raised_sql("amount_sold", "total_offering_amount")))
 
 
 def parse_filing_date(df: DataFrame, column: str = "filing_date") -> DataFrame:
     """Parse year-month-day dates and keep only the rows whose date parses."""
-    return df.withColumn(column, parsing.parse_ymd_date(F.col(column))).where(F.col(column).isNotNull())
+    return df.withColumn(column, parsing.parse_ymd_date(column)).where(F.col(column).isNotNull())
 
 
 def derive_periods(df: DataFrame, column: str = "filing_date") -> DataFrame:
@@ -96,15 +96,15 @@ def drop_future_filings(df: DataFrame, as_of: str | dt.date | None = None, colum
 
 def coerce_investor_count(df: DataFrame, column: str = "num_investors") -> DataFrame:
     """Investor counts as INT: bad or missing become 0, fractions truncate, negatives stay."""
-    return df.withColumn(column, parsing.parse_investor_count(F.col(column)))
+    return df.withColumn(column, parsing.parse_investor_count(column))
 
 
 def add_buckets(df: DataFrame) -> DataFrame:
     """Add investor_bucket, asset_class_group (replacing any producer value) and fund_size_bucket."""
     return df.withColumns({
-        "investor_bucket": lookups.investor_bucket(F.col("num_investors")),
-        "asset_class_group": lookups.asset_class_group(F.col("fund_type")),
-        "fund_size_bucket": lookups.fund_size_bucket(F.col("total_offering_amount")),
+        "investor_bucket": lookups.investor_bucket("num_investors"),
+        "asset_class_group": lookups.asset_class_group("fund_type"),
+        "fund_size_bucket": lookups.fund_size_bucket("total_offering_amount"),
     })
 
 

@@ -26,7 +26,7 @@ def map_industry(docs: DataFrame, keywords=lookups.INDUSTRY_KEYWORDS) -> DataFra
     """Issuer documents (copies once) with the industry group of their description."""
     return (docs.dropDuplicates()
             .select("cik", "sicDescription",
-                    lookups.industry_group(F.col("sicDescription"), keywords).alias("industry_group")))
+                    lookups.industry_group("sicDescription", keywords).alias("industry_group")))
 
 
 def latest_issuer_documents(docs: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def enrich_issuer_details(filings: DataFrame, docs: DataFrame, keywords=lookups.
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     return joined.withColumns({
         "state_of_incorporation": state,
-        "industry_group": F.when(matched, lookups.industry_group(F.col("sic_description"), keywords)),
+        "industry_group": F.when(matched, lookups.industry_group("sic_description", keywords)),
     }).drop("_join_key", "doc_state", "_matched")
 
 

@@ -89,12 +89,12 @@ def ingest_hits(hits: DataFrame, seed: int = DEFAULT_SEED,
         F.col("adsh").alias("accession_number"),
         F.get("ciks", 0).alias("cik"),
         extract_issuer_name_col(F.col("display_names")).alias("issuer_name"),
-        parse_ymd_date(F.col("file_date")).alias("filing_date"),
+        parse_ymd_date("file_date").alias("filing_date"),
         form_type_col(F.col("form"), F.col("file_type")).alias("form_type"),
         F.get("inc_states", 0).alias("state_of_incorporation"),
         F.get("biz_locations", 0).alias("biz_location"),
         F.col("period_ending").alias("period_of_report"),
-        lookups.resolve_exemption(F.col("items"), exemption_labels).alias("federal_exemption"),
+        lookups.resolve_exemption("items", exemption_labels).alias("federal_exemption"),
     ).where(F.col("issuer_name") != F.lit(""))
     d = F.col("filing_date")
     dated = named.withColumns({

@@ -13,32 +13,33 @@ from pyspark.sql import functions as F
 
 from fundscope.functions import numeric, text
 from fundscope.functions.lookups import PLACEHOLDER_FUND_TYPES
+from fundscope.functions.text import quote_name, sql_string
 
-Rule = tuple[str, Callable[[DataFrame], Column]]
+Rule = tuple[str, Callable[[DataFrame], str]]  # (flag name, SQL boolean expression over the input)
 
 
-def _col_or_false(df: DataFrame, name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(False)) if name in df.columns else F.lit(False)
+def _col_or_false(df: DataFrame, name: str) -> str:
+    return f"coalesce({quote_name(name)}, false)" if name in df.columns else "false"
 
 
-def _zero_or_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0)) == F.lit(0)
+def _zero_or_null(name: str) -> str:
+    return f"coalesce({quote_name(name)}, 0) = 0"
 
 
+_PLACEHOLDERS = ", ".join(sql_string(v) for v in PLACEHOLDER_FUND_TYPES)
+
 # The nine quality rules in report order. Overlaps are intended: a NULL offering with a positive
 # amount sold fires three rules.
 QUALITY_RULES: list[Rule] = [
-    ("missing_issuer_name", lambda df: text.is_blank(F.col("issuer_name"))),
-    ("missing_offering_amount", lambda df: F.col("total_offering_amount").isNull()),
-    ("zero_offering_amount", lambda df: _zero_or_null(F.col("total_offering_amount"))),
-    ("amount_exceeds_offering", lambda df: F.coalesce(F.col("amount_sold"), F.lit(0.0))
-        > F.coalesce(F.col("total_offering_amount"), F.lit(0.0))),
-    ("zero_investors", lambda df: _zero_or_null(F.col("num_investors"))),
+    ("missing_issuer_name", lambda df: text.is_blank_sql("issuer_name")),
+    ("missing_offering_amount", lambda df: "total_offering_amount IS NULL"),
+    ("zero_offering_amount", lambda df: _zero_or_null("total_offering_amount")),
+    ("amount_exceeds_offering", lambda df: "coalesce(amount_sold, 0D) > coalesce(total_offering_amount, 0D)"),
+    ("zero_investors", lambda df: _zero_or_null("num_investors")),
     ("duplicate_filing", lambda df: _col_or_false(df, "is_duplicate")),
     ("outlier_offering_amount", lambda df: _col_or_false(df, "is_outlier_offering")),
-    ("missing_exemption_type", lambda df: text.is_blank(F.col("federal_exemption"))),
-    ("unclassified_fund_type", lambda df: F.col("fund_type").isNull()
-        | F.col("fund_type").isin(*PLACEHOLDER_FUND_TYPES)),
+    ("missing_exemption_type", lambda df: text.is_blank_sql("federal_exemption")),
+    ("unclassified_fund_type", lambda df: f"fund_type IS NULL OR fund_type IN ({_PLACEHOLDERS})"),
 ]
 FLAG_NAMES = [name for name, _ in QUALITY_RULES]
 
@@ -61,27 +62,26 @@ GRADES = ((90.0, "A"), (75.0, "B"), (60.0, "C"))
 LOWEST_GRADE = "D"
 
 
-def tier_of(issue_count: Column) -> Column:
-    expr = None
-    for n, label in TIERS:
-        expr = F.when(issue_count == n, F.lit(label)) if expr is None else expr.when(issue_count == n, F.lit(label))
-    return expr.otherwise(F.lit(TOP_TIER))
+def tier_sql(issue_count: str) -> str:
+    cases = " ".join(f"WHEN {n} THEN {sql_string(label)}" for n, label in TIERS)
+    return f"CASE {issue_count} {cases} ELSE {sql_string(TOP_TIER)} END"
 
 
 def add_quality_flags(df: DataFrame, rules: list[Rule] = QUALITY_RULES, keep_count: bool = False) -> DataFrame:
     """Add one never-NULL boolean per rule, then has_any_issue and quality_tier."""
-    flagged = df.withColumns({name: F.coalesce(rule(df), F.lit(False)) for name, rule in rules})
-    count = sum((F.col(name).cast("int") for name, _ in rules), F.lit(0)).cast("int")
-    out = flagged.withColumn("issue_count", count).withColumns({
-        "has_any_issue": F.col("issue_count") > 0,
-        "quality_tier": tier_of(F.col("issue_count")),
+    flagged = df.withColumns({name: F.expr(f"coalesce({rule(df)}, false)") for name, rule in rules})
+    count = "CAST(" + " + ".join(f"CAST({quote_name(name)} AS INT)" for name, _ in rules) + " AS INT)"
+    out = flagged.withColumn("issue_count", F.expr(count)).withColumns({
+        "has_any_issue": F.expr("issue_count > 0"),
+        "quality_tier": F.expr(tier_sql("issue_count")),
     })
     return out if keep_count else out.drop("issue_count")
 
 
-def _populated(c: Column) -> Column:
-    t = text.strip_ws(c.cast("string"))
-    return c.isNotNull() & (t != F.lit("")) & (t != F.lit("nan"))
+def _populated_sql(name: str) -> str:
+    c = quote_name(name)
+    t = text.strip_ws_sql(f"CAST({c} AS STRING)")
+    return f"{c} IS NOT NULL AND {t} <> '' AND {t} <> 'nan'"
 
 
 def completeness_report(df: DataFrame, required=REQUIRED_FIELDS, optional=OPTIONAL_FIELDS) -> DataFrame:
@@ -92,7 +92,7 @@ def completeness_report(df: DataFrame, required=REQUIRED_FIELDS, optional=OPTION
     fields = [(f, "required") for f in required] + [(f, "optional") for f in optional]
     present = [f for f, _ in fields if f in df.columns]
     aggs = [F.count(F.lit(1)).cast("bigint").alias("__total")]
-    aggs += [F.count_if(_populated(F.col(f))).cast("bigint").alias(f"__p{k}") for k, f in enumerate(present)]
+    aggs += [F.expr(f"CAST(count_if({_populated_sql(f)}) AS BIGINT)").alias(f"__p{k}") for k, f in enumerate(present)]
     counts = df.agg(*aggs)
     structs = []
     for f, kind in fields:

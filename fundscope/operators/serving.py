@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundscope.functions.text import quote_name
+
 # Serving columns: (name, type, text width or None). Text is cut to its width in code points.
 FORM_D_COLUMNS = (
     ("id", "bigint", None),
@@ -46,28 +48,31 @@ def conform_to_schema(flagged: DataFrame, id_column: str = "row_id") -> DataFram
     for name, kind, width in FORM_D_COLUMNS:
         source = id_column if name == "id" else name
         if source in flagged.columns:
-            c = F.col(source)
+            c = quote_name(source)
             if width is not None:
-                c = F.substring(c.cast("string"), 1, width)
-            c = c.cast(kind)
+                c = f"substring(CAST({c} AS STRING), 1, {width})"
+            c = f"CAST({c} AS {kind})"
         else:
-            c = F.lit(None).cast(kind)
+            c = f"CAST(NULL AS {kind})"
         if name in BOOLEAN_DEFAULT_FALSE:
-            c = F.coalesce(c, F.lit(False))
-        cols.append(c.alias(name))
-    return flagged.select(*cols)
+            c = f"coalesce({c}, false)"
+        cols.append(f"{c} AS {quote_name(name)}")
+    return flagged.selectExpr(*cols)
 
 
 def verify_load(form_d: DataFrame) -> DataFrame:
     """Load check as (item, value) text rows: row_count, first and last filing date, then one
     'tier:<name>' row per quality tier, largest first."""
+    def item(name: str, value, order: int):
+        return F.struct(F.lit(name).alias("item"), value.cast("string").alias("value"),
+                        F.lit(order).alias("o1"), F.lit(0).cast("bigint").alias("o2"))
+
     totals = form_d.agg(
         F.count(F.lit(1)).alias("n"), F.min("filing_date").alias("first"), F.max("filing_date").alias("last")
     ).select(F.inline(F.array(
-        F.struct(F.lit("row_count").alias("item"), F.col("n").cast("string").alias("value"),
-                 F.lit(0).alias("o1"), F.lit(0).cast("bigint").alias("o2")),
-        F.struct(F.lit("first_filing_date"), F.date_format("first", "yyyy-MM-dd"), F.lit(1), F.lit(0).cast("bigint")),
-        F.struct(F.lit("last_filing_date"), F.date_format("last", "yyyy-MM-dd"), F.lit(2), F.lit(0).cast("bigint")),
+        item("row_count", F.col("n"), 0),
+        item("first_filing_date", F.date_format("first", "yyyy-MM-dd"), 1),
+        item("last_filing_date", F.date_format("last", "yyyy-MM-dd"), 2),
     )))
     tiers = form_d.groupBy("quality_tier").agg(F.count(F.lit(1)).alias("n")).select(
         F.concat(F.lit("tier:"), F.coalesce(F.col("quality_tier"), F.lit("NULL"))).alias("item"),

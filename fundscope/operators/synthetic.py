@@ -98,7 +98,7 @@ def generate_filings(spark: SparkSession, n: int, seed: int = 2024, num_partitio
         F.format_string("%.2f", F.col("_a")).alias("total_offering_amount"),
         F.format_string("%.2f", F.round(F.col("_a") * F.col("_share"), 2)).alias("amount_sold"),
         F.col("_n").cast("string").alias("num_investors"),
-        lookups.asset_class_group(F.col("fund_type")).alias("asset_class_group"),
+        lookups.asset_class_group("fund_type").alias("asset_class_group"),
         F.format_string("%.4f", F.col("_share")).alias("pct_capital_raised"),
     )
 

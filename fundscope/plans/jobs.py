@@ -62,12 +62,12 @@ def form_d(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trim_issuer_name(spark, tables_dir):
     """Issuer names stripped of surrounding white space of any kind."""
-    return distinct_raw(spark, tables_dir).select("row_id", text.strip_ws(F.col("issuer_name")).alias("issuer_name"))
+    return distinct_raw(spark, tables_dir).select("row_id", text.strip_ws("issuer_name").alias("issuer_name"))
 
 
 def normalise_name(spark, tables_dir):
     """Duplicate-matching key of each issuer name."""
-    name = text.strip_ws(F.col("issuer_name"))
+    name = text.strip_ws("issuer_name")
     return distinct_raw(spark, tables_dir).select("row_id", text.normalise_name(name).alias("issuer_name_clean"))
 
 
@@ -110,27 +110,28 @@ def drop_future_filings(spark, tables_dir):
 def coerce_investor_count(spark, tables_dir):
     """Investor counts as INT: bad or missing 0, fractions truncated, negatives kept."""
     return distinct_raw(spark, tables_dir).select(
-        "row_id", parsing.parse_investor_count(F.col("num_investors")).alias("num_investors"))
+        "row_id", parsing.parse_investor_count("num_investors").alias("num_investors"))
 
 
 def investor_bucket(spark, tables_dir):
     """Investor-count bin of each filing."""
-    n = parsing.parse_investor_count(F.col("num_investors"))
-    return distinct_raw(spark, tables_dir).select(
-        "row_id", n.alias("num_investors"), lookups.investor_bucket(n).alias("investor_bucket"))
+    counts = distinct_raw(spark, tables_dir).select(
+        "row_id", parsing.parse_investor_count("num_investors").alias("num_investors"))
+    return counts.select("row_id", "num_investors", lookups.investor_bucket("num_investors").alias("investor_bucket"))
 
 
 def asset_class_group(spark, tables_dir):
     """Asset-class group of each fund type (the producer's own group is ignored)."""
     return distinct_raw(spark, tables_dir).select(
-        "row_id", "fund_type", lookups.asset_class_group(F.col("fund_type")).alias("asset_class_group"))
+        "row_id", "fund_type", lookups.asset_class_group("fund_type").alias("asset_class_group"))
 
 
 def fund_size_bucket(spark, tables_dir):
     """Offering-size bin of each filing."""
-    a = parsing.parse_amount(F.col("total_offering_amount"))
-    return distinct_raw(spark, tables_dir).select(
-        "row_id", a.alias("total_offering_amount"), lookups.fund_size_bucket(a).alias("fund_size_bucket"))
+    amounts = distinct_raw(spark, tables_dir).select(
+        "row_id", parsing.parse_amount("total_offering_amount").alias("total_offering_amount"))
+    return amounts.select("row_id", "total_offering_amount",
+                          lookups.fund_size_bucket("total_offering_amount").alias("fund_size_bucket"))
 
 
 # ---- cleaning stage ------------------------------------------------------------------------------
@@ -337,7 +338,7 @@ def extract_issuer_name(spark, tables_dir):
 def resolve_exemption(spark, tables_dir):
     """Exemption label of each hit from its item codes."""
     return read_search_hits(spark, tables_dir).select(
-        "search_id", "hit_index", lookups.resolve_exemption(F.col("items")).alias("federal_exemption"))
+        "search_id", "hit_index", lookups.resolve_exemption("items").alias("federal_exemption"))
 
 
 def attach_fund_fields(spark, tables_dir):

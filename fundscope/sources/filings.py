@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundscope.functions.text import MISSING_TOKENS, null_missing_tokens
+from fundscope.functions.text import MISSING_TOKENS, null_missing_tokens_sql, quote_name
 
 RAW_FILINGS_SCHEMA = T.StructType(
     [T.StructField("row_id", T.LongType())]
@@ -26,18 +26,19 @@ RAW_FILINGS_SCHEMA = T.StructType(
 def null_missing_text(df: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS,
                       keep: tuple[str, ...] = ("row_id",)) -> DataFrame:
     """Turn missing-value tokens into NULL in every string column (exact match)."""
-    cols = {f.name: null_missing_tokens(F.col(f.name), tokens)
-            for f in df.schema.fields
-            if isinstance(f.dataType, T.StringType) and f.name not in keep}
-    return df.withColumns(cols) if cols else df
+    cols = [F.expr(f"{null_missing_tokens_sql(quote_name(f.name), tokens)} AS {quote_name(f.name)}")
+            if isinstance(f.dataType, T.StringType) and f.name not in keep else F.col(quote_name(f.name))
+            for f in df.schema.fields]
+    return df.select(*cols)
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
     """Declared raw columns first (absent ones as NULL text), then any unknown columns unchanged."""
     known = [f.name for f in RAW_FILINGS_SCHEMA.fields]
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
-            else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_FILINGS_SCHEMA.fields]
-    return df.select(*cols, *[c for c in df.columns if c not in known])
+    cols = [f"CAST({quote_name(f.name)} AS {f.dataType.simpleString()}) AS {quote_name(f.name)}"
+            if f.name in df.columns else f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_name(f.name)}"
+            for f in RAW_FILINGS_SCHEMA.fields]
+    return df.selectExpr(*cols, *[quote_name(c) for c in df.columns if c not in known])
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
