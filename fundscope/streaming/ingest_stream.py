@@ -93,12 +93,14 @@ def start_page_stream(spark: SparkSession, source: str, root: str, checkpoint: s
                       available_now: bool = True):
     """Start the incremental ingest over Parquet page files landing in the folder ``source``.
 
-    ``source`` may also name a single Parquet file; its folder is then watched for that file name.
+    ``source`` may also be a glob, or name a single Parquet file (its folder is then watched for that
+    file name).
     """
     reader = spark.readStream.schema(SEARCH_PAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not _is_directory(spark, source):
+    is_glob = any(ch in source for ch in "*?[{")
+    if not is_glob and not _is_directory(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         source = folder
