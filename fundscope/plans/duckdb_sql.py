@@ -75,7 +75,7 @@ dated AS (
   SELECT *, CASE WHEN regexp_full_match(filing_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
                  THEN CAST(try_strptime(filing_date, '%Y-%m-%d') AS DATE) END AS fdate
   FROM raw),
-std AS (
+parsed AS (
   SELECT row_id, producer, accession_number, cik, fdate,
          {_strip('issuer_name')} AS issuer_name,
          form_type, fund_type, federal_exemption, state_of_incorporation,
@@ -83,7 +83,8 @@ std AS (
          {_amount('amount_sold')} AS s0,
          coalesce(TRY_CAST(trunc({_number('num_investors')}) AS INTEGER), 0) AS num_investors,
          period_of_report, biz_location, is_pooled_investment_fund
-  FROM dated WHERE fdate IS NOT NULL AND fdate <= DATE '{AS_OF}'),
+  FROM dated),
+std AS (SELECT * FROM parsed WHERE fdate IS NOT NULL AND fdate <= DATE '{AS_OF}'),
 kept AS (
   SELECT row_id, producer, accession_number, cik, issuer_name,
          {_name_key('issuer_name')} AS issuer_name_clean,
@@ -113,6 +114,35 @@ kept AS (
               ELSE 'Mega (>$1B)' END AS fund_size_bucket,
          period_of_report, biz_location, is_pooled_investment_fund
   FROM std),
+all_rows AS (
+  SELECT row_id, producer, accession_number, cik, issuer_name,
+         {_name_key('issuer_name')} AS issuer_name_clean,
+         fdate AS filing_date, CAST(year(fdate) AS INTEGER) AS filing_year,
+         CAST(year(fdate) AS VARCHAR) || 'Q' || CAST(quarter(fdate) AS VARCHAR) AS filing_quarter,
+         strftime(fdate, '%Y-%m') AS filing_month,
+         form_type, fund_type,
+         CASE fund_type
+           WHEN 'Venture Capital' THEN 'Private Equity & VC' WHEN 'Private Equity' THEN 'Private Equity & VC'
+           WHEN 'Private Equity Buyout' THEN 'Private Equity & VC' WHEN 'Private Equity Growth' THEN 'Private Equity & VC'
+           WHEN 'Fund of Funds' THEN 'Private Equity & VC' WHEN 'Hedge Fund' THEN 'Hedge Funds'
+           WHEN 'Real Estate Fund' THEN 'Real Assets' WHEN 'Infrastructure' THEN 'Real Assets'
+           WHEN 'Natural Resources' THEN 'Real Assets' WHEN 'Private Debt' THEN 'Private Debt'
+           ELSE 'Other' END AS asset_class_group,
+         federal_exemption, state_of_incorporation,
+         a0 AS total_offering_amount,
+         CASE WHEN s0 > a0 THEN a0 ELSE s0 END AS amount_sold,
+         num_investors,
+         CASE WHEN num_investors > 0 AND num_investors <= 10 THEN 'Small (1-10)'
+              WHEN num_investors > 10 AND num_investors <= 50 THEN 'Mid (11-50)'
+              WHEN num_investors > 50 AND num_investors <= 200 THEN 'Large (51-200)'
+              WHEN num_investors > 200 AND num_investors <= 500 THEN 'Institutional (201-500)'
+              WHEN num_investors > 500 AND num_investors <= 99999 THEN 'Mass (500+)' END AS investor_bucket,
+         CASE WHEN a0 IS NULL THEN 'Unknown' WHEN a0 < 1e6 THEN 'Micro (<$1M)'
+              WHEN a0 < 1e7 THEN 'Small ($1M-$10M)' WHEN a0 < 5e7 THEN 'Lower Mid ($10M-$50M)'
+              WHEN a0 < 2.5e8 THEN 'Mid ($50M-$250M)' WHEN a0 < 1e9 THEN 'Large ($250M-$1B)'
+              ELSE 'Mega (>$1B)' END AS fund_size_bucket,
+         period_of_report, biz_location, is_pooled_investment_fund
+  FROM parsed),
 p99 AS (SELECT quantile_cont(total_offering_amount, 0.99) AS p FROM kept),
 clean AS (
   SELECT k.row_id, k.producer, k.accession_number, k.cik, k.issuer_name, k.issuer_name_clean,
@@ -380,3 +410,168 @@ FLAG_QUERIES = {
               "zero_investors", "duplicate_filing", "outlier_offering_amount", "missing_exemption_type",
               "unclassified_fund_type")
 }
+
+_PCT = (f"CASE WHEN amount_sold IS NULL OR total_offering_amount IS NULL OR total_offering_amount = 0 THEN NULL "
+        f"ELSE {_half_even('least(greatest(amount_sold / total_offering_amount, 0.0), 1.0)', 4)} END")
+
+TRIM_ISSUER_NAME = _with("SELECT DISTINCT row_id, issuer_name FROM all_rows")
+DERIVE_PERIODS = _with("""
+SELECT DISTINCT row_id, filing_year, filing_quarter, filing_month FROM all_rows WHERE filing_date IS NOT NULL
+""")
+DROP_FUTURE_FILINGS = _with(f"""
+SELECT DISTINCT row_id, filing_date FROM all_rows WHERE filing_date <= DATE '{AS_OF}'
+""")
+INVESTOR_BUCKET = _with("SELECT DISTINCT row_id, num_investors, investor_bucket FROM all_rows")
+ASSET_CLASS_GROUP = _with("SELECT DISTINCT row_id, fund_type, asset_class_group FROM all_rows")
+FUND_SIZE_BUCKET = _with("SELECT DISTINCT row_id, total_offering_amount, fund_size_bucket FROM all_rows")
+CAP_AMOUNT_SOLD = _with("SELECT DISTINCT row_id, total_offering_amount, amount_sold FROM all_rows")
+PCT_CAPITAL_RAISED = _with(f"SELECT DISTINCT row_id, {_PCT} AS pct_capital_raised FROM all_rows")
+
+_CLEAN_COLS = ("row_id, producer, accession_number, cik, issuer_name, issuer_name_clean, filing_date, filing_year, "
+               "filing_quarter, filing_month, form_type, fund_type, asset_class_group, federal_exemption, "
+               "state_of_incorporation, total_offering_amount, amount_sold, pct_capital_raised, num_investors, "
+               "investor_bucket, fund_size_bucket, is_duplicate, is_outlier_offering, period_of_report, "
+               "biz_location, is_pooled_investment_fund")
+_FLAG_COLS = ("missing_issuer_name, missing_offering_amount, zero_offering_amount, amount_exceeds_offering, "
+              "zero_investors, duplicate_filing, outlier_offering_amount, missing_exemption_type, "
+              "unclassified_fund_type, has_any_issue, quality_tier")
+
+CLEAN_FILINGS = _with(f"SELECT {_CLEAN_COLS} FROM clean")
+AUDIT_FILINGS = _with(f"SELECT {_CLEAN_COLS}, {_FLAG_COLS} FROM flagged")
+CONFORM_TO_SCHEMA = _with("SELECT * FROM form_d")
+PUBLISH_FORM_D = CONFORM_TO_SCHEMA
+
+VERIFY_LOAD = _with("""
+SELECT item, value FROM (
+  SELECT 'row_count' AS item, CAST(count(*) AS VARCHAR) AS value, 0 AS o1, 0 AS o2 FROM form_d
+  UNION ALL SELECT 'first_filing_date', strftime(min(filing_date), '%Y-%m-%d'), 1, 0 FROM form_d
+  UNION ALL SELECT 'last_filing_date', strftime(max(filing_date), '%Y-%m-%d'), 2, 0 FROM form_d
+  UNION ALL SELECT 'tier:' || coalesce(quality_tier, 'NULL'), CAST(count(*) AS VARCHAR), 3, -count(*)
+            FROM form_d GROUP BY quality_tier
+) ORDER BY o1, o2, item
+""")
+
+_REQUIRED = ("issuer_name", "filing_date", "federal_exemption", "fund_type", "total_offering_amount",
+             "amount_sold", "num_investors", "asset_class_group")
+_OPTIONAL = ("period_of_report", "cik", "form_type", "filing_year", "filing_quarter", "pct_capital_raised",
+             "fund_size_bucket", "investor_bucket")
+
+
+def _completeness_rows() -> str:
+    parts = []
+    for k, (f, kind) in enumerate([(f, "required") for f in _REQUIRED] + [(f, "optional") for f in _OPTIONAL]):
+        t = _strip(f"CAST({f} AS VARCHAR)")
+        parts.append(f"SELECT '{f}' AS field, {k} AS o, '{kind}' AS field_type, CAST(count(*) AS BIGINT) AS total, "
+                     f"CAST(count_if({f} IS NOT NULL AND {t} <> '' AND {t} <> 'nan') AS BIGINT) AS populated FROM clean")
+    return "\nUNION ALL ".join(parts)
+
+
+_COMPLETENESS = f"""
+completeness AS (
+  SELECT field, o, total, populated, total - populated AS missing,
+         {_half_even('(CAST(populated AS DOUBLE) * 100.0) / NULLIF(CAST(total AS DOUBLE), 0)')} AS completeness_pct,
+         field_type
+  FROM ({_completeness_rows()}))
+"""
+
+COMPLETENESS_REPORT = _with(f""", {_COMPLETENESS.strip()}
+SELECT field, total, populated, missing, completeness_pct, field_type,
+       CASE WHEN field_type = 'optional' THEN 'OK' WHEN completeness_pct < 80 THEN 'CRITICAL'
+            WHEN completeness_pct < 95 THEN 'WARNING' ELSE 'OK' END AS status
+FROM completeness ORDER BY o
+""").replace("\n, completeness AS", ",\ncompleteness AS")
+
+QUALITY_SCORECARD = _with(f""", {_COMPLETENESS.strip()},
+rates AS (
+  SELECT CAST(count(*) AS BIGINT) AS total_records,
+         (SELECT avg(completeness_pct) FROM completeness WHERE field_type = 'required') AS req_mean,
+         {_half_even("(CAST(count_if(quality_tier = 'Clean') AS DOUBLE) * 100.0) / NULLIF(CAST(count(*) AS DOUBLE), 0)")} AS clean_rate,
+         {_half_even("(1.0 - CAST(count_if(duplicate_filing) AS DOUBLE) / NULLIF(CAST(count(*) AS DOUBLE), 0)) * 100.0")} AS dup_free
+  FROM flagged)
+SELECT total_records, {_half_even('req_mean')} AS required_field_completeness_pct,
+       clean_rate AS clean_record_rate_pct, dup_free AS duplicate_free_rate_pct,
+       {_half_even('req_mean * 0.5 + clean_rate * 0.35 + dup_free * 0.15')} AS overall_quality_score,
+       CASE WHEN {_half_even('req_mean * 0.5 + clean_rate * 0.35 + dup_free * 0.15')} >= 90 THEN 'A'
+            WHEN {_half_even('req_mean * 0.5 + clean_rate * 0.35 + dup_free * 0.15')} >= 75 THEN 'B'
+            WHEN {_half_even('req_mean * 0.5 + clean_rate * 0.35 + dup_free * 0.15')} >= 60 THEN 'C'
+            ELSE 'D' END AS quality_grade
+FROM rates
+""").replace("\n, completeness AS", ",\ncompleteness AS")
+
+
+def _body(query: str) -> str:
+    """The final SELECT of a composed query (after the shared chain)."""
+    return query.split(CHAIN.strip(), 1)[1].strip()
+
+
+KEY_FINDINGS = _with(f"""
+SELECT * FROM (
+  SELECT 'peak_quarter' AS finding, filing_quarter AS label, capital_raised_bn AS metric_1,
+         CAST(total_filings AS DOUBLE) AS metric_2
+  FROM ({_body(FUNDRAISING_BY_QUARTER)}) ORDER BY total_filings DESC, filing_quarter LIMIT 1)
+UNION ALL SELECT * FROM (
+  SELECT 'largest_asset_class', coalesce(asset_class_group, '') || ' / ' || coalesce(fund_type, ''),
+         total_capital_bn, CAST(fund_count AS DOUBLE)
+  FROM ({_body(CAPITAL_BY_ASSET_CLASS)}) LIMIT 1)
+UNION ALL SELECT * FROM (
+  SELECT 'dominant_exemption', federal_exemption, share_of_filings_pct, CAST(filing_count AS DOUBLE)
+  FROM ({_body(EXEMPTION_BREAKDOWN)}) LIMIT 1)
+UNION ALL SELECT * FROM (
+  SELECT 'capital_concentration', fund_size_bucket, pct_of_capital, pct_of_funds
+  FROM ({_body(FUND_SIZE_DISTRIBUTION)}) LIMIT 1)
+""")
+
+PROFILE_DISTRIBUTION = _with("""
+SELECT dimension, value, row_count FROM (
+  SELECT 'fund_type' AS dimension, fund_type AS value, CAST(count(*) AS BIGINT) AS row_count, 0 AS o
+  FROM raw WHERE fund_type IS NOT NULL GROUP BY fund_type
+  UNION ALL
+  SELECT 'filing_year', filing_year, CAST(count(*) AS BIGINT), 1 FROM raw WHERE filing_year IS NOT NULL GROUP BY filing_year
+) ORDER BY o, CASE WHEN o = 0 THEN -row_count ELSE 0 END, value
+""")
+
+
+def _industry(x: str) -> str:
+    from fundscope.functions.lookups import INDUSTRY_KEYWORDS
+
+    cases = " ".join(f"WHEN contains(lower({x}), '{k.lower()}') THEN '{g}'" for k, g in INDUSTRY_KEYWORDS)
+    return f"CASE WHEN {x} IS NULL OR {x} = '' THEN 'Unclassified' {cases} ELSE 'Other' END"
+
+
+def _pad(x: str) -> str:
+    return f"CASE WHEN length({x}) < 10 THEN lpad({x}, 10, '0') ELSE {x} END"
+
+
+MAP_INDUSTRY = f"""
+SELECT cik, sicDescription, {_industry('sicDescription')} AS industry_group
+FROM (SELECT DISTINCT * FROM issuer_docs)
+"""
+
+_ENRICHED = f"""
+docs AS (
+  SELECT cik_padded, stateOfIncorporation AS doc_state, sic, sicDescription AS sic_description FROM (
+    SELECT {_pad('cik')} AS cik_padded, stateOfIncorporation, sic, sicDescription,
+           row_number() OVER (PARTITION BY {_pad('cik')}
+                              ORDER BY fetched_at DESC, stateOfIncorporation DESC NULLS LAST,
+                                       sic DESC NULLS LAST, sicDescription DESC NULLS LAST) AS rn
+    FROM issuer_docs WHERE cik IS NOT NULL) WHERE rn = 1),
+filings AS (SELECT DISTINCT row_id, cik, accession_number, state_of_incorporation FROM raw),
+enriched AS (
+  SELECT f.row_id, {_pad('f.cik')} AS cik_padded,
+         CASE WHEN d.doc_state IS NOT NULL AND d.doc_state <> '' THEN d.doc_state ELSE f.state_of_incorporation END
+           AS state_of_incorporation,
+         d.sic, d.sic_description,
+         CASE WHEN d.cik_padded IS NOT NULL THEN {_industry('d.sic_description')} END AS industry_group
+  FROM filings f LEFT JOIN docs d
+    ON f.cik IS NOT NULL AND f.accession_number IS NOT NULL AND {_pad('f.cik')} = d.cik_padded)
+"""
+
+ENRICH_ISSUER_DETAILS = _with(f""", {_ENRICHED.strip()}
+SELECT row_id, cik_padded, state_of_incorporation, sic, sic_description, industry_group FROM enriched
+""").replace("\n, docs AS", ",\ndocs AS")
+
+FILINGS_BY_INDUSTRY = _with(f""", {_ENRICHED.strip()}
+SELECT industry_group, CAST(count(*) AS BIGINT) AS filing_count, CAST(count(DISTINCT cik_padded) AS BIGINT) AS issuer_count,
+       {_half_up('(CAST(count(*) AS DOUBLE) * 100.0) / NULLIF(CAST((SELECT count(*) FROM enriched) AS DOUBLE), 0)')} AS pct_of_filings
+FROM enriched GROUP BY industry_group ORDER BY filing_count DESC, industry_group NULLS FIRST
+""").replace("\n, docs AS", ",\ndocs AS")

@@ -29,6 +29,27 @@ CASES = {
     "standardise_amounts": duckdb_sql.STANDARDISE_AMOUNTS,
     "parse_filing_date": duckdb_sql.PARSE_FILING_DATE,
     "coerce_investor_count": duckdb_sql.COERCE_INVESTOR_COUNT,
+    "trim_issuer_name": duckdb_sql.TRIM_ISSUER_NAME,
+    "derive_periods": duckdb_sql.DERIVE_PERIODS,
+    "drop_future_filings": duckdb_sql.DROP_FUTURE_FILINGS,
+    "investor_bucket": duckdb_sql.INVESTOR_BUCKET,
+    "asset_class_group": duckdb_sql.ASSET_CLASS_GROUP,
+    "fund_size_bucket": duckdb_sql.FUND_SIZE_BUCKET,
+    "cap_amount_sold": duckdb_sql.CAP_AMOUNT_SOLD,
+    "pct_capital_raised": duckdb_sql.PCT_CAPITAL_RAISED,
+    "clean_filings": duckdb_sql.CLEAN_FILINGS,
+    "audit_filings": duckdb_sql.AUDIT_FILINGS,
+    "conform_to_schema": duckdb_sql.CONFORM_TO_SCHEMA,
+    "publish_form_d": duckdb_sql.PUBLISH_FORM_D,
+    "verify_load": duckdb_sql.VERIFY_LOAD,
+    "completeness_report": duckdb_sql.COMPLETENESS_REPORT,
+    "quality_scorecard": duckdb_sql.QUALITY_SCORECARD,
+    "key_findings": duckdb_sql.KEY_FINDINGS,
+    "export_reports": duckdb_sql.KEY_FINDINGS,
+    "profile_distribution": duckdb_sql.PROFILE_DISTRIBUTION,
+    "map_industry": duckdb_sql.MAP_INDUSTRY,
+    "enrich_issuer_details": duckdb_sql.ENRICH_ISSUER_DETAILS,
+    "filings_by_industry": duckdb_sql.FILINGS_BY_INDUSTRY,
     **duckdb_sql.FLAG_QUERIES,
 }
 
