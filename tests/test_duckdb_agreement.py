@@ -62,3 +62,24 @@ def test_job_matches_duckdb(spark, sf001, name):
     assert df.columns == cols
     ok, why = same_rows(got, expected)
     assert ok, why
+
+
+ODD_CASES = ("fundraising_by_quarter", "duplicate_filings", "top_fundraises", "clean_filings", "audit_filings",
+             "quality_scorecard", "completeness_report", "issue_summary", "flag_duplicates", "flag_outliers",
+             "enrich_issuer_details", "profile_distribution", "normalise_name", "standardise_amounts",
+             "coerce_investor_count", "parse_filing_date", "verify_load", "key_findings")
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_duckdb_on_odd_rows(spark, name):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    df = getattr(jobs, name)(spark, odd)
+    cols, expected = duckdb_rows(odd, CASES[name])
+    ok, why = same_rows(df.collect(), expected)
+    assert ok, why
