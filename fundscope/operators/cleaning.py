@@ -1,20 +1,21 @@
 """The cleaning stage: standardise names, amounts, dates and counts, add buckets, flag duplicates
 and outliers. Each step is a ``DataFrame -> DataFrame`` function; ``clean_filings`` chains them.
 
-Only two steps look across rows. ``flag_duplicates`` pre-aggregates the first ``row_id`` per key
-(map-side combine, so a hot key costs one row per task) and joins back on ``row_id``, which is
-near-unique, instead of windowing over the possibly skewed key. ``flag_outliers`` compares each
-offering with one exact threshold computed by ``exact_percentile``.
+Only two steps look across rows. ``flag_duplicates`` pre-aggregates the first row of each key
+(map-side combine, so a hot key costs one row per task) and joins back on the row's scan position,
+which is unique, so neither a hot key nor a row landed many times gathers in one task.
+``flag_outliers`` compares each offering with one exact threshold computed by ``exact_percentile``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions import lookups, numeric, parsing, periods, text
+from fundscope.functions.positions import ROW_POSITION, with_row_position
 from fundscope.operators.percentile import exact_percentile
 
 DUPLICATE_KEYS = ("issuer_name_clean", "filing_quarter", "federal_exemption")
@@ -113,14 +114,22 @@ def flag_duplicates(df: DataFrame, keys=DUPLICATE_KEYS, order_col: str = "row_id
     """Flag every row after the first (smallest ``order_col``) with the same keys; remove nothing.
 
     NULL keys are equal to each other. Rows sharing ``order_col`` are copies of one another: exactly
-    one of the copies of a group's first row stays unflagged.
+    one of the copies of a group's first row stays unflagged, the one read first (``_row_position``,
+    see ``fundscope.functions.positions``; added here when the input has none, which needs an input
+    read in a fixed order, such as a scan).
+
+    One aggregate over the keys finds each group's first row as ``min((order_col, position))`` and
+    a join on the position, unique per row, marks it.
     """
-    firsts = (df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
-              .select(order_col, F.lit(True).alias("_group_first")))
-    copy_rank = F.row_number().over(Window.partitionBy(order_col).orderBy(F.col(order_col)))
-    return (df.join(firsts, on=order_col, how="left")
-            .withColumn(flag, ~(F.coalesce(F.col("_group_first"), F.lit(False)) & (copy_rank == 1)))
-            .drop("_group_first"))
+    had_position = ROW_POSITION in df.columns
+    positioned = with_row_position(df)
+    first = F.min(F.struct(F.col(order_col), F.col(ROW_POSITION)))
+    firsts = (positioned.groupBy(*keys).agg(first.alias("_first"))
+              .select(F.col(f"_first.{ROW_POSITION}").alias(ROW_POSITION), F.lit(True).alias("_group_first")))
+    out = (positioned.join(firsts, on=ROW_POSITION, how="left")
+           .withColumn(flag, ~F.coalesce(F.col("_group_first"), F.lit(False)))
+           .drop("_group_first"))
+    return out if had_position else out.drop(ROW_POSITION)
 
 
 def flag_outliers(df: DataFrame, column: str = "total_offering_amount", p: float = OUTLIER_QUANTILE,
@@ -167,7 +176,7 @@ def clean_filings(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFra
     # The threshold pass reads only the offering of the kept rows; flag it before the duplicate join
     # so that pass does not repeat the join.
     flagged = kept.transform(flag_outliers).transform(flag_duplicates)
-    extra = [c for c in flagged.columns if c not in CLEAN_COLUMNS and c not in RAW_TEXT_COLUMNS]
+    extra = [c for c in flagged.columns if c not in CLEAN_COLUMNS and c not in RAW_TEXT_COLUMNS and c != ROW_POSITION]
     return flagged.select(*CLEAN_COLUMNS, *extra)
 
 

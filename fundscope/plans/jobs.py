@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions import lookups, parsing, text
+from fundscope.functions.positions import drop_row_position
 from fundscope.operators import cleaning, enrich, ingest, quality, serving, synthetic
 from fundscope.operators.percentile import approx_percentile
 from fundscope.plans import reports, stages
@@ -388,7 +389,7 @@ def read_filings_csv(spark, tables_dir):
 def write_csv_job(spark, tables_dir):
     """Raw filings (missing tokens NULL) written as headed CSV, replacing the folder, and read back."""
     path = f"{run_root(spark, tables_dir, 'write_csv')}/raw_filings_csv"
-    write_csv(raw_filings(spark, tables_dir), path)
+    write_csv(drop_row_position(raw_filings(spark, tables_dir)), path)
     return read_csv_filings(spark, path).select(*WRITE_CSV_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.functions.positions import with_row_position
 from fundscope.operators import cleaning, ingest, quality, serving
 from fundscope.plans import reports
 from fundscope.sources import search_pages, sinks
@@ -172,6 +173,6 @@ def acquire_full_flow(pages: DataFrame, root: str, as_of: str | dt.date | None =
     spark = pages.sparkSession
     out = StageOutputs(root)
     ingested = ingest_search_pages(pages, root, seed)
-    raw = null_missing_text(conform_raw(ingest.as_raw_text(ingested)))
+    raw = null_missing_text(conform_raw(with_row_position(ingest.as_raw_text(ingested))))
     out.add("raw_filings", _path(root, "raw_filings_ingested"), ingested.count())
     return run_full_flow(raw, root, as_of, out)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundscope.functions.positions import with_row_position
 from fundscope.functions.text import MISSING_TOKENS, null_missing_tokens_sql, quote_name
 
 RAW_FILINGS_SCHEMA = T.StructType(
@@ -54,12 +55,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_raw_filings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet raw filings table with missing-value tokens as NULL."""
-    return null_missing_text(conform_raw(spread_small_input(spark.read.parquet(path))))
+    """Read a Parquet raw filings table with missing-value tokens as NULL and each row's scan
+    position (which tells landed copies apart)."""
+    return null_missing_text(conform_raw(spread_small_input(with_row_position(spark.read.parquet(path)))))
 
 
 def read_filings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read headed CSV raw filings as text, with ``row_id`` as BIGINT and missing tokens as NULL.
+    """Read headed CSV raw filings as text, with ``row_id`` as BIGINT, missing tokens as NULL and
+    each row's scan position.
 
     Quoted fields may hold commas, doubled quotes, newlines and surrounding spaces.
     """
@@ -68,7 +71,7 @@ def read_filings_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
           .csv(path))
-    return null_missing_text(conform_raw(df))
+    return null_missing_text(conform_raw(with_row_position(df)))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -3,8 +3,9 @@
 A page copy is good when its status is 200 and its body is a JSON object whose ``hits.hits`` is an
 array. Of several good copies of one (search_id, page_from) the latest fetch counts. A run's pages
 are taken in offset order from 0 until the first offset that is missing or has no hits, and only
-below the run's cap. All per-run work happens after one shuffle on ``search_id``; a run has at
-most ``max_results / page_size`` pages in play, so no task holds more than a bounded group.
+below the run's cap. The latest copy of each page is picked by an aggregate that combines on the
+map side, so a page fetched very many times never gathers in one task; the per-run windows then
+see at most one copy per offset below the cap, a bounded group.
 """
 
 from __future__ import annotations
@@ -64,12 +65,10 @@ def taken_pages(pages: DataFrame, max_results: int = MAX_RESULTS, page_size: int
     """The latest good copy of each page that a run takes: contiguous non-empty offsets from 0,
     below the cap. Columns: search_id, page_from, page_id, fetched_at, hits."""
     good = (classify_pages(pages)
-            .where(F.col("reason").isNull() & (F.col("page_from") >= 0) & (F.col("page_from") < max_results))
-            .select("search_id", "page_from", "page_id", "fetched_at", "hits")
-            .repartition("search_id"))
-    latest = F.row_number().over(
-        Window.partitionBy("search_id", "page_from").orderBy(F.desc("fetched_at"), F.desc("page_id")))
-    current = good.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest")
+            .where(F.col("reason").isNull() & (F.col("page_from") >= 0) & (F.col("page_from") < max_results)))
+    latest = F.max_by(F.struct("page_id", "fetched_at", "hits"), F.struct("fetched_at", "page_id"))
+    current = (good.groupBy("search_id", "page_from").agg(latest.alias("_copy"))
+               .select("search_id", "page_from", "_copy.page_id", "_copy.fetched_at", "_copy.hits"))
     run = Window.partitionBy("search_id")
     nonempty = F.size("hits") > 0
     first_empty = F.min(F.when(~nonempty, F.col("page_from"))).over(run)

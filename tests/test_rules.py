@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundscope.functions import lookups, parsing, text
+from fundscope.functions.positions import with_row_position
 from fundscope.operators import cleaning, quality, serving
 
 
@@ -108,6 +109,22 @@ def test_flag_duplicates_null_keys_and_copies(spark):
     assert out == [(1, False), (2, True), (3, False), (4, False), (4, True), (5, True)]
 
 
+def test_flag_duplicates_hot_copies_across_files(spark, tmp_path):
+    # A third of the rows are copies of one row, spread over several files and read back as a scan.
+    hot = [(7, "ACME", "2024Q1", "506(b)")] * 300
+    rest = [(i, "ACME" if i % 3 else None, "2024Q1", "506(b)" if i % 2 else None) for i in range(8, 608)]
+    path = str(tmp_path / "hot")
+    schema = "row_id bigint, issuer_name_clean string, filing_quarter string, federal_exemption string"
+    spark.createDataFrame(hot + rest, schema).repartition(6).write.parquet(path)
+    scanned = with_row_position(spark.read.parquet(path)).repartition(5)
+    out = cleaning.flag_duplicates(scanned).collect()
+    assert len(out) == 900
+    keys = {(r.issuer_name_clean, r.filing_quarter, r.federal_exemption) for r in out}
+    firsts = [r for r in out if not r.is_duplicate]
+    assert len(firsts) == len(keys)
+    assert sorted(r.row_id for r in firsts) == [7, 8, 9, 12]
+
+
 def test_flag_outliers_interpolated(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (100.0,), (None,)], "total_offering_amount double")
     out = {r.total_offering_amount: r.is_outlier_offering for r in cleaning.flag_outliers(df).collect()}
