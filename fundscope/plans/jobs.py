@@ -1,8 +1,10 @@
 """Jobs over a folder of landed tables: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 ``tables_dir`` holds ``raw_filings.parquet``, ``search_pages.parquet`` and ``issuer_docs.parquet``.
-Row-level jobs show one rule on every distinct raw row; stage jobs compose the whole chain
-raw -> clean -> flagged -> form_d lazily, so Catalyst prunes each scan to the columns a job needs.
+Row-level jobs show one rule on every distinct raw row, lazily, so Catalyst prunes each scan to the
+columns a job needs. Audit and analytics jobs read the clean, flagged and form_d tables that the
+stages publish once per landed input (``published``): a suite of reports cleans the raw table once,
+and each report scans only its columns of the written, year-partitioned form_d.
 """
 
 from __future__ import annotations
@@ -47,16 +49,28 @@ def kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.kept_filings(raw_filings(spark, tables_dir), as_of(spark))
 
 
+def published(spark: SparkSession, tables_dir: str) -> stages.StageTables:
+    """Clean, flagged and form_d tables of the landed raw filings, written on first use and reused
+    while the raw table (its size, file count and modification time) and the cut-off are unchanged."""
+    import hashlib
+
+    raw_path = table_path(tables_dir, "raw_filings")
+    key = f"{raw_path}|{sinks.input_signature(spark, raw_path)}|{as_of(spark)}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:16]
+    return stages.stage_tables(spark, lambda: raw_filings(spark, tables_dir),
+                               run_root(spark, tables_dir, f"published/{tag}"), as_of(spark))
+
+
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_filings(raw_filings(spark, tables_dir), as_of(spark))
+    return published(spark, tables_dir).clean
 
 
 def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.add_quality_flags(clean(spark, tables_dir))
+    return published(spark, tables_dir).flagged
 
 
 def form_d(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.conform_to_schema(flagged(spark, tables_dir))
+    return published(spark, tables_dir).form_d
 
 
 # ---- row-level rules over every distinct raw row ------------------------------------------------
@@ -204,9 +218,8 @@ def tier_distribution(spark, tables_dir):
 
 def quality_scorecard(spark, tables_dir):
     """One-row weighted data-quality score and grade."""
-    c = clean(spark, tables_dir)
-    f = quality.add_quality_flags(c)
-    return quality.quality_scorecard(f, quality.completeness_report(c))
+    tables = published(spark, tables_dir)
+    return quality.quality_scorecard(tables.flagged, quality.completeness_report(tables.clean))
 
 
 # ---- serving table and reports -----------------------------------------------------------------

@@ -8,7 +8,9 @@ written as headed CSV; the three row tables are Parquet, ``form_d`` partitioned
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +123,46 @@ def audit_stage(clean: DataFrame, root: str, out: StageOutputs | None = None) ->
     return flagged, audit
 
 
+# ---- stage tables published once per input ----------------------------------------------------------
+
+@dataclass
+class StageTables:
+    """The written clean, flagged and serving tables of one raw input, each read on first use."""
+    spark: SparkSession
+    root: str
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return sinks.read_table(self.spark, _path(self.root, "clean_filings"))
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return sinks.read_table(self.spark, _path(self.root, "flagged_filings"))
+
+    @cached_property
+    def form_d(self) -> DataFrame:
+        return read_form_d(self.spark, _path(self.root, "form_d"))
+
+
+def read_stage_tables(spark: SparkSession, root: str) -> StageTables:
+    return StageTables(spark, root)
+
+
+def stage_tables(spark: SparkSession, read_raw: Callable[[], DataFrame], root: str,
+                 as_of: str | dt.date | None = None) -> StageTables:
+    """The clean, flagged and form_d tables of the raw input under ``root``: read when a finished
+    earlier run wrote them there, else written now from ``read_raw()`` (clean, then flagged, then
+    form_d, whose commit marker finishes the run). Callers choose ``root`` per input and cut-off, so
+    reports over one landed input clean it once instead of once per report."""
+    if sinks.write_finished(spark, _path(root, "form_d")):
+        return read_stage_tables(spark, root)
+    clean, _ = clean_stage(read_raw(), root, as_of)
+    path = _path(root, "flagged_filings")
+    sinks.write_table(quality.add_quality_flags(clean), path)
+    publish_form_d(sinks.read_table(spark, path), root)
+    return read_stage_tables(spark, root)
+
+
 # ---- serving table and reports -------------------------------------------------------------------
 
 def publish_form_d(flagged: DataFrame, root: str, out: StageOutputs | None = None) -> tuple[DataFrame, DataFrame]:
@@ -136,9 +178,9 @@ def publish_form_d(flagged: DataFrame, root: str, out: StageOutputs | None = Non
 
 
 def read_form_d(spark: SparkSession, path: str) -> DataFrame:
-    """Read the serving table back with its declared column order and types."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in serving.FORM_D_SCHEMA.fields])
+    """Read the serving table back with its declared column order and types (the declared schema
+    spares reading file footers to infer one; the partition column takes its declared type)."""
+    return spark.read.schema(serving.FORM_D_SCHEMA).parquet(path).select(*FORM_D_ORDER)
 
 
 def export_reports(form_d: DataFrame, root: str, out: StageOutputs | None = None) -> DataFrame:

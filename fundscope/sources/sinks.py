@@ -23,6 +23,27 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def write_finished(spark: SparkSession, path: str) -> bool:
+    """True when a table folder holds Spark's ``_SUCCESS`` marker, written after the commit."""
+    fs, jpath = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(jpath))
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Cheap identity of a landed table: total bytes, file and folder counts and the folder's
+    modification time, from two metadata calls (no listing of the files through the driver)."""
+    fs, jpath = _fs_path(spark, path)
+    summary = fs.getContentSummary(jpath)
+    status = fs.getFileStatus(jpath)
+    return (f"{summary.getLength()}-{summary.getFileCount()}-{summary.getDirectoryCount()}-"
+            f"{status.getModificationTime()}")
+
+
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a Parquet table; ``columns`` restores the column order (partition columns come last)."""
     df = spark.read.parquet(path)
