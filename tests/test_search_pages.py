@@ -128,3 +128,20 @@ def test_stream_restart_equals_batch(spark, tmp_path):
     batch = ingest.ingest_hits(search_pages.read_search_hits(make_pages(spark)))
     assert got == {r.row_id: r.accession_number for r in batch.collect()}
     assert len(got) == read_stream_output(spark, root).count()
+
+
+def test_latest_copy_of_a_page_fetched_many_times(spark):
+    # One page re-fetched 300 times across partitions; the two latest copies share fetched_at and
+    # the larger page_id wins the tie.
+    rows = []
+    for k in range(300):
+        rows.append((k + 1, 9, "2026-08-01", "2026-08-31", 0, T0 + dt.timedelta(minutes=k % 250), 200,
+                     body([hit(9000 + k)])))
+    rows.append((1000, 9, "2026-08-01", "2026-08-31", 0, T0 + dt.timedelta(minutes=249), 200, body([hit(9999)])))
+    rows.append((1001, 9, "2026-08-01", "2026-08-31", 100, T0, 200, body([hit(9500), hit(9501)])))
+    pages = spark.createDataFrame(rows, SEARCH_PAGES_SCHEMA).repartition(7)
+    taken = search_pages.taken_pages(pages).select("page_from", "page_id").orderBy("page_from").collect()
+    assert [(r.page_from, r.page_id) for r in taken] == [(0, 1000), (100, 1001)]
+    hits = search_pages.read_search_hits(pages).orderBy("hit_index").collect()
+    assert [(r.hit_index, r.adsh) for r in hits] == [(0, hit(9999)["_source"]["adsh"]), (100, hit(9500)["_source"]["adsh"]),
+                                                     (101, hit(9501)["_source"]["adsh"])]
