@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.functions import lookups, numeric, parsing, periods, text
+from fundscope.functions import lookups, parsing, periods, text
 from fundscope.functions.positions import ROW_POSITION, with_row_position
 from fundscope.operators.percentile import exact_percentile
 

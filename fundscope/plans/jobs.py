@@ -152,20 +152,20 @@ def fund_size_bucket(spark, tables_dir):
 # ---- cleaning stage ------------------------------------------------------------------------------
 
 def flag_duplicates(spark, tables_dir):
-    """Kept filings with the duplicate key and flag (every row after the first per key)."""
-    df = cleaning.flag_duplicates(kept(spark, tables_dir))
-    return df.select("row_id", "issuer_name_clean", "filing_quarter", "federal_exemption", "is_duplicate")
+    """Kept filings with the duplicate key and flag (every row after the first per key), as the
+    cleaning stage wrote them."""
+    return clean(spark, tables_dir).select("row_id", "issuer_name_clean", "filing_quarter", "federal_exemption", "is_duplicate")
 
 
 def flag_outliers(spark, tables_dir):
-    """Kept filings flagged when their offering is above the exact 99th percentile."""
-    df = cleaning.flag_outliers(kept(spark, tables_dir))
-    return df.select("row_id", "total_offering_amount", "is_outlier_offering")
+    """Kept filings flagged when their offering is above the exact 99th percentile, as the cleaning
+    stage wrote them."""
+    return clean(spark, tables_dir).select("row_id", "total_offering_amount", "is_outlier_offering")
 
 
 def offering_p99_approx(spark, tables_dir):
     """Cheap one-pass estimate of the 99th percentile of kept offerings, with the exact count."""
-    est = approx_percentile(kept(spark, tables_dir), "total_offering_amount", 0.99)
+    est = approx_percentile(clean(spark, tables_dir), "total_offering_amount", 0.99)
     return est.select(F.col("p_approx").alias("p99_approx"), "value_count")
 
 

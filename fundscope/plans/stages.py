@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundscope.functions.positions import with_row_position
 from fundscope.operators import cleaning, ingest, quality, serving
