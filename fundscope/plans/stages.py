@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -57,13 +58,30 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _write_report(df: DataFrame, root: str, name: str, out: StageOutputs | None) -> DataFrame:
+def _write_one_report(df: DataFrame, root: str, name: str, count: bool) -> tuple[str, str, int | None]:
+    """Write one report as a single headed CSV; with ``count``, read it back and count its rows."""
     path = _path(root, f"reports/{name}")
     write_csv(df, path, single_file=True)
-    if out is not None:
-        out.add(name, path, df.sparkSession.read.option("header", True).option("multiLine", True)
+    rows = None
+    if count:
+        rows = (df.sparkSession.read.option("header", True).option("multiLine", True)
                 .option("escape", '"').csv(path).count())
-    return df
+    return name, path, rows
+
+
+# Independent small reports are submitted as concurrent Spark jobs, so their few tasks share the
+# cluster instead of leaving it idle while one report runs at a time.
+REPORT_WRITERS = 4
+
+
+def _write_reports(named: list[tuple[str, DataFrame]], root: str, out: StageOutputs | None) -> None:
+    """Write each (name, report), several at once; manifest entries keep the list's order."""
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        futures = [pool.submit(_write_one_report, df, root, name, out is not None) for name, df in named]
+        results = [f.result() for f in futures]  # re-raises a failed write
+    if out is not None:
+        for name, path, rows in results:
+            out.add(name, path, rows)
 
 
 # ---- ingest --------------------------------------------------------------------------------------
@@ -114,8 +132,7 @@ def audit_stage(clean: DataFrame, root: str, out: StageOutputs | None = None) ->
         "tier_distribution": quality.tier_distribution(flagged),
         "quality_scorecard": quality.quality_scorecard(flagged, completeness),
     }
-    for name, df in audit.items():
-        _write_report(df, root, name, out)
+    _write_reports(list(audit.items()), root, out)
     sinks.write_scorecard_json(audit["quality_scorecard"], _path(root, "reports/quality_scorecard_json"))
     if out is not None:
         out.add("flagged_filings", path, flagged.count())
@@ -185,14 +202,12 @@ def read_form_d(spark: SparkSession, path: str) -> DataFrame:
 def export_reports(form_d: DataFrame, root: str, out: StageOutputs | None = None) -> DataFrame:
     """Write the seven exported reports as headed CSV and return the key findings."""
     _require_rows(form_d, "form_d")
-    for name in EXPORTED_REPORTS:
-        _write_report(getattr(reports, name)(form_d), root, name, out)
+    _write_reports([(name, getattr(reports, name)(form_d)) for name in EXPORTED_REPORTS], root, out)
     return reports.key_findings(form_d)
 
 
 def write_other_reports(form_d: DataFrame, root: str, out: StageOutputs | None = None) -> None:
-    for name in OTHER_REPORTS:
-        _write_report(getattr(reports, name)(form_d), root, name, out)
+    _write_reports([(name, getattr(reports, name)(form_d)) for name in OTHER_REPORTS], root, out)
 
 
 def run_full_flow(raw: DataFrame, root: str, as_of: str | dt.date | None = None,
