@@ -22,7 +22,8 @@ from fundscope.llm.shared import materialise, read_table
 BUCKETS = 1 << 17
 SHAPES = 8
 MAX_TRAINING_DOCUMENTS = 20_000
-PASSES, BATCH, RATE, PENALTY = 12, 64, 0.1, 1e-5
+PASSES, BATCH, RATE, PENALTY = 12, 64, 0.3, 1e-3
+TELLING_DEVIATIONS = 4.0
 MAX_PRIOR = 1000.0
 SITE_WEIGHT = 0.5
 
@@ -51,8 +52,20 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter({_bucket(w) for w in distinct}, np.int32), np.minimum(shape, 2)
 
 
+def telling_buckets(texts: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """Whether each bucket's words are more common in good or in bad documents than chance explains."""
+    counts = [np.bincount(np.concatenate([t for t, g in zip(texts, good) if g == side] or [np.empty(0, np.int32)]), minlength=BUCKETS)
+              for side in (0, 1)]
+    sizes = [max(int((good == side).sum()), 1) for side in (0, 1)]
+    share = (counts[0] + counts[1] + 1) / (sum(sizes) + 2)
+    deviation = np.sqrt(share * (1 - np.minimum(share, 0.999)) * (1 / sizes[0] + 1 / sizes[1]))
+    return np.abs(counts[0] / sizes[0] - counts[1] / sizes[1]) > TELLING_DEVIATIONS * deviation
+
+
 def fit(texts: list[np.ndarray], shapes: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights of a logistic model, by Adagrad; word weights are shared by all documents that hold the word."""
+    """Weights of a logistic model over the telling buckets and the shape, by Adagrad."""
+    telling = telling_buckets(texts, good)
+    texts = [text[telling[text]] for text in texts]
     rng, weights, squares = np.random.default_rng(0), np.zeros(BUCKETS, np.float32), np.full(BUCKETS, 1e-2, np.float32)
     share = np.clip(good.mean(), 0.01, 0.99) if len(good) else 0.5
     weights[0] = np.log(share / (1 - share))
