@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # SQL settings the jobs are designed for: adaptive execution re-plans joins and partition counts
@@ -34,17 +32,10 @@ def build_session(app_name: str = "fundscope", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only a local session without one gets a private folder, registered as its checkpoint folder.
+    Where it is unset, a folder in the warehouse, which driver and executors share as well, is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="fundscope-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir (or fundscope.output.dir) to a folder shared by the cluster")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
