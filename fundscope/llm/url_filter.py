@@ -2,15 +2,15 @@
 
 The paths of a host form a tree. A segment value that many pages of its branch share is part of the
 template; all others become the wildcard ``*``. Each branch has a smoothed share of bad labelled
-pages, shrunk towards its parent's. A branch whose share doesn't differ from its siblings' by more than
-chance is merged with them. Pages are blocked whose template ends with too large a share.
+pages, shrunk towards its parent's. Sibling branches whose shares differ by no more than chance are merged and
+judged together. Pages are blocked whose template ends with too large a share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.shared import materialise, read_table
@@ -19,6 +19,7 @@ MAX_DEPTH = 4
 MIN_PAGES = 20
 MIN_BRANCH_SHARE = 0.02
 PRIOR_PAGES = 20.0
+MIN_LABELLED = 10
 SIMILAR_DEVIATIONS = 2.0
 MAX_BAD_SHARE = 0.6
 
@@ -73,18 +74,27 @@ def template_shares(templates: DataFrame) -> DataFrame:
     leaves = templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     chains = leaves.select("host", "template", "labelled", "bad", F.explode(F.expr("sequence(0, size(template))")).alias("depth"))
     chains = chains.withColumn("node", F.expr("slice(template, 1, depth)"))
-    nodes = chains.groupBy("host", "node").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-    parents = nodes.select("host", F.col("node").alias("parent"), F.col("n").alias("parent_n"), F.col("b").alias("parent_b"))
-    compared = nodes.withColumn("parent", F.expr("slice(node, 1, greatest(size(node) - 1, 0))")).join(parents, ["host", "parent"])
+    nodes = chains.groupBy("host", "node").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b")).withColumns({
+        "parent": F.expr("slice(node, 1, greatest(size(node) - 1, 0))"), "depth": F.size("node"),
+        "judged": F.col("n") >= MIN_LABELLED, "rate": (F.col("b") + 0.5) / (F.col("n") + 1)})
+    # A parent has few fixed branches, so its branches fit one window. By rate, a gap beyond chance starts a new group.
+    siblings = Window.partitionBy("host", "parent", "depth", "judged")
+    ranked = siblings.orderBy("rate", "node")
+    both = (F.col("b") + F.lag("b").over(ranked) + 1) / (F.col("n") + F.lag("n").over(ranked) + 2)
+    chance = F.sqrt(both * (1 - both) * (1 / F.greatest("n", F.lit(1)) + 1 / F.greatest(F.lag("n").over(ranked), F.lit(1))))
+    gap = F.col("rate") - F.lag("rate").over(ranked) > SIMILAR_DEVIATIONS * chance
+    grouped = nodes.withColumn("apart", F.when(~F.col("judged") | gap, 1).otherwise(0)).withColumn("group", F.sum("apart").over(ranked))
+    merged = Window.partitionBy("host", "parent", "depth", "judged", "group")
+    grouped = grouped.select("host", "node", "n", F.sum("n").over(merged).alias("all"), F.sum("b").over(merged).alias("bad"))
+    line = (chains.select("host", "template", "depth", "node").join(grouped, ["host", "node"])
+            .groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "n", "all", "bad"))).alias("line")))
     overall = leaves.agg(F.sum("labelled").alias("all_n"), F.sum("bad").alias("all_b"))
-    line = (chains.select("host", "template", "depth", "node").join(compared.drop("parent"), ["host", "node"])
-            .groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "n", "b", "parent_n", "parent_b"))).alias("line")))
-    # From the host down: a branch like its siblings keeps its parent's share, any other moves it.
-    others = "((x.parent_b - x.b + s) / (x.parent_n - x.n + 1))"
-    step = (f"CASE WHEN x.depth > 0 AND abs(x.b - x.n * {others}) <= {SIMILAR_DEVIATIONS} * sqrt(x.n * {others} * (1 - {others}) + 1e-9) "
-            f"THEN s ELSE (x.b + {PRIOR_PAGES}D * s) / (x.n + {PRIOR_PAGES}D) END")
-    start = "coalesce((all_b + 1D) / (all_n + 2D), 0.5D)"
-    return line.crossJoin(F.broadcast(overall)).select("host", "template", F.expr(f"aggregate(line, {start}, (s, x) -> {step})").alias("bad_share"))
+    # From the host down, each group moves its parent's share; an only branch repeats its parent and doesn't.
+    step = (f"struct(CASE WHEN x.depth > 0 AND x.n = s.n THEN s.share ELSE (x.bad + {PRIOR_PAGES}D * s.share) / (x.all + {PRIOR_PAGES}D) END "
+            "AS share, x.n AS n)")
+    start = "struct(coalesce((all_b + 1D) / (all_n + 2D), 0.5D) AS share, -1L AS n)"
+    return line.crossJoin(F.broadcast(overall)).select(
+        "host", "template", F.expr(f"aggregate(line, {start}, (s, x) -> {step}, s -> s.share)").alias("bad_share"))
 
 
 def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", bad: str = "bad",

@@ -50,7 +50,7 @@ def test_bad_templates_are_blocked_and_similar_ones_merged(spark):
     by_id = {r.page_id: r for r in got}
     assert all(by_id[k].verdict == ("block" if k % 4 == 2 else "allow") for k in range(400))
     assert by_id[4].template.startswith("/news/*")
-    assert by_id[0].bad_share == by_id[1].bad_share  # news and blog are alike
+    assert by_id[0].template != by_id[9].template and by_id[0].bad_share == by_id[9].bad_share  # news and blog are alike
     assert by_id[1000].verdict == "allow"  # one bad page of two says little
 
 
