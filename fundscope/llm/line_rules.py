@@ -64,6 +64,21 @@ def line_removals(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
                         F.expr("aggregate(hits.size, 0L, (a, x) -> a + x)").alias("removed_chars"))
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL of ``body`` with ``name`` standing for ``value``, which is computed once wherever the planner moves it."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+_REPEATED_WORDS = _let("hashes", "transform(_words, w -> xxhash64(w))", _let(
+    "windows", "CASE WHEN size(hashes) >= 5 THEN transform(sequence(0, size(hashes) - 5), i -> "
+    "xxhash64(hashes[i], hashes[i + 1], hashes[i + 2], hashes[i + 3], hashes[i + 4])) ELSE array() END",
+    "CASE WHEN size(array_distinct(windows)) = size(windows) THEN 0 ELSE " + _let(
+        "sorted", "sort_array(transform(windows, (h, i) -> struct(h AS h, i AS i)))", _let(
+            "places", "sort_array(transform(filter(sorted, (e, k) -> get(sorted, k - 1).h <=> e.h OR get(sorted, k + 1).h <=> e.h), e -> e.i))",
+            "5 + aggregate(zip_with(slice(places, 2, size(places)), slice(places, 1, size(places) - 1), (b, a) -> least(5, b - a)), "
+            "0, (n, x) -> n + x)")) + " END"))
+
+
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
 
@@ -75,46 +90,36 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     split = docs.withColumns({
         "_words": words(F.col(text)),
         "_lines": F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda l: l.rlike(r"[^\x20\x09-\x0D]"))})
-    hashed = split.select(*own, F.size("_words").cast("long").alias("n_words"),
-                          F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-                          (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                          F.expr("transform(_words, w -> xxhash64(w))").alias("_hashes"))
-    windows = hashed.withColumn("_windows", F.expr(
-        "CASE WHEN n_words >= 5 THEN transform(sequence(0, size(_hashes) - 5), i -> "
-        "xxhash64(_hashes[i], _hashes[i + 1], _hashes[i + 2], _hashes[i + 3], _hashes[i + 4])) END"))
-    placed = windows.drop("_hashes").withColumn("_sorted", F.expr(
-        "CASE WHEN size(array_distinct(_windows)) < size(_windows) "
-        "THEN sort_array(transform(_windows, (h, i) -> struct(h, i))) END"))
-    repeated = placed.withColumn("_places", F.expr(
-        "sort_array(transform(filter(_sorted, (e, k) -> get(_sorted, k - 1).h <=> e.h OR get(_sorted, k + 1).h <=> e.h), e -> e.i))"))
-    covered = ("CASE WHEN _places IS NULL THEN 0L ELSE 5L + aggregate(zip_with(slice(_places, 2, size(_places)), "
-               "slice(_places, 1, size(_places) - 1), (b, a) -> least(5, b - a)), 0L, (s, x) -> s + x) END")
     symbols = F.length(text) - F.length(F.regexp_replace(F.col(text), r"[#*$%&|<>]+", ""))
-    return repeated.select(
-        *own, "n_words", "word_chars", F.coalesce(symbols, F.lit(0)).cast("long").alias("n_symbols"), "n_dup_lines",
-        F.expr(covered).alias("n_repeat_words")).withColumn(
+    return split.select(
+        *own, F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.coalesce(symbols, F.lit(0)).cast("long").alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.expr(_REPEATED_WORDS).cast("long").alias("n_repeat_words")).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
-def _verdict(removed: str, size: str, min_share_left: float) -> Column:
-    return ~F.col("base_failed") & (F.col(size) - F.coalesce(F.col(removed), F.lit(0)) >= min_share_left * F.col(size))
+def _judged(docs: DataFrame, doc_id: str, text: str, host: str, min_share_left: float, limits: dict[str, float]) -> DataFrame:
+    """Measures, boilerplate places and verdict of every row, as a written table without texts."""
+    removals = line_removals(docs, doc_id, text, host, **limits)
+    measured = text_measures(docs.select(
+        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _row_key(doc_id, text, host).alias("row_key")))
+    measured = measured.withColumn("size", F.length("text")).drop("text")
+    joined = measured.join(removals, (measured.row_key == removals.key) & measured.doc_id.eqNullSafe(removals.id), "left")
+    removed = F.coalesce("removed_chars", F.lit(0))
+    kept = ~F.col("base_failed") & (F.col("size") - removed >= min_share_left * F.col("size"))
+    return materialise(joined.select(*measured.columns, "places", removed.alias("removed_chars"), kept.alias("kept")), "verdicts")
 
 
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                     min_share_left: float = MIN_SHARE_LEFT, **limits: float) -> DataFrame:
-    """One row per row of ``docs``: doc_id, the text's measures, removed_chars and ``kept``.
+    """One row per row of ``docs``: doc_id, the text's measures, ``kept`` and removed_chars.
 
     Documents without text fail the basic rules. Rows with a null host form one host, rows with a null
     id are judged like any other, and repeated rows get equal verdicts.
     """
-    removals = line_removals(docs, doc_id, text, host, **limits)
-    measured = text_measures(docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _row_key(doc_id, text, host).alias("_key")))
-    measured = measured.withColumn("_size", F.length("text")).drop("text")
-    joined = measured.join(removals, (measured._key == removals.key) & measured.doc_id.eqNullSafe(removals.id), "left")
-    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         _verdict("removed_chars", "_size", min_share_left).alias("kept"),
-                         F.coalesce("removed_chars", F.lit(0)).alias("removed_chars"))
+    return _judged(docs, doc_id, text, host, min_share_left, limits).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_chars")
 
 
 def clean_documents(docs: DataFrame, min_share_left: float = MIN_SHARE_LEFT, **limits: float) -> DataFrame:
@@ -122,11 +127,11 @@ def clean_documents(docs: DataFrame, min_share_left: float = MIN_SHARE_LEFT, **l
 
     ``docs`` has doc_id, text and source; ``n_chars``, if there, follows the new text.
     """
-    removals = line_removals(docs, **limits).withColumnsRenamed({"id": "_id", "key": "_at", "places": "_places", "removed_chars": "_removed"})
-    measured = text_measures(docs.withColumns({"_key": _row_key("doc_id", "text", "source"), "_size": F.length("text")}))
-    measured = measured.where(~F.col("base_failed"))
-    joined = measured.join(removals, (measured._key == removals._at) & measured.doc_id.eqNullSafe(removals._id), "left")
-    kept = joined.where(_verdict("_removed", "_size", min_share_left))
+    passed = (_judged(docs, "doc_id", "text", "source", min_share_left, limits).where("kept")
+              .select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"), F.col("places").alias("_places"))
+              .dropDuplicates(["_id", "_key"]))
+    keyed = docs.withColumn("_row_key", _row_key("doc_id", "text", "source"))
+    kept = keyed.join(passed, (keyed._row_key == passed._key) & keyed.doc_id.eqNullSafe(passed._id))
     left = F.expr("CASE WHEN _places IS NULL THEN text ELSE "
                   r"array_join(filter(split(text, '\n'), (l, i) -> NOT array_contains(_places, i)), '\n') END")
     cleaned = kept.withColumn("text", left)
