@@ -1,7 +1,6 @@
 """Rounding helpers that give the same answer on every engine and partitioning.
 
 Spark's ``round`` on doubles goes through ``BigDecimal`` and differs from other engines at ties.
-Both helpers here scale, round to an integer and scale back, which is reproducible everywhere.
 """
 
 from __future__ import annotations
@@ -17,9 +16,11 @@ def half_even(x: Column, digits: int) -> Column:
 
 
 def half_up(x: Column, digits: int) -> Column:
-    """Round a non-negative value to ``digits`` decimals, ties upward."""
-    scale = float(10**digits)
-    return F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    """Round to ``digits`` decimals, ties away from zero.
+
+    A tie like 0.145 has no exact double; as a DECIMAL of 12 places it is one.
+    """
+    return F.round(x.try_cast("decimal(38,12)"), digits).cast("double")
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fundscope.functions import lookups, parsing, periods, text
 from fundscope.functions.positions import ROW_POSITION, with_row_position
 from fundscope.operators.percentile import exact_percentile
+from fundscope.sources.sinks import materialise
 
 DUPLICATE_KEYS = ("issuer_name_clean", "filing_quarter", "federal_exemption")
 OUTLIER_QUANTILE = 0.99
@@ -172,9 +173,9 @@ def kept_filings(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFram
 
 def clean_filings(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """The whole cleaning stage over raw filings whose missing-value tokens are already NULL."""
-    kept = kept_filings(raw, as_of)
-    # The threshold pass reads only the offering of the kept rows; flag it before the duplicate join
-    # so that pass does not repeat the join.
+    # Landed text is parsed once, into a written table that also fixes each row's position. The
+    # threshold and the duplicate join then read a few typed columns of it.
+    kept = materialise(with_row_position(kept_filings(raw, as_of)), "kept-filings")
     flagged = kept.transform(flag_outliers).transform(flag_duplicates)
     extra = [c for c in flagged.columns if c not in CLEAN_COLUMNS and c not in RAW_TEXT_COLUMNS and c != ROW_POSITION]
     return flagged.select(*CLEAN_COLUMNS, *extra)

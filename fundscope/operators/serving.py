@@ -43,7 +43,8 @@ FORM_D_SCHEMA = T.StructType([T.StructField(name, _TYPES[kind]) for name, kind,
 
 def conform_to_schema(flagged: DataFrame, id_column: str = "row_id") -> DataFrame:
     """Project flagged filings onto the serving columns: cut text, cast numbers (half up), default
-    the two booleans to false, fill absent columns with NULL and drop everything else."""
+    the two booleans to false, fill absent columns with NULL and drop everything else. Amounts too large
+    for their column become NULL (see ``unfit_amounts``)."""
     cols = []
     for name, kind, width in FORM_D_COLUMNS:
         source = id_column if name == "id" else name
@@ -51,7 +52,7 @@ def conform_to_schema(flagged: DataFrame, id_column: str = "row_id") -> DataFram
             c = quote_name(source)
             if width is not None:
                 c = f"substring(CAST({c} AS STRING), 1, {width})"
-            c = f"CAST({c} AS {kind})"
+            c = f"TRY_CAST({c} AS {kind})" if kind.startswith("decimal") else f"CAST({c} AS {kind})"
         else:
             c = f"CAST(NULL AS {kind})"
         if name in BOOLEAN_DEFAULT_FALSE:
@@ -60,6 +61,13 @@ def conform_to_schema(flagged: DataFrame, id_column: str = "row_id") -> DataFram
     return flagged.selectExpr(*cols)
 
 
+def unfit_amounts(flagged: DataFrame) -> DataFrame:
+    """(column_name, unfit): how many amounts of each money column are too large for the serving table."""
+    lost = [F.struct(F.lit(name).alias("column_name"), F.count_if(F.expr(f"{name} IS NOT NULL AND TRY_CAST({name} AS {kind}) IS NULL")).alias("unfit"))
+            for name, kind, _ in FORM_D_COLUMNS if kind == "decimal(20,2)"]
+    return flagged.agg(F.array(*lost).alias("lost")).select(F.inline("lost"))
+
+
 def verify_load(form_d: DataFrame) -> DataFrame:
     """Load check as (item, value) text rows: row_count, first and last filing date, then one
     'tier:<name>' row per quality tier, largest first."""

@@ -53,8 +53,7 @@ def _name_key(x: str) -> str:
 
 
 def _half_up(x: str, d: int = 2) -> str:
-    s = 10 ** d
-    return f"(floor(({x}) * {s}.0 + 0.5) / {s}.0)"
+    return f"CAST(round(CAST({x} AS DECIMAL(38,12)), {d}) AS DOUBLE)"
 
 
 def _half_even(x: str, d: int = 2) -> str:

@@ -2,9 +2,8 @@
 
 ``tables_dir`` holds ``raw_filings.parquet``, ``search_pages.parquet`` and ``issuer_docs.parquet``.
 Row-level jobs show one rule on every distinct raw row, lazily, so Catalyst prunes each scan to the
-columns a job needs. Audit and analytics jobs read the clean, flagged and form_d tables that the
-stages publish once per landed input (``published``): a suite of reports cleans the raw table once,
-and each report scans only its columns of the written, year-partitioned form_d.
+columns a job needs. Audit and analytics jobs clean the raw table in their own call, so their answer
+always follows the landed files; ``run_full_flow`` cleans once and writes every report.
 """
 
 from __future__ import annotations
@@ -49,28 +48,17 @@ def kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.kept_filings(raw_filings(spark, tables_dir), as_of(spark))
 
 
-def published(spark: SparkSession, tables_dir: str) -> stages.StageTables:
-    """Clean, flagged and form_d tables of the landed raw filings, written on first use and reused
-    while the raw table (its size, file count and modification time) and the cut-off are unchanged."""
-    import hashlib
-
-    raw_path = table_path(tables_dir, "raw_filings")
-    key = f"{raw_path}|{sinks.input_signature(spark, raw_path)}|{as_of(spark)}"
-    tag = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return stages.stage_tables(spark, lambda: raw_filings(spark, tables_dir),
-                               run_root(spark, tables_dir, f"published/{tag}"), as_of(spark))
-
-
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return published(spark, tables_dir).clean
+    """The clean filings of this call, as a written table that the rest of the call reads."""
+    return sinks.materialise(cleaning.clean_filings(raw_filings(spark, tables_dir), as_of(spark)), "clean-filings")
 
 
 def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return published(spark, tables_dir).flagged
+    return quality.add_quality_flags(clean(spark, tables_dir))
 
 
 def form_d(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return published(spark, tables_dir).form_d
+    return serving.conform_to_schema(flagged(spark, tables_dir))
 
 
 # ---- row-level rules over every distinct raw row ------------------------------------------------
@@ -152,20 +140,18 @@ def fund_size_bucket(spark, tables_dir):
 # ---- cleaning stage ------------------------------------------------------------------------------
 
 def flag_duplicates(spark, tables_dir):
-    """Kept filings with the duplicate key and flag (every row after the first per key), as the
-    cleaning stage wrote them."""
+    """Kept filings with the duplicate key and flag (every row after the first per key)."""
     return clean(spark, tables_dir).select("row_id", "issuer_name_clean", "filing_quarter", "federal_exemption", "is_duplicate")
 
 
 def flag_outliers(spark, tables_dir):
-    """Kept filings flagged when their offering is above the exact 99th percentile, as the cleaning
-    stage wrote them."""
-    return clean(spark, tables_dir).select("row_id", "total_offering_amount", "is_outlier_offering")
+    """Kept filings flagged when their offering is above the exact 99th percentile."""
+    return cleaning.flag_outliers(kept(spark, tables_dir)).select("row_id", "total_offering_amount", "is_outlier_offering")
 
 
 def offering_p99_approx(spark, tables_dir):
     """Cheap one-pass estimate of the 99th percentile of kept offerings, with the exact count."""
-    est = approx_percentile(clean(spark, tables_dir), "total_offering_amount", 0.99)
+    est = approx_percentile(kept(spark, tables_dir), "total_offering_amount", 0.99)
     return est.select(F.col("p_approx").alias("p99_approx"), "value_count")
 
 
@@ -176,9 +162,16 @@ def cleaning_summary(spark, tables_dir):
 
 # ---- audit -----------------------------------------------------------------------------------------
 
+# Flags that compare rows with each other; all others follow from the row itself.
+CROSS_ROW_FLAGS = {"duplicate_filing": "is_duplicate", "outlier_offering_amount": "is_outlier_offering"}
+
+
 def _flag_job(name: str):
     def job(spark, tables_dir):
-        return flagged(spark, tables_dir).select("row_id", name)
+        if name in CROSS_ROW_FLAGS:
+            return flagged(spark, tables_dir).select("row_id", name)
+        rows = kept(spark, tables_dir).withColumns({c: F.lit(False) for c in CROSS_ROW_FLAGS.values()})
+        return quality.add_quality_flags(rows).select("row_id", name)
     job.__name__ = f"flag_{name}"
     job.__doc__ = f"Clean filings with the '{name}' quality flag."
     return job
@@ -218,8 +211,8 @@ def tier_distribution(spark, tables_dir):
 
 def quality_scorecard(spark, tables_dir):
     """One-row weighted data-quality score and grade."""
-    tables = published(spark, tables_dir)
-    return quality.quality_scorecard(tables.flagged, quality.completeness_report(tables.clean))
+    cleaned = clean(spark, tables_dir)
+    return quality.quality_scorecard(quality.add_quality_flags(cleaned), quality.completeness_report(cleaned))
 
 
 # ---- serving table and reports -----------------------------------------------------------------
@@ -327,8 +320,10 @@ def ingest_search_pages(spark, tables_dir):
 # ---- search pages --------------------------------------------------------------------------------
 
 def read_search_hits(spark, tables_dir):
-    """Hits of each search run in page order, up to the cap."""
-    return search_pages.read_search_hits(search_pages_table(spark, tables_dir))
+    """Hits of each search run in page order, up to the cap; unusable page copies go to a side table."""
+    pages = search_pages_table(spark, tables_dir)
+    sinks.write_table(search_pages.quarantine_pages(pages), f"{run_root(spark, tables_dir, 'read_search_hits')}/quarantined_pages")
+    return search_pages.read_search_hits(pages)
 
 
 def quarantine_search_pages(spark, tables_dir):
@@ -340,24 +335,24 @@ def quarantine_search_pages(spark, tables_dir):
 
 def flatten_hits(spark, tables_dir):
     """Flat filing fields of each hit."""
-    return ingest.flatten_hits(read_search_hits(spark, tables_dir))
+    return ingest.flatten_hits(search_pages.read_search_hits(search_pages_table(spark, tables_dir)))
 
 
 def extract_issuer_name(spark, tables_dir):
     """Issuer name of each hit from its first display name."""
-    return read_search_hits(spark, tables_dir).select(
+    return search_pages.read_search_hits(search_pages_table(spark, tables_dir)).select(
         "search_id", "hit_index", ingest.extract_issuer_name_col(F.col("display_names")).alias("issuer_name"))
 
 
 def resolve_exemption(spark, tables_dir):
     """Exemption label of each hit from its item codes."""
-    return read_search_hits(spark, tables_dir).select(
+    return search_pages.read_search_hits(search_pages_table(spark, tables_dir)).select(
         "search_id", "hit_index", lookups.resolve_exemption("items").alias("federal_exemption"))
 
 
 def attach_fund_fields(spark, tables_dir):
     """Seeded fund fields of each hit, keyed by its row_id."""
-    hits = read_search_hits(spark, tables_dir)
+    hits = search_pages.read_search_hits(search_pages_table(spark, tables_dir))
     keyed = hits.select((F.col("search_id") * F.lit(ingest.ROW_ID_STRIDE) + F.col("hit_index")).alias("row_id"))
     return ingest.attach_fund_fields(keyed).select(
         "row_id", "fund_type", "total_offering_amount", "amount_sold", "num_investors", "is_pooled_investment_fund")

@@ -8,12 +8,11 @@ written as headed CSV; the three row tables are Parquet, ``form_d`` partitioned
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fundscope.functions.positions import with_row_position
 from fundscope.operators import cleaning, ingest, quality, serving
@@ -58,15 +57,12 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _write_one_report(df: DataFrame, root: str, name: str, count: bool) -> tuple[str, str, int | None]:
-    """Write one report as a single headed CSV; with ``count``, read it back and count its rows."""
+def _write_one_report(df: DataFrame, root: str, name: str) -> tuple[str, str, int]:
+    """Write one report as headed CSV, counting its rows on the way: one file, or many for the extract of all rows."""
     path = _path(root, f"reports/{name}")
-    write_csv(df, path, single_file=True)
-    rows = None
-    if count:
-        rows = (df.sparkSession.read.option("header", True).option("multiLine", True)
-                .option("escape", '"').csv(path).count())
-    return name, path, rows
+    counted = Observation()
+    write_csv(df.observe(counted, F.count(F.lit(1)).alias("rows")), path, single_file=name != "master_extract")
+    return name, path, int(counted.get["rows"])
 
 
 # Independent small reports are submitted as concurrent Spark jobs, so their few tasks share the
@@ -77,7 +73,7 @@ REPORT_WRITERS = 4
 def _write_reports(named: list[tuple[str, DataFrame]], root: str, out: StageOutputs | None) -> None:
     """Write each (name, report), several at once; manifest entries keep the list's order."""
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-        futures = [pool.submit(_write_one_report, df, root, name, out is not None) for name, df in named]
+        futures = [pool.submit(_write_one_report, df, root, name) for name, df in named]
         results = [f.result() for f in futures]  # re-raises a failed write
     if out is not None:
         for name, path, rows in results:
@@ -114,6 +110,7 @@ def clean_stage(raw: DataFrame, root: str, as_of: str | dt.date | None = None,
     sinks.write_table(clean, path)
     written = sinks.read_table(spark, path)
     summary = cleaning.cleaning_summary(raw, written)
+    _write_one_report(summary, root, "cleaning_summary")
     if out is not None:
         out.add("clean_filings", path, written.count())
     return written, summary
@@ -139,55 +136,18 @@ def audit_stage(clean: DataFrame, root: str, out: StageOutputs | None = None) ->
     return flagged, audit
 
 
-# ---- stage tables published once per input ----------------------------------------------------------
-
-@dataclass
-class StageTables:
-    """The written clean, flagged and serving tables of one raw input, each read on first use."""
-    spark: SparkSession
-    root: str
-
-    @cached_property
-    def clean(self) -> DataFrame:
-        return sinks.read_table(self.spark, _path(self.root, "clean_filings"))
-
-    @cached_property
-    def flagged(self) -> DataFrame:
-        return sinks.read_table(self.spark, _path(self.root, "flagged_filings"))
-
-    @cached_property
-    def form_d(self) -> DataFrame:
-        return read_form_d(self.spark, _path(self.root, "form_d"))
-
-
-def read_stage_tables(spark: SparkSession, root: str) -> StageTables:
-    return StageTables(spark, root)
-
-
-def stage_tables(spark: SparkSession, read_raw: Callable[[], DataFrame], root: str,
-                 as_of: str | dt.date | None = None) -> StageTables:
-    """The clean, flagged and form_d tables of the raw input under ``root``: read when a finished
-    earlier run wrote them there, else written now from ``read_raw()`` (clean, then flagged, then
-    form_d, whose commit marker finishes the run). Callers choose ``root`` per input and cut-off, so
-    reports over one landed input clean it once instead of once per report."""
-    if sinks.write_finished(spark, _path(root, "form_d")):
-        return read_stage_tables(spark, root)
-    clean, _ = clean_stage(read_raw(), root, as_of)
-    path = _path(root, "flagged_filings")
-    sinks.write_table(quality.add_quality_flags(clean), path)
-    publish_form_d(sinks.read_table(spark, path), root)
-    return read_stage_tables(spark, root)
-
-
 # ---- serving table and reports -------------------------------------------------------------------
 
 def publish_form_d(flagged: DataFrame, root: str, out: StageOutputs | None = None) -> tuple[DataFrame, DataFrame]:
     """Replace ``form_d`` (partitioned by filing_year) with the conformed rows; return it and verify_load."""
     spark = flagged.sparkSession
     path = _path(root, "form_d")
-    sinks.write_table(serving.conform_to_schema(flagged), path, partition_by=("filing_year",))
+    # Without it, each task would write a file for every year; large years are still split.
+    sinks.write_table(serving.conform_to_schema(flagged).hint("rebalance", "filing_year"), path, partition_by=("filing_year",))
     form_d = read_form_d(spark, path)
     check = serving.verify_load(form_d)
+    _write_one_report(check, root, "verify_load")
+    _write_one_report(serving.unfit_amounts(flagged), root, "unfit_amounts")
     if out is not None:
         out.add("form_d", path, form_d.count())
     return form_d, check

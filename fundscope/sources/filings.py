@@ -42,22 +42,10 @@ def conform_raw(df: DataFrame) -> DataFrame:
     return df.selectExpr(*cols, *[quote_name(c) for c in df.columns if c not in known])
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster has cores.
-
-    Parsing landed text is CPU-heavy; a small file with one row group would otherwise be parsed by
-    one task. Large inputs already scan as many partitions and are returned unchanged (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw_filings(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet raw filings table with missing-value tokens as NULL and each row's scan
     position (which tells landed copies apart)."""
-    return null_missing_text(conform_raw(spread_small_input(with_row_position(spark.read.parquet(path)))))
+    return null_missing_text(conform_raw(with_row_position(spark.read.parquet(path))))
 
 
 def read_filings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -88,7 +76,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a report written by ``write_csv`` with its declared schema."""
-    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+    """Read back a report written by ``write_csv`` with its declared schema.
+
+    Empty text is written in quotes and a NULL without; only a null value that no field can hold tells them apart.
+    """
+    return (spark.read.schema(schema).option("nullValue", "\u0000").option("header", True).option("quote", '"').option("escape", '"')
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))

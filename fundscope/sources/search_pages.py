@@ -46,9 +46,10 @@ PAGE_SIZE = 100
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``hits`` (the parsed hit array) and ``reason`` (NULL for a good copy, else 'status',
     'unparseable' or 'no_hits', first match wins)."""
-    parsed = F.from_json(F.col("body"), PAGE_BODY_SCHEMA)
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
-    with_body = pages.withColumns({"_is_object": is_object, "hits": parsed["hits"]["hits"]})
+    # As the only element of an array, a body with text after its object fails to parse.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(PAGE_BODY_SCHEMA))
+    is_object = F.json_object_keys(F.col("body")).isNotNull() & (F.size(parsed) == 1)
+    with_body = pages.withColumns({"_is_object": is_object, "hits": F.get(parsed, F.lit(0))["hits"]["hits"]})
     reason = (F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("status"))
               .when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit("unparseable"))
               .when(F.col("hits").isNull(), F.lit("no_hits")))

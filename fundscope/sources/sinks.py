@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fundscope.session import checkpoint_root
+
 SCORECARD_SCHEMA = T.StructType([
     T.StructField("total_records", T.LongType()),
     T.StructField("required_field_completeness_pct", T.DoubleType()),
@@ -23,25 +27,14 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def write_finished(spark: SparkSession, path: str) -> bool:
-    """True when a table folder holds Spark's ``_SUCCESS`` marker, written after the commit."""
-    fs, jpath = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(jpath))
-
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table in the cluster's shared checkpoint folder and read it back.
 
-def input_signature(spark: SparkSession, path: str) -> str:
-    """Cheap identity of a landed table: total bytes, file and folder counts and the folder's
-    modification time, from two metadata calls (no listing of the files through the driver)."""
-    fs, jpath = _fs_path(spark, path)
-    summary = fs.getContentSummary(jpath)
-    status = fs.getFileStatus(jpath)
-    return (f"{summary.getLength()}-{summary.getFileCount()}-{summary.getDirectoryCount()}-"
-            f"{status.getModificationTime()}")
+    This cuts the lineage: what follows reads the table instead of computing ``df`` again.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
