@@ -43,13 +43,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
      .partitionBy(partition_by).parquet(path))
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # the table does not exist before its first batch
-        return spark.createDataFrame([], schema)
-
-
 class PageBatchWriter:
     """``foreachBatch`` handler that keeps the page store, quarantine and raw table current."""
 
@@ -72,13 +65,13 @@ class PageBatchWriter:
 
         touched = good.select("search_id").distinct()
         store_schema = T.StructType(SEARCH_PAGES_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-        stored = _read_if_present(spark, self.store_path, store_schema).drop("batch_id")
+        stored = spark.read.schema(store_schema).parquet(self.store_path).drop("batch_id")
         runs = stored.join(touched, "search_id", "left_semi")
         rows = ingest.ingest_hits(search_pages.read_search_hits(runs, self.max_results), self.seed)
-        # Dynamic overwrite replaces only runs that still have hits; a run whose every hit disappears
-        # keeps its earlier partition.
-        _overwrite_partitions(rows.withColumn("search_id", (F.col("row_id") / F.lit(ingest.ROW_ID_STRIDE)).cast("bigint")),
-                              self.raw_path, "search_id")
+        owned = rows.withColumn("search_id", (F.col("row_id") / F.lit(ingest.ROW_ID_STRIDE)).cast("bigint"))
+        # Dynamic overwrite replaces only partitions with rows, so a run left without hits gets one row
+        # without an id, which readers skip.
+        _overwrite_partitions(touched.join(owned, "search_id", "left"), self.raw_path, "search_id")
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -114,7 +107,7 @@ def start_page_stream(spark: SparkSession, source: str, root: str, checkpoint: s
 def read_stream_output(spark: SparkSession, root: str) -> DataFrame:
     """The raw filings table kept current by the stream (columns as a batch ingest)."""
     path = f"{root.rstrip('/')}/raw_filings"
-    return spark.read.parquet(path).select(*ingest.INGESTED_COLUMNS)
+    return spark.read.parquet(path).where("row_id IS NOT NULL").select(*ingest.INGESTED_COLUMNS)
 
 
 def stream_ingest_search_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
