@@ -574,3 +574,55 @@ SELECT industry_group, CAST(count(*) AS BIGINT) AS filing_count, CAST(count(DIST
        {_half_up('(CAST(count(*) AS DOUBLE) * 100.0) / NULLIF(CAST((SELECT count(*) FROM enriched) AS DOUBLE), 0)')} AS pct_of_filings
 FROM enriched GROUP BY industry_group ORDER BY filing_count DESC, industry_group NULLS FIRST
 """).replace("\n, docs AS", ",\ndocs AS")
+
+_OFFERINGS = f"""
+once AS (
+  SELECT DISTINCT ON (id) id, {_pad('cik')} AS cik, issuer_name_clean, issuer_name, filing_date, form_type, total_offering_amount, amount_sold
+  FROM form_d),
+begun AS (
+  SELECT *, form_type IS DISTINCT FROM 'D/A' OR cik IS NULL
+            OR row_number() OVER (PARTITION BY cik, issuer_name_clean ORDER BY filing_date, id) = 1 AS begins FROM once),
+numbered AS (
+  SELECT *, CASE WHEN cik IS NULL THEN id ELSE sum(CAST(begins AS INT)) OVER (
+            PARTITION BY cik, issuer_name_clean ORDER BY filing_date, id ROWS UNBOUNDED PRECEDING) END AS offering FROM begun),
+offerings AS (
+  SELECT first(id ORDER BY filing_date, id) AS offering_id, cik, issuer_name_clean,
+         min(filing_date) AS first_filing_date, max(filing_date) AS last_filing_date, count(*) - 1 AS amendment_count,
+         first(total_offering_amount ORDER BY filing_date, id) AS initial_offering_amount,
+         last(total_offering_amount ORDER BY filing_date, id) FILTER (total_offering_amount IS NOT NULL) AS current_offering_amount,
+         last(amount_sold ORDER BY filing_date, id) FILTER (amount_sold IS NOT NULL) AS current_amount_sold
+  FROM numbered GROUP BY cik, issuer_name_clean, offering)
+"""
+
+CURRENT_OFFERINGS = _with(f""", {_OFFERINGS.strip()}
+SELECT * FROM offerings
+""")
+
+_PROFILES = f"""
+{_OFFERINGS.strip()},
+industries AS (
+  SELECT {_pad('cik')} AS cik, {_industry('last(sicDescription ORDER BY fetched_at, sicDescription NULLS FIRST)')} AS industry_group
+  FROM issuer_docs WHERE cik IS NOT NULL GROUP BY {_pad('cik')}),
+histories AS (
+  SELECT cik, last(issuer_name ORDER BY filing_date, id) FILTER (issuer_name <> '') AS issuer_name,
+         count(DISTINCT issuer_name_clean) AS name_count, count(*) AS filing_count,
+         min(filing_date) AS first_filing_date, max(filing_date) AS last_filing_date
+  FROM once WHERE cik IS NOT NULL GROUP BY cik),
+capitals AS (
+  SELECT cik, count(*) AS offering_count, CAST(sum(current_offering_amount) AS DECIMAL(30,2)) AS current_capital
+  FROM offerings WHERE cik IS NOT NULL GROUP BY cik),
+profiles AS (SELECT * FROM histories JOIN capitals USING (cik) LEFT JOIN industries USING (cik))
+"""
+
+ISSUER_PROFILES = _with(f""", {_PROFILES.strip()}
+SELECT * FROM profiles
+""")
+
+CAPITAL_CONCENTRATION_CURVE = _with(f""", {_PROFILES.strip()},
+ranked AS (
+  SELECT row_number() OVER (ORDER BY current_capital DESC) AS place, count(*) OVER () AS m,
+         sum(current_capital) OVER (ORDER BY current_capital DESC ROWS UNBOUNDED PRECEDING) AS held, sum(current_capital) OVER () AS all_held
+  FROM (SELECT current_capital FROM profiles WHERE current_capital > 0))
+SELECT CAST(p AS INT) AS top_pct, place AS issuer_count, {_bn('held')} AS capital_bn, {_share('held', 'all_held')} AS pct_of_capital
+FROM ranked JOIN range(1, 101) AS t(p) ON place = (m * p + 99) // 100 ORDER BY top_pct
+""")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions import lookups, parsing, text
 from fundscope.functions.positions import drop_row_position
-from fundscope.operators import cleaning, enrich, ingest, quality, serving, synthetic
+from fundscope.operators import cleaning, enrich, ingest, offerings, quality, serving, synthetic
 from fundscope.operators.percentile import approx_percentile
 from fundscope.plans import reports, stages
 from fundscope.session import output_root
@@ -333,6 +333,11 @@ def quarantine_search_pages(spark, tables_dir):
     return sinks.read_table(spark, f"{root}/quarantined_pages")
 
 
+def search_run_coverage(spark, tables_dir):
+    """How complete each search run landed, and which page offsets to fetch again."""
+    return search_pages.search_run_coverage(search_pages_table(spark, tables_dir))
+
+
 def flatten_hits(spark, tables_dir):
     """Flat filing fields of each hit."""
     return ingest.flatten_hits(search_pages.read_search_hits(search_pages_table(spark, tables_dir)))
@@ -380,6 +385,28 @@ def filings_by_industry(spark, tables_dir):
     return enrich.filings_by_industry(enrich_issuer_details(spark, tables_dir))
 
 
+# ---- offerings and issuers -----------------------------------------------------------------------
+
+def _kept_form_d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving columns that follow from each filing itself, without the flags that compare filings."""
+    return serving.conform_to_schema(kept(spark, tables_dir))
+
+
+def current_offerings(spark, tables_dir):
+    """Each offering once, at its latest stated amounts, with its amendments folded in."""
+    return offerings.current_offerings(_kept_form_d(spark, tables_dir))
+
+
+def issuer_profiles(spark, tables_dir):
+    """Each issuer's latest name, filing history, offerings, current capital and industry group."""
+    return offerings.issuer_profiles(_kept_form_d(spark, tables_dir), issuer_docs_table(spark, tables_dir))
+
+
+def capital_concentration_curve(spark, tables_dir):
+    """Share of capital that the largest 1% to 100% of issuers hold."""
+    return offerings.capital_concentration_curve(issuer_profiles(spark, tables_dir))
+
+
 # ---- files in and out ----------------------------------------------------------------------------
 
 READ_CSV_COLUMNS = ("row_id", "producer", "accession_number", "cik", "issuer_name", "filing_date", "fund_type",

@@ -10,7 +10,7 @@ see at most one copy per offset below the cap, a bounded group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,12 +44,13 @@ PAGE_SIZE = 100
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add ``hits`` (the parsed hit array) and ``reason`` (NULL for a good copy, else 'status',
-    'unparseable' or 'no_hits', first match wins)."""
+    """Add ``hits`` (the parsed hit array), ``reported_hits`` (the body's own total) and ``reason`` (NULL for a
+    good copy, else 'status', 'unparseable' or 'no_hits', first match wins)."""
     # As the only element of an array, a body with text after its object fails to parse.
     parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(PAGE_BODY_SCHEMA))
     is_object = F.json_object_keys(F.col("body")).isNotNull() & (F.size(parsed) == 1)
-    with_body = pages.withColumns({"_is_object": is_object, "hits": F.get(parsed, F.lit(0))["hits"]["hits"]})
+    found = F.get(parsed, F.lit(0))["hits"]
+    with_body = pages.withColumns({"_is_object": is_object, "hits": found["hits"], "reported_hits": found["total"]["value"]})
     reason = (F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("status"))
               .when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit("unparseable"))
               .when(F.col("hits").isNull(), F.lit("no_hits")))
@@ -70,14 +71,16 @@ def taken_pages(pages: DataFrame, max_results: int = MAX_RESULTS, page_size: int
     latest = F.max_by(F.struct("page_id", "fetched_at", "hits"), F.struct("fetched_at", "page_id"))
     current = (good.groupBy("search_id", "page_from").agg(latest.alias("_copy"))
                .select("search_id", "page_from", "_copy.page_id", "_copy.fetched_at", "_copy.hits"))
+    return current.withColumn("_taken", _is_taken(F.size("hits"), page_size)).where("_taken").drop("_taken")
+
+
+def _is_taken(hit_count: Column, page_size: int) -> Column:
+    """Whether a run (one row per offset) takes a page: all offsets up to it have hits. NULL counts as not landed."""
     run = Window.partitionBy("search_id")
-    nonempty = F.size("hits") > 0
-    first_empty = F.min(F.when(~nonempty, F.col("page_from"))).over(run)
-    rank_nonempty = F.sum(nonempty.cast("int")).over(run.orderBy("page_from").rowsBetween(Window.unboundedPreceding, 0))
-    marked = current.withColumns({"_first_empty": first_empty, "_rank": rank_nonempty})
-    contiguous = nonempty & (F.col("page_from") == (F.col("_rank") - 1) * page_size)
-    before_gap = F.col("_first_empty").isNull() | (F.col("page_from") < F.col("_first_empty"))
-    return marked.where(contiguous & before_gap).drop("_first_empty", "_rank")
+    nonempty = F.coalesce(hit_count > 0, F.lit(False))
+    first_empty = F.min(F.when(hit_count == 0, F.col("page_from"))).over(run)
+    rank = F.sum(nonempty.cast("int")).over(run.orderBy("page_from").rowsBetween(Window.unboundedPreceding, 0))
+    return nonempty & (F.col("page_from") == (rank - 1) * page_size) & (first_empty.isNull() | (F.col("page_from") < first_empty))
 
 
 def read_search_hits(pages: DataFrame, max_results: int = MAX_RESULTS, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -87,3 +90,30 @@ def read_search_hits(pages: DataFrame, max_results: int = MAX_RESULTS, page_size
     return (hits.select("search_id", (F.col("page_from") + F.col("pos")).cast("bigint").alias("hit_index"),
                         *[F.col("hit._source")[c].alias(c) for c in HIT_COLUMNS])
             .where(F.col("hit_index") < max_results))
+
+
+def search_run_coverage(pages: DataFrame, max_results: int = MAX_RESULTS, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row per search run: its window, hits reported, expected and taken, and the offsets to fetch again.
+
+    An offset is missing if the run should have hits there and its latest good copy has none, or no good copy
+    landed. A run without a reported total has to start over, at offset 0.
+    """
+    good = F.col("reason").isNull()
+    usable = good & (F.col("page_from") >= 0) & (F.col("page_from") < max_results)
+    copies = classify_pages(pages).withColumn("hit_count", F.size("hits"))
+    offsets = copies.groupBy("search_id", "page_from").agg(
+        F.min("search_start").alias("search_start"), F.max("search_end").alias("search_end"),
+        F.max(F.when(good, F.col("reported_hits"))).alias("reported_hits"),
+        F.max_by("hit_count", F.when(usable, F.struct("fetched_at", "page_id"))).alias("hit_count"))
+    taken = F.when(F.col("taken"), F.least("hit_count", F.lit(max_results) - F.col("page_from")))
+    runs = offsets.withColumn("taken", _is_taken(F.col("hit_count"), page_size)).groupBy("search_id").agg(
+        F.min("search_start").alias("search_start"), F.max("search_end").alias("search_end"), F.max("reported_hits").alias("reported_hits"),
+        F.coalesce(F.sum(taken), F.lit(0)).cast("bigint").alias("taken_hits"),
+        F.collect_list(F.when(F.col("hit_count") > 0, F.col("page_from"))).alias("landed"))
+    expected = F.when(F.col("reported_hits").isNotNull(), F.least(F.greatest("reported_hits", F.lit(0)), F.lit(max_results))).cast("bigint")
+    wanted = (F.when(F.col("expected_hits") > 0, F.sequence(F.lit(0).cast("bigint"), F.col("expected_hits") - 1, F.lit(page_size).cast("bigint")))
+              .otherwise(F.array().cast("array<bigint>")))
+    missing = (F.when(F.col("expected_hits").isNull(), F.array(F.lit(0).cast("bigint")))
+               .otherwise(F.array_except(wanted, F.col("landed"))))
+    return runs.withColumn("expected_hits", expected).select(
+        "search_id", "search_start", "search_end", "reported_hits", "expected_hits", "taken_hits", missing.alias("missing_offsets"))

@@ -50,6 +50,9 @@ CASES = {
     "map_industry": duckdb_sql.MAP_INDUSTRY,
     "enrich_issuer_details": duckdb_sql.ENRICH_ISSUER_DETAILS,
     "filings_by_industry": duckdb_sql.FILINGS_BY_INDUSTRY,
+    "current_offerings": duckdb_sql.CURRENT_OFFERINGS,
+    "issuer_profiles": duckdb_sql.ISSUER_PROFILES,
+    "capital_concentration_curve": duckdb_sql.CAPITAL_CONCENTRATION_CURVE,
     **duckdb_sql.FLAG_QUERIES,
 }
 
@@ -67,7 +70,8 @@ def test_job_matches_duckdb(spark, sf001, name):
 ODD_CASES = ("fundraising_by_quarter", "duplicate_filings", "top_fundraises", "clean_filings", "audit_filings",
              "quality_scorecard", "completeness_report", "issue_summary", "flag_duplicates", "flag_outliers",
              "enrich_issuer_details", "profile_distribution", "normalise_name", "standardise_amounts",
-             "coerce_investor_count", "parse_filing_date", "verify_load", "key_findings")
+             "coerce_investor_count", "parse_filing_date", "verify_load", "key_findings", "current_offerings",
+             "issuer_profiles", "capital_concentration_curve")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

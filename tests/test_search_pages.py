@@ -96,6 +96,23 @@ def test_quarantine_reasons(spark):
     assert sorted(q.values()) == ["no_hits", "status", "unparseable"]
 
 
+def test_run_coverage(spark):
+    runs = {r.search_id: r for r in search_pages.search_run_coverage(make_pages(spark), 250).collect()}
+    taken = {}
+    for run, _ in expected_hits(250):
+        taken[run] = taken.get(run, 0) + 1
+    assert {k: r.taken_hits for k, r in runs.items()} == taken
+    assert [(r.reported_hits, r.expected_hits, r.missing_offsets) for _, r in sorted(runs.items())] == [(100, 100, [])] * 4
+    # 250 hits reported and one of three pages truncated; a run whose only page failed; one without hits.
+    full = json.dumps({"hits": {"total": {"value": 250}, "hits": [hit(i) for i in range(100)]}})
+    rows = [(1, 5, "2026-08-01", "2026-08-31", 0, T0, 200, full), (2, 5, "2026-08-01", "2026-08-31", 100, T0, 200, full[:500]),
+            (3, 5, "2026-07-01", "2026-08-31", 200, T0, 200, full), (4, 6, "2026-08-01", "2026-08-31", 0, T0, 503, ""),
+            (5, 7, "2026-08-01", "2026-08-31", 0, T0, 200, body([]))]
+    got = search_pages.search_run_coverage(spark.createDataFrame(rows, SEARCH_PAGES_SCHEMA)).orderBy("search_id").collect()
+    assert [tuple(r) for r in got] == [(5, "2026-07-01", "2026-08-31", 250, 250, 100, [100]), (6, "2026-08-01", "2026-08-31", None, None, 0, [0]),
+                                       (7, "2026-08-01", "2026-08-31", 0, 0, 0, [])]
+
+
 def test_ingest_fields(spark):
     rows = ingest.ingest_hits(search_pages.read_search_hits(make_pages(spark), 250)).collect()
     by_id = {r.row_id: r for r in rows}
