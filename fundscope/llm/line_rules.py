@@ -1,7 +1,7 @@
 """Quality rules: lines that many documents of a host repeat, and documents with little else.
 
 A line (lower-cased, trimmed) is boilerplate if it stands in more documents of its host than both
-limits allow. Documents count once for each distinct neighbour of the line, so copies of one document
+limits allow. Documents count once for each distinct pair of other lines in them, so copies of one document
 don't turn its text into boilerplate. Boilerplate lines are removed; a document that keeps too small a
 share of its text is rejected. Only built-in functions run; what is shuffled are hashes, not texts.
 """
@@ -35,12 +35,15 @@ def _lines(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
         F.split(F.trim(F.lower(F.col(text)), F.lit(" \t\x0b\x0c\r")), _LINE_BREAK).alias("lines"))
     hashed = hashed.select("id", "key", "host", F.expr(
         "transform(lines, l -> struct(xxhash64(l) AS line, length(l) AS size))").alias("lines"))
-    # The two smallest hashes of a document: one of them is another line than the one at hand.
-    ranked = hashed.withColumn("least", F.expr(
-        "slice(sort_array(array_distinct(transform(filter(lines, l -> l.size > 0), l -> l.line))), 1, 2)"))
-    return (ranked.select("id", "key", "host", "least", F.posexplode("lines").alias("place", "l")).where("l.size > 0")
+    # A line's pair is the smallest and the greatest hash among the other lines. One of them alone could be
+    # another boilerplate line in nearly all documents, which then would count as one.
+    ranked = hashed.withColumn("sorted", F.expr(
+        "sort_array(array_distinct(transform(filter(lines, l -> l.size > 0), l -> l.line)))"))
+    ranked = ranked.select("id", "key", "host", "lines", F.expr("slice(sorted, 1, 2)").alias("least"),
+                           F.expr("reverse(slice(sorted, greatest(size(sorted) - 1, 1), 2))").alias("most"))
+    return (ranked.select("id", "key", "host", "least", "most", F.posexplode("lines").alias("place", "l")).where("l.size > 0")
             .selectExpr("id", "key", "host", "place", "l.line", "l.size",
-                        "coalesce(if(l.line = least[0], get(least, 1), least[0]), 0) AS beside"))
+                        "xxhash64(if(l.line = least[0], get(least, 1), least[0]), if(l.line = most[0], get(most, 1), most[0])) AS beside"))
 
 
 def frequent_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import xxhash
+
 from fundscope.llm import line_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,3 +82,13 @@ def test_empty_table_and_equal_rows(documents):
     twice = documents([(1, text), (1, text), (None, text), (None, text)])
     assert [r.kept for r in line_rules.judge_documents(twice).collect()] == [True] * 4
     assert line_rules.clean_documents(twice).count() == 4
+
+
+def test_boilerplate_lines_do_not_hide_each_other(documents):
+    # Of many lines the one with the smallest hash: nearly every document has it as its smallest.
+    footer = min((f"all rights reserved, edition {k}" for k in range(5000)),
+                 key=lambda line: (xxhash.xxh64_intdigest(line, 42) + 2 ** 63) % 2 ** 64)
+    rng = random.Random(7)
+    body = {k: f"{prose(rng, 40)}\n{prose(rng, 30)}" for k in range(40)}
+    docs = documents([(k, f"Welcome to the host\n{text}\n{footer}", "a") for k, text in body.items()])
+    assert {r.doc_id: r.text for r in line_rules.clean_documents(docs).collect()} == body
