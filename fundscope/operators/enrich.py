@@ -46,12 +46,14 @@ def enrich_issuer_details(filings: DataFrame, docs: DataFrame, keywords=lookups.
     A filing with a NULL cik or accession number matches nothing and keeps its own state.
     """
     matchable = F.col("cik").isNotNull() & F.col("accession_number").isNotNull()
+    own_key = F.col("row_id").cast("string") if "row_id" in filings.columns else F.lit(None).cast("string")
     keyed = filings.withColumns({
         "cik_padded": pad_cik(F.col("cik")),
-        "_join_key": F.when(matchable, pad_cik(F.col("cik"))),
+        # A filing that cannot match gets a key of its own, so that such filings do not meet in one task.
+        "_join_key": F.when(matchable, F.concat(F.lit("cik:"), pad_cik(F.col("cik")))).otherwise(F.concat(F.lit("row:"), own_key)),
     })
-    joined = keyed.join(latest_issuer_documents(docs).withColumnRenamed("cik_padded", "_join_key"),
-                        on="_join_key", how="left")
+    documents = latest_issuer_documents(docs).withColumn("_join_key", F.concat(F.lit("cik:"), "cik_padded")).drop("cik_padded")
+    joined = keyed.join(documents, on="_join_key", how="left")
     doc_state = F.col("doc_state")
     state = F.when(doc_state.isNotNull() & (doc_state != F.lit("")), doc_state).otherwise(F.col("state_of_incorporation"))
     matched = F.coalesce(F.col("_matched"), F.lit(False))
