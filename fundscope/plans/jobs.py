@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions import lookups, parsing, text
 from fundscope.functions.positions import drop_row_position
-from fundscope.operators import cleaning, enrich, ingest, offerings, quality, serving, synthetic
+from fundscope.operators import cleaning, enrich, ingest, offerings, profile, quality, serving
 from fundscope.operators.percentile import approx_percentile
 from fundscope.plans import reports, stages
 from fundscope.session import output_root
@@ -437,4 +437,4 @@ def write_scorecard_json(spark, tables_dir):
 
 def profile_distribution(spark, tables_dir):
     """Raw row counts by fund type (largest first) and by producer filing year (ascending)."""
-    return synthetic.profile_distribution(raw_filings(spark, tables_dir))
+    return profile.profile_distribution(raw_filings(spark, tables_dir))
