@@ -1,7 +1,8 @@
 """Quality rules: lines that many documents of a host repeat, and documents with little else.
 
-A line (lower-cased, trimmed) is boilerplate if it stands in more documents of its host than both
-limits allow. Documents count once for each distinct pair of other lines in them, so copies of one document
+A line (lower-cased, trimmed) is boilerplate if it stands in more documents of its host than the limit
+allows. Short lines, which unrelated texts share by chance, must also stand in a share of the host's
+documents. Documents count once for each distinct pair of other lines in them, so copies of one document
 don't turn its text into boilerplate. Boilerplate lines are removed; a document that keeps too small a
 share of its text is rejected. Only built-in functions run; what is shuffled are hashes, not texts.
 """
@@ -15,6 +16,8 @@ from fundscope.llm.shared import materialise, read_table, words
 
 MAX_DOCUMENTS = 20
 MAX_SHARE = 0.0005
+# In characters. Longer lines aren't shared by chance; every line of over 50 words is longer.
+SHORT_LINE = 100
 MIN_SHARE_LEFT = 0.3
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -48,12 +51,14 @@ def _lines(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
 
 def frequent_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                    max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
-    """(host, line) of the lines above both limits: a number, and a share of the host's documents."""
+    """(host, line) of the lines in over ``max_documents`` documents; short ones also in over ``max_share`` of the host's."""
     lines = _lines(docs, doc_id, text, host)
-    counted = lines.groupBy("host", "line").agg(F.count_distinct("beside").alias("documents")).where(
+    counted = lines.groupBy("host", "line").agg(
+        F.count_distinct("beside").alias("documents"), F.max("size").alias("size")).where(
         F.col("documents") > max_documents)
     sizes = docs.groupBy(F.coalesce(F.col(host), F.lit("")).alias("host")).agg(F.count("*").alias("all"))
-    return materialise(counted.join(sizes, "host").where(F.col("documents") > max_share * F.col("all"))
+    return materialise(counted.join(sizes, "host")
+                       .where((F.col("size") > SHORT_LINE) | (F.col("documents") > max_share * F.col("all")))
                        .select("host", "line"), "lines")
 
 

@@ -92,3 +92,12 @@ def test_boilerplate_lines_do_not_hide_each_other(documents):
     body = {k: f"{prose(rng, 40)}\n{prose(rng, 30)}" for k in range(40)}
     docs = documents([(k, f"Welcome to the host\n{text}\n{footer}", "a") for k, text in body.items()])
     assert {r.doc_id: r.text for r in line_rules.clean_documents(docs).collect()} == body
+
+
+def test_long_passages_go_from_hosts_of_any_size(documents):
+    rng = random.Random(9)
+    passage, phrase = prose(rng, 51), "see also"
+    body = {k: f"{prose(rng, 80)}\n{prose(rng, 70)}" for k in range(120)}
+    docs = documents([(k, f"{text}\n{phrase}\n{passage}" if k < 30 else text, "a") for k, text in body.items()])
+    got = {r.doc_id: r.text for r in line_rules.clean_documents(docs, max_share=0.5).collect()}
+    assert got == {k: f"{text}\n{phrase}" if k < 30 else text for k, text in body.items()}
