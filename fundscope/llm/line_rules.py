@@ -2,8 +2,8 @@
 
 A line (lower-cased, trimmed) is boilerplate if it stands in more documents of its host than the limit
 allows. Short lines, which unrelated texts share by chance, must also stand in a share of the host's
-documents. Documents count once for each distinct pair of other lines in them, so copies of one document
-don't turn its text into boilerplate. Boilerplate lines are removed; a document that keeps too small a
+documents. Documents are told apart by the lines that few others hold. Copies have hardly any and count
+once, so they don't turn their text into boilerplate. Boilerplate lines are removed; a document that keeps too small a
 share of its text is rejected. Only built-in functions run; what is shuffled are hashes, not texts.
 """
 
@@ -18,6 +18,8 @@ MAX_DOCUMENTS = 20
 MAX_SHARE = 0.0005
 # In characters. Longer lines aren't shared by chance; every line of over 50 words is longer.
 SHORT_LINE = 100
+# A document with a smaller share of lines of its own is a copy.
+MIN_OWN_SHARE = 0.1
 MIN_SHARE_LEFT = 0.3
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -31,43 +33,60 @@ def _row_key(doc_id: str, text: str, host: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.col(host), F.col(doc_id).isNull())
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
-    """One row per non-empty line: id, row key, host, place, line (hash), size, beside."""
-    hashed = docs.select(
+def _document_lines(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
+    """One row per document: id, row key, host, and (hash, length) of its lines in order."""
+    split = docs.select(
         F.col(doc_id).alias("id"), _row_key(doc_id, text, host).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("host"),
         F.split(F.trim(F.lower(F.col(text)), F.lit(" \t\x0b\x0c\r")), _LINE_BREAK).alias("lines"))
-    hashed = hashed.select("id", "key", "host", F.expr(
-        "transform(lines, l -> struct(xxhash64(l) AS line, length(l) AS size))").alias("lines"))
-    # A line's pair is the smallest and the greatest hash among the other lines. One of them alone could be
-    # another boilerplate line in nearly all documents, which then would count as one.
-    ranked = hashed.withColumn("sorted", F.expr(
-        "sort_array(array_distinct(transform(filter(lines, l -> l.size > 0), l -> l.line)))"))
-    ranked = ranked.select("id", "key", "host", "lines", F.expr("slice(sorted, 1, 2)").alias("least"),
-                           F.expr("reverse(slice(sorted, greatest(size(sorted) - 1, 1), 2))").alias("most"))
-    return (ranked.select("id", "key", "host", "least", "most", F.posexplode("lines").alias("place", "l")).where("l.size > 0")
-            .selectExpr("id", "key", "host", "place", "l.line", "l.size",
-                        "xxhash64(if(l.line = least[0], get(least, 1), least[0]), if(l.line = most[0], get(most, 1), most[0])) AS beside"))
+    return split.select("id", "key", "host", F.expr("transform(lines, l -> struct(xxhash64(l) AS line, length(l) AS size))").alias("lines"))
 
 
-def frequent_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                   max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
-    """(host, line) of the lines in over ``max_documents`` documents; short ones also in over ``max_share`` of the host's."""
-    lines = _lines(docs, doc_id, text, host)
+def _common_lines(docs: DataFrame, doc_id: str, text: str, host: str, max_documents: int) -> DataFrame:
+    """One row per document with lines that over ``max_documents`` documents of its host hold, copies included.
+
+    id, row key, host, ``hits`` (place, line, size of each such line), and ``told_by``, which tells the document from
+    others: the hash of its other lines or, in copies, which have hardly any, of their longest common line.
+    """
+    lines = _document_lines(docs, doc_id, text, host)
+    distinct = lines.select("host", F.explode(F.array_distinct("lines")).alias("l")).where("l.size > 0")
+    common = materialise(distinct.groupBy("host", "l.line").agg(F.count("*").alias("rows"))
+                         .where(F.col("rows") > max_documents).select("host", "line"), "common-lines")
+    # A set's hash is the XOR of its lines' hashes, so the other lines' hash follows from that of all and of the common ones.
+    total = "aggregate(array_distinct({0}), struct(0L AS hash, 0L AS size), (a, l) -> struct(a.hash ^ l.line AS hash, a.size + l.size AS size))"
+    summed = lines.withColumn("all", F.expr(total.format("filter(lines, l -> l.size > 0)")))
+    placed = summed.select("id", "key", "host", "all", F.posexplode("lines").alias("place", "l")).where("l.size > 0").select(
+        "id", "key", "host", "all", "place", "l.line", "l.size")
+    hits = placed.join(common, ["host", "line"]).groupBy("id", "key", "host").agg(
+        F.first("all").alias("all"), F.collect_set(F.struct("place", "line", "size")).alias("hits"))
+    hits = hits.withColumn("shared", F.expr(total.format("transform(hits, h -> struct(h.line, h.size))")))
+    told_by = (f"if(all.size - shared.size >= {MIN_OWN_SHARE} * all.size, all.hash ^ shared.hash, "
+               "array_max(transform(hits, h -> struct(h.size, h.line))).line)")
+    return materialise(hits.select("id", "key", "host", "hits", F.expr(told_by).alias("told_by")), "line-hits")
+
+
+def _frequent(common: DataFrame, docs: DataFrame, host: str, max_documents: int, max_share: float) -> DataFrame:
+    lines = common.select("host", "told_by", F.explode("hits").alias("h")).select("host", "told_by", "h.line", "h.size")
     counted = lines.groupBy("host", "line").agg(
-        F.count_distinct("beside").alias("documents"), F.max("size").alias("size")).where(
-        F.col("documents") > max_documents)
+        F.count_distinct("told_by").alias("documents"), F.max("size").alias("size")).where(F.col("documents") > max_documents)
     sizes = docs.groupBy(F.coalesce(F.col(host), F.lit("")).alias("host")).agg(F.count("*").alias("all"))
     return materialise(counted.join(sizes, "host")
                        .where((F.col("size") > SHORT_LINE) | (F.col("documents") > max_share * F.col("all")))
                        .select("host", "line"), "lines")
 
 
+def frequent_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
+                   max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
+    """(host, line) of the lines in over ``max_documents`` documents; short ones also in over ``max_share`` of the host's."""
+    return _frequent(_common_lines(docs, doc_id, text, host, max_documents), docs, host, max_documents, max_share)
+
+
 def line_removals(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                  **limits: float) -> DataFrame:
+                  max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
     """(id, key, places, removed_chars) of the documents that hold boilerplate lines."""
-    frequent = frequent_lines(docs, doc_id, text, host, **limits)
-    hits = _lines(docs, doc_id, text, host).join(frequent, ["host", "line"])
-    found = hits.groupBy("id", "key").agg(F.collect_set(F.struct("place", "size")).alias("hits"))
+    common = _common_lines(docs, doc_id, text, host, max_documents)
+    frequent = _frequent(common, docs, host, max_documents, max_share)
+    lines = common.select("id", "key", "host", F.explode("hits").alias("h")).select("id", "key", "host", "h.place", "h.line", "h.size")
+    found = lines.join(frequent, ["host", "line"]).groupBy("id", "key").agg(F.collect_set(F.struct("place", "size")).alias("hits"))
     return found.select("id", "key", F.col("hits.place").alias("places"),
                         F.expr("aggregate(hits.size, 0L, (a, x) -> a + x)").alias("removed_chars"))
 

@@ -101,3 +101,20 @@ def test_long_passages_go_from_hosts_of_any_size(documents):
     docs = documents([(k, f"{text}\n{phrase}\n{passage}" if k < 30 else text, "a") for k, text in body.items()])
     got = {r.doc_id: r.text for r in line_rules.clean_documents(docs, max_share=0.5).collect()}
     assert got == {k: f"{text}\n{phrase}" if k < 30 else text for k, text in body.items()}
+
+
+def test_every_one_of_many_shared_lines_goes(documents):
+    rng = random.Random(10)
+    shared = [[f"{prose(rng, 6)} of block {b}" for _ in range(n)] for b, n in enumerate((5, 20))]
+    body = {k: [prose(rng, 30) for _ in range(5)] for k in range(120)}
+    rows = []
+    for k, own in body.items():
+        mixed = own + shared[k % 2]
+        rng.shuffle(mixed)
+        rows.append((k, "\n".join(mixed), f"host{k % 2}"))
+        body[k] = "\n".join(line for line in mixed if line in own)
+    copies = [prose(rng, 8) for _ in range(20)]
+    for k in range(60):  # copies that differ in one short line
+        rows.append((200 + k, "\n".join(copies[:k % 20] + [f"edited {k}"] + copies[k % 20 + 1:]), "host0"))
+        body[200 + k] = rows[-1][1]
+    assert {r.doc_id: r.text for r in line_rules.clean_documents(documents(rows)).collect()} == body
