@@ -1,7 +1,7 @@
 """URL filter: explicit site rules, and a tree of path templates judged by labelled pages.
 
-The paths of a host form a tree. A segment value that many pages of its branch share is part of the
-template; all others become the wildcard ``*``. Each branch has a smoothed share of bad labelled
+The paths of a host form a tree. A segment value that enough pages of its branch share is part of the
+template, at any depth and however large the host; all others become the wildcard ``*``. Each branch has a smoothed share of bad labelled
 pages, shrunk towards its parent's. Sibling branches whose shares differ by no more than chance are merged and
 judged together. Pages are blocked whose template ends with too large a share.
 """
@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.llm.shared import materialise, read_table
 
-MAX_DEPTH = 4
 MIN_PAGES = 20
-MIN_BRANCH_SHARE = 0.02
 PRIOR_PAGES = 20.0
 MIN_LABELLED = 10
 SIMILAR_DEVIATIONS = 2.0
@@ -50,23 +48,47 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, path, pages, ...) with ``template``: the path's segments, variable ones as ``*``.
-
-    Segments after the fourth are one wildcard.
-    """
+    """``paths`` (host, path, pages, ...) with ``template``: the path's segments, those of few pages as ``*``."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     current = paths.withColumns({"_segments": segments, "template": F.array().cast("array<string>")})
-    for depth in range(MAX_DEPTH):
+    # No segment below this depth can have enough pages.
+    lengths = current.groupBy(F.size("_segments").alias("depth")).agg(F.sum("pages").alias("pages")).collect()
+    depths = max((r.depth for r in lengths if sum(o.pages for o in lengths if o.depth >= r.depth) >= MIN_PAGES), default=0)
+    for depth in range(depths):
         here = F.get("_segments", F.lit(depth))
-        branches = current.where(here.isNotNull()).groupBy("host", "template", here.alias("segment")).agg(F.sum("pages").alias("n"))
-        parents = branches.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        fixed = (branches.where(F.col("n") >= MIN_PAGES).join(parents, ["host", "template"])
-                 .where(F.col("n") >= MIN_BRANCH_SHARE * F.col("all")).select("host", "template", "segment", F.lit(True).alias("fixed")))
+        fixed = materialise(current.where(here.isNotNull()).groupBy("host", "template", here.alias("segment"))
+                            .agg(F.sum("pages").alias("n")).where(F.col("n") >= MIN_PAGES)
+                            .select("host", "template", "segment", F.lit(True).alias("fixed")), "url-segments")
         joined = current.withColumn("segment", here).join(fixed, ["host", "template", "segment"], "left")
         longer = F.concat("template", F.array(F.when(F.col("fixed"), F.col("segment")).otherwise("*")))
         current = joined.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(longer)).drop("segment", "fixed")
-    deep = F.concat("template", F.array(F.lit("*")))
-    return current.withColumn("template", F.when(F.size("_segments") > MAX_DEPTH, deep).otherwise(F.col("template"))).drop("_segments")
+        if depth % 8 == 7:  # keeps the plans of deep paths short
+            current = materialise(current, "url-branches")
+    rest = F.array_repeat(F.lit("*"), F.size("_segments") - depths)
+    return current.withColumn("template", F.concat("template", rest)).drop("_segments")
+
+
+def _similar_siblings(nodes: DataFrame) -> DataFrame:
+    """(host, parent, depth, n, b, all, bad): the counts of a branch, and those of all siblings like it.
+
+    By rising share, a branch joins the group before it unless their shares differ by more than chance
+    explains among that many siblings. Siblings with equal counts are handled as one row.
+    """
+    counts = nodes.where(F.col("n") >= MIN_LABELLED).groupBy("host", "parent", "depth", "n", "b").agg(F.count("*").alias("k"))
+    ranked = counts.groupBy("host", "parent", "depth").agg(F.sum("k").alias("siblings"), F.sort_array(F.collect_list(
+        F.struct(((F.col("b") + 0.5) / (F.col("n") + 1)).alias("rate"), "n", "b", "k"))).alias("ranked"))
+    group = "struct(g.start AS start, g.at - g.start AS length, g.all AS all, g.bad AS bad)"
+    both = "((g.bad + x.b + 1D) / (g.all + x.n + 2D))"
+    apart = (f"g.at > 1 AND x.rate - (g.bad + 0.5D) / (g.all + 1D) > greatest({SIMILAR_DEVIATIONS}D, sqrt(2 * ln(siblings))) "
+             f"* sqrt({both} * (1 - {both}) * (1D / x.n + 1D / g.all))")
+    state = "struct({0} AS closed, {1} AS at, {2} AS start, {3} AS all, {4} AS bad)"
+    start = state.format("CAST(array() AS array<struct<start: int, length: int, all: bigint, bad: bigint>>)", "1", "1", "0L", "0L")
+    new = state.format(f"array_append(g.closed, {group})", "g.at + 1", "g.at", "x.n * x.k", "x.b * x.k")
+    more = state.format("g.closed", "g.at + 1", "g.start", "g.all + x.n * x.k", "g.bad + x.b * x.k")
+    groups = F.expr(f"aggregate(ranked, {start}, (g, x) -> IF({apart}, {new}, {more}), g -> array_append(g.closed, {group}))")
+    return (ranked.select("host", "parent", "depth", "ranked", F.explode(groups).alias("g"))
+            .select("host", "parent", "depth", "g.all", "g.bad", F.explode(F.expr("slice(ranked, g.start, g.length)")).alias("x"))
+            .select("host", "parent", "depth", "x.n", "x.b", "all", "bad"))
 
 
 def template_shares(templates: DataFrame) -> DataFrame:
@@ -75,17 +97,10 @@ def template_shares(templates: DataFrame) -> DataFrame:
     chains = leaves.select("host", "template", "labelled", "bad", F.explode(F.expr("sequence(0, size(template))")).alias("depth"))
     chains = chains.withColumn("node", F.expr("slice(template, 1, depth)"))
     nodes = chains.groupBy("host", "node").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b")).withColumns({
-        "parent": F.expr("slice(node, 1, greatest(size(node) - 1, 0))"), "depth": F.size("node"),
-        "judged": F.col("n") >= MIN_LABELLED, "rate": (F.col("b") + 0.5) / (F.col("n") + 1)})
-    # A parent has few fixed branches, so its branches fit one window. By rate, a gap beyond chance starts a new group.
-    siblings = Window.partitionBy("host", "parent", "depth", "judged")
-    ranked = siblings.orderBy("rate", "node")
-    both = (F.col("b") + F.lag("b").over(ranked) + 1) / (F.col("n") + F.lag("n").over(ranked) + 2)
-    chance = F.sqrt(both * (1 - both) * (1 / F.greatest("n", F.lit(1)) + 1 / F.greatest(F.lag("n").over(ranked), F.lit(1))))
-    gap = F.col("rate") - F.lag("rate").over(ranked) > SIMILAR_DEVIATIONS * chance
-    grouped = nodes.withColumn("apart", F.when(~F.col("judged") | gap, 1).otherwise(0)).withColumn("group", F.sum("apart").over(ranked))
-    merged = Window.partitionBy("host", "parent", "depth", "judged", "group")
-    grouped = grouped.select("host", "node", "n", F.sum("n").over(merged).alias("all"), F.sum("b").over(merged).alias("bad"))
+        "parent": F.expr("slice(node, 1, greatest(size(node) - 1, 0))"), "depth": F.size("node")})
+    # Branches with few labelled pages stand alone.
+    grouped = nodes.join(_similar_siblings(nodes), ["host", "parent", "depth", "n", "b"], "left").select(
+        "host", "node", "n", F.coalesce("all", "n").alias("all"), F.coalesce("bad", "b").alias("bad"))
     line = (chains.select("host", "template", "depth", "node").join(grouped, ["host", "node"])
             .groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "n", "all", "bad"))).alias("line")))
     overall = leaves.agg(F.sum("labelled").alias("all_n"), F.sum("bad").alias("all_b"))
@@ -109,7 +124,7 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", bad
                           F.col(bad).alias("bad"))
     counted = placed.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-    templates = materialise(path_templates(counted), "url-templates")
+    templates = materialise(path_templates(materialise(counted, "url-paths")), "url-templates")
     shares = template_shares(templates)
     judged = templates.select("host", "path", "template").join(shares, ["host", "template"])
     rule = longest_rule(F.col("host"), F.col("path"), rules)

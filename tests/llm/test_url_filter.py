@@ -54,5 +54,16 @@ def test_bad_templates_are_blocked_and_similar_ones_merged(spark):
     assert by_id[1000].verdict == "allow"  # one bad page of two says little
 
 
+def test_small_and_deep_bad_sections_of_a_large_host_are_blocked(spark):
+    rng = random.Random(16)
+    start = "https://large.example/"
+    urls = [(f"news/{k}", False) for k in range(6000)] + [(f"casino/{k}", True) for k in range(100)]
+    urls += [(f"a/b/c/d/e/{'casino' if k % 2 else 'news'}/{k}", k % 2 == 1) for k in range(400)]
+    urls += [(f"topic{k % 150}/{k}", rng.random() < k % 150 / 300) for k in range(6000)]  # shares from none to half, without a gap
+    rows = [(k, start + path, bad) for k, (path, bad) in enumerate(urls)]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(rows, PAGES), rules=()).collect()}
+    assert all((got[k] == "block") == ("casino" in path) for k, (path, _) in enumerate(urls) if "topic" not in path)
+
+
 def test_no_pages(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], PAGES)).count() == 0
