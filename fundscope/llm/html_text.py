@@ -1,6 +1,7 @@
 """Main text of web pages, by differencing each page with the page of the nearest URL.
 
 Pages are sorted by host and URL path, so each stands next to the page of its host whose path is nearest.
+Copies of a page tell nothing about it, so the nearest page with other lines is taken.
 Text lines of the two are aligned by their longest common subsequence. Lines that both share are the
 site's furniture and are deleted. Two kinds of markup then decide what a comparison of two pages cannot:
 text inside an article stays although the neighbour repeats it (copied articles, licence lines), and
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,7 @@ FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement alert banner
 consent contentinfo cookie cookies disqus footer form hidden menu modal nav navbar navigation newsletter notice notices notification
 pagination popup promo promoted promotion reactions recommended related replies respond search share sharing sidebar signup skip social
 sponsor sponsored subscribe toolbar widget""".split())
+# Larger alignments are halved until they fit, so that memory grows with the pages' length, not its square.
 MAX_ALIGNED_CELLS = 4_000_000
 
 _UNREAD = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -96,6 +99,56 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
     return lines
 
 
+def _lcs_rows(one: list[str], other: list[str]) -> Iterator[int]:
+    """After each line of ``one``, the places in ``other`` (as bits) where the common subsequence doesn't grow."""
+    places: dict[str, list[int]] = {}
+    for j, line in enumerate(other):
+        places.setdefault(line, []).append(j)
+
+    def mask(found: list[int]) -> int:
+        bits = bytearray(len(other) // 8 + 1)
+        for j in found:
+            bits[j >> 3] |= 1 << (j & 7)
+        return int.from_bytes(bits, "little")
+
+    often = {line: mask(found) for line, found in places.items() if len(found) ** 2 >= len(other)}
+    full = row = (1 << len(other)) - 1
+    for line in one:
+        if line in places:
+            equal = row & (often[line] if line in often else mask(places[line]))
+            row = (row + equal | row - equal) & full
+        yield row
+
+
+def _lcs_lengths(one: list[str], other: list[str]) -> list[int]:
+    """Length of the longest common subsequence of ``one`` and each start of ``other``."""
+    row = (1 << len(other)) - 1
+    for row in _lcs_rows(one, other):
+        pass
+    return [0, *accumulate(bit == "0" for bit in reversed(f"{row:0{len(other)}b}"))] if other else [0]
+
+
+def _aligned(one: list[str], other: list[str]) -> Iterator[int]:
+    """Places in ``one`` of a longest common subsequence."""
+    if len(one) > 1 and len(one) * len(other) > MAX_ALIGNED_CELLS:
+        half = len(one) // 2
+        before, after = _lcs_lengths(one[:half], other), _lcs_lengths(one[:half - 1:-1], other[::-1])
+        cut = max(range(len(other) + 1), key=lambda j: before[j] + after[-1 - j])
+        yield from _aligned(one[:half], other[:cut])
+        yield from (half + k for k in _aligned(one[half:], other[cut:]))
+        return
+    rows = list(_lcs_rows(one, other))
+    i, j = len(one), len(other)
+    while i and j:
+        if rows[i - 1] >> j - 1 & 1:
+            j -= 1
+            continue
+        i -= 1
+        if not i or rows[i - 1] >> j - 1 & 1:
+            j -= 1
+            yield i
+
+
 def shared_lines(one: list[str], other: list[str]) -> set[int]:
     """Places in ``one`` of a longest common subsequence of the two lists."""
     start = 0
@@ -104,29 +157,10 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
     end = 0
     while end < min(len(one), len(other)) - start and one[-1 - end] == other[-1 - end]:
         end += 1
-    found = {*range(start), *range(len(one) - end, len(one))}
     common = set(one[start:len(one) - end]) & set(other[start:len(other) - end])
     a = [k for k in range(start, len(one) - end) if one[k] in common]
     b = [line for line in other[start:len(other) - end] if line in common]
-    if len(a) * len(b) > MAX_ALIGNED_CELLS:  # pages of thousands of shared lines: order no longer matters
-        return found | set(a)
-    best = [[0] * (len(b) + 1)]
-    for k in reversed(a):
-        row, below = [0] * (len(b) + 1), best[-1]
-        for j in range(len(b) - 1, -1, -1):
-            row[j] = below[j + 1] + 1 if one[k] == b[j] else max(below[j], row[j + 1])
-        best.append(row)
-    best.reverse()
-    i = j = 0
-    while i < len(a) and j < len(b):
-        if one[a[i]] == b[j]:
-            found.add(a[i])
-            i, j = i + 1, j + 1
-        elif best[i + 1][j] >= best[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return found
+    return {*range(start), *range(len(one) - end, len(one)), *(a[k] for k in _aligned([one[k] for k in a], b))}
 
 
 def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | None) -> str:
@@ -153,8 +187,8 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     names = ["page_id", "url", "text"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = before_host = None
-        waiting = None  # the first page of a host is compared with the next one
+        host = lines = before = None  # the host, the latest page's lines, and the last ones before that differ
+        waiting = []  # pages of a host's first lines are compared with the next page that differs
         types = None
 
         def result(rows):
@@ -165,19 +199,21 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
             types = types or [batch.schema.field(0).type, batch.schema.field(1).type, pa.string()]
             done = []
             for key, address, source, where in zip(*(column.to_pylist() for column in batch.columns)):
-                lines, host = text_lines(source), where.split("/")[0].lower()
-                same = bool(host) and host == before_host
-                if waiting:
-                    done.append((*waiting[:2], main_text(waiting[2], lines if same else None)))
-                    waiting = None
-                if same:
-                    done.append((key, address, main_text(lines, before)))
+                found, site = text_lines(source), where.split("/")[0].lower()
+                if not site or site != host:
+                    done += [(*page, main_text(lines, None)) for page in waiting]
+                    waiting, before = [], None
+                elif found != lines:
+                    done += [(*page, main_text(lines, found)) for page in waiting]
+                    waiting, before = [], lines
+                host, lines = site, found
+                if before is None:
+                    waiting.append((key, address))
                 else:
-                    waiting = (key, address, lines)
-                before, before_host = lines, host
+                    done.append((key, address, main_text(lines, before)))
             yield result(done)
         if waiting:
-            yield result([(*waiting[:2], main_text(waiting[2], None))])
+            yield result([(*page, main_text(lines, None)) for page in waiting])
 
     return (sited.repartitionByRange("place", "page_id").sortWithinPartitions("place", "page_id")
             .mapInArrow(compare, f"page_id {kinds[0]}, url {kinds[1]}, text string"))

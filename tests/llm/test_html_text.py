@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from fundscope.llm import html_text
 
 PAGES = "page_id long, url string, html string"
@@ -13,7 +15,9 @@ def plain_lcs(a, b):
     return best[-1][-1]
 
 
-def test_shared_lines_are_a_longest_common_subsequence():
+@pytest.mark.parametrize("cells", [html_text.MAX_ALIGNED_CELLS, 4])
+def test_shared_lines_are_a_longest_common_subsequence(monkeypatch, cells):
+    monkeypatch.setattr(html_text, "MAX_ALIGNED_CELLS", cells)
     rng = random.Random(12)
     for _ in range(500):
         a, b = ([rng.choice("abcd") for _ in range(rng.randrange(9))] for _ in "ab")
@@ -48,3 +52,17 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert all(got[k] == f"item {k}\nMore on item {k}" for k in range(8))
     assert got[9] == "Our shop\nx\nMore on x\nAll rights reserved"
     assert html_text.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_long_pages_keep_lines_that_stand_in_another_order():
+    lines = [f"line {k}" for k in range(6000)]
+    assert len(html_text.shared_lines(lines, lines[3000:] + lines[:3000])) == 3000
+    assert len(html_text.shared_lines(["x", *["a", "b"] * 3000, "y"], ["y", *["b", "a"] * 3000, "x"])) == 5999
+
+
+def test_copies_of_a_page_do_not_delete_its_text(spark):
+    page = "<body><div>Our shop</div><p>{}</p><div>All rights reserved</div></body>"
+    rows = [(k, f"https://shop.example/{k // 3}?visit={k}", page.format(f"item {k // 3}")) for k in range(9)]
+    rows += [(10 + k, f"https://alone.example/1?visit={k}", page.format("x")) for k in range(2)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGES).coalesce(1)).collect()}
+    assert got == {k: f"item {k // 3}" for k in range(9)} | dict.fromkeys((10, 11), "Our shop\nx\nAll rights reserved")
