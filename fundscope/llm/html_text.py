@@ -168,17 +168,16 @@ def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | N
     one, other = ([line for line in side or [] if line[1] != ARTICLE] for side in (lines, neighbour))
     shared = shared_lines([line for line, _ in one], [line for line, _ in other])
     deleted = {id(line) for k, line in enumerate(one) if k in shared}
-    has_article = any(mark == ARTICLE for _, mark in lines)
     return "\n".join(line[0] for line in lines
-                     if line[1] == ARTICLE or line[1] == SITE and not has_article and id(line) not in deleted)
+                     if line[1] == ARTICLE or line[1] == SITE and id(line) not in deleted)
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """(page_id, url, text) for every row of ``pages``: one line per block, empty if there is no main text.
 
-    References are decoded and white space inside a block is one space. A null page is empty. On a page
-    with an article only the article's lines are text; on any other, all lines that neither the neighbour
-    shares nor the markup names as furniture. Pages without URL or neighbour are judged by markup alone.
+    References are decoded and white space inside a block is one space. A null page is empty. An article's
+    lines are text, and so are all others that neither the neighbour shares nor the markup names as
+    furniture. Pages without URL or neighbour are judged by markup alone.
     """
     kinds = [pages.schema[name].dataType.simpleString() for name in (page_id, url)]
     place = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^:/?#]*://([^?#]*)", 1)

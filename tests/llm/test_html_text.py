@@ -66,3 +66,10 @@ def test_copies_of_a_page_do_not_delete_its_text(spark):
     rows += [(10 + k, f"https://alone.example/1?visit={k}", page.format("x")) for k in range(2)]
     got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGES).coalesce(1)).collect()}
     assert got == {k: f"item {k // 3}" for k in range(9)} | dict.fromkeys((10, 11), "Our shop\nx\nAll rights reserved")
+
+
+def test_text_beside_an_article_stays(spark):
+    page = "<body><div>Our shop</div><article>Teaser {0}</article><div>Body of {0}</div><div>All rights reserved</div></body>"
+    rows = [(k, f"https://shop.example/{k}", page.format(k)) for k in range(4)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGES).coalesce(1)).collect()}
+    assert got == {k: f"Teaser {k}\nBody of {k}" for k in range(4)}
