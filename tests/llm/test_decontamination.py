@@ -56,3 +56,20 @@ def test_empty_tables_and_rows_without_id(spark, documents):
     assert dc.find_passages(documents([]), spark.createDataFrame([(1, text)], "item_id long, text string")).count() == 0
     bench = spark.createDataFrame([(None, text)], "item_id long, text string")
     assert dc.drop_contaminated(documents([(None, text), (None, None), (3, "clean")]), bench).count() == 2
+
+
+def test_short_items_are_found(spark, documents):
+    rng = random.Random(11)
+    words = vocabulary(rng, 3000)
+    pick = lambda n: [rng.choice(words) for _ in range(n)]
+    items = {n: pick(n) for n in range(4, 13)}
+    docs, want = [], set()
+    for n, item in items.items():
+        docs.append((n, " ".join(pick(20) + item + pick(20))))
+        want |= {(n, n)} if n > 4 else set()
+        for replaced in combinations(range(n), 2 if n >= 10 else 1):
+            key = 1000 * n + len(docs)
+            docs.append((key, " ".join(pick(9) + ["other" if k in replaced else w for k, w in enumerate(item)] + pick(9))))
+            want |= {(key, n)} if n >= 10 else set()
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in dc.find_passages(documents(docs), bench).collect()} == want
