@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from fundscope.llm.shared import materialise, read_table
+from fundscope.llm.shared import gather, materialise, read_table
 
 TOP = 20
 ITEMS_AT_ONCE = 4096
@@ -215,12 +215,8 @@ def ranked_documents(docs: DataFrame, items: DataFrame, top: int = TOP, doc_id:
     blocks = -(-asked.count() // ITEMS_AT_ONCE)
     if blocks <= 1:
         return _ranked(named, asked.collect(), id_type, top)
-    out = None
-    for block in range(blocks):
-        part = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = materialise(_ranked(named, part, id_type, top), "ranked")
-        out = found if out is None else out.unionByName(found)
-    return out
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return gather((_ranked(named, asked.where(block_of == block).collect(), id_type, top) for block in range(blocks)), "ranked")
 
 
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:

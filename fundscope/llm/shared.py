@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def gather(parts: Iterable[DataFrame], name: str) -> DataFrame:
+    """Write each of ``parts`` in turn to one table and read it back; for work done in blocks. At least one part."""
+    path = None
+    for part in parts:
+        path = path or f"{checkpoint_root(part.sparkSession)}/corpus-{name}-{uuid.uuid4().hex}"
+        part.write.mode("append").parquet(path)
+    return part.sparkSession.read.schema(part.schema).parquet(path)
+
+
 def words(text: Column) -> Column:
     """The words of a text (null: none)."""
     trimmed = F.trim(F.coalesce(text, F.lit("")), F.lit(BREAK_CHARACTERS))
