@@ -171,14 +171,21 @@ def kept_filings(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFram
             .transform(add_buckets))
 
 
-def clean_filings(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
-    """The whole cleaning stage over raw filings whose missing-value tokens are already NULL."""
+def clean_filings(raw: DataFrame, as_of: str | dt.date | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The whole cleaning stage over raw filings whose missing-value tokens are already NULL.
+
+    ``columns`` names the clean columns that the caller reads (default: all). Only these are written,
+    with the row id, the duplicate keys and the offering that the two flags need.
+    """
     # Landed text is parsed once, into a written table that also fixes each row's position. The
     # threshold and the duplicate join then read a few typed columns of it.
-    kept = materialise(with_row_position(kept_filings(raw, as_of)), "kept-filings")
-    flagged = kept.transform(flag_outliers).transform(flag_duplicates)
+    kept = with_row_position(kept_filings(raw, as_of))
+    if columns is not None:
+        wanted = {"row_id", ROW_POSITION, "total_offering_amount", *DUPLICATE_KEYS, *columns}
+        kept = kept.select(*[c for c in kept.columns if c in wanted])
+    flagged = materialise(kept, "kept-filings").transform(flag_outliers).transform(flag_duplicates)
     extra = [c for c in flagged.columns if c not in CLEAN_COLUMNS and c not in RAW_TEXT_COLUMNS and c != ROW_POSITION]
-    return flagged.select(*CLEAN_COLUMNS, *extra)
+    return flagged.select(*[c for c in CLEAN_COLUMNS if c in flagged.columns], *extra)
 
 
 def cleaning_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:

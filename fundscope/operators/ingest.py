@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions import draws, lookups, periods
-from fundscope.functions.parsing import parse_ymd_date
+from fundscope.functions.parsing import ISO_DATE_PATTERN, parse_ymd_date
 
 ROW_ID_STRIDE = 10000  # row_id = search_id * ROW_ID_STRIDE + hit_index
 
@@ -89,7 +89,7 @@ def ingest_hits(hits: DataFrame, seed: int = DEFAULT_SEED,
         F.col("adsh").alias("accession_number"),
         F.get("ciks", 0).alias("cik"),
         extract_issuer_name_col(F.col("display_names")).alias("issuer_name"),
-        parse_ymd_date("file_date").alias("filing_date"),
+        parse_ymd_date("file_date", ISO_DATE_PATTERN).alias("filing_date"),
         form_type_col(F.col("form"), F.col("file_type")).alias("form_type"),
         F.get("inc_states", 0).alias("state_of_incorporation"),
         F.get("biz_locations", 0).alias("biz_location"),

@@ -41,6 +41,8 @@ QUALITY_RULES: list[Rule] = [
     ("missing_exemption_type", lambda df: text.is_blank_sql("federal_exemption")),
     ("unclassified_fund_type", lambda df: f"fund_type IS NULL OR fund_type IN ({_PLACEHOLDERS})"),
 ]
+# What the rules read, besides the two flags that compare filings.
+FLAG_INPUTS = ("issuer_name", "total_offering_amount", "amount_sold", "num_investors", "federal_exemption", "fund_type")
 FLAG_NAMES = [name for name, _ in QUALITY_RULES]
 
 TIERS = ((0, "Clean"), (1, "Minor Issues"), (2, "Multiple Issues"))

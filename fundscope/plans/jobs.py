@@ -48,17 +48,24 @@ def kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.kept_filings(raw_filings(spark, tables_dir), as_of(spark))
 
 
-def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean filings of this call, as a written table that the rest of the call reads."""
-    return sinks.materialise(cleaning.clean_filings(raw_filings(spark, tables_dir), as_of(spark)), "clean-filings")
+def clean(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The clean filings of this call: row id, duplicate keys, offering, both flags and ``columns``."""
+    return cleaning.clean_filings(raw_filings(spark, tables_dir), as_of(spark), columns)
 
 
-def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.add_quality_flags(clean(spark, tables_dir))
+def flagged(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The clean filings with quality flags and tier, and the clean ``columns``."""
+    return quality.add_quality_flags(clean(spark, tables_dir, *quality.FLAG_INPUTS, *columns))
 
 
-def form_d(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.conform_to_schema(flagged(spark, tables_dir))
+def form_d(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The serving table; columns that are neither named nor needed for the quality tier are NULL."""
+    return serving.conform_to_schema(flagged(spark, tables_dir, *columns))
+
+
+def kept_form_d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving columns that follow from each filing itself, without the flags that compare filings."""
+    return serving.conform_to_schema(kept(spark, tables_dir))
 
 
 # ---- row-level rules over every distinct raw row ------------------------------------------------
@@ -146,7 +153,8 @@ def flag_duplicates(spark, tables_dir):
 
 def flag_outliers(spark, tables_dir):
     """Kept filings flagged when their offering is above the exact 99th percentile."""
-    return cleaning.flag_outliers(kept(spark, tables_dir)).select("row_id", "total_offering_amount", "is_outlier_offering")
+    amounts = sinks.materialise(kept(spark, tables_dir).select("row_id", "total_offering_amount"), "offering-amounts")
+    return cleaning.flag_outliers(amounts)
 
 
 def offering_p99_approx(spark, tables_dir):
@@ -190,13 +198,13 @@ flag_unclassified_fund_type = _flag_job("unclassified_fund_type")
 
 def quality_tier(spark, tables_dir):
     """Issue count, any-issue flag and quality tier of each clean filing."""
-    df = quality.add_quality_flags(clean(spark, tables_dir), keep_count=True)
+    df = quality.add_quality_flags(clean(spark, tables_dir, *quality.FLAG_INPUTS), keep_count=True)
     return df.select("row_id", "issue_count", "has_any_issue", "quality_tier")
 
 
 def completeness_report(spark, tables_dir):
     """Per-field completeness of the clean filings, with required-field status."""
-    return quality.completeness_report(clean(spark, tables_dir))
+    return quality.completeness_report(kept(spark, tables_dir))
 
 
 def issue_summary(spark, tables_dir):
@@ -211,44 +219,52 @@ def tier_distribution(spark, tables_dir):
 
 def quality_scorecard(spark, tables_dir):
     """One-row weighted data-quality score and grade."""
-    cleaned = clean(spark, tables_dir)
-    return quality.quality_scorecard(quality.add_quality_flags(cleaned), quality.completeness_report(cleaned))
+    return quality.quality_scorecard(flagged(spark, tables_dir), completeness_report(spark, tables_dir))
 
 
 # ---- serving table and reports -----------------------------------------------------------------
 
 def conform_to_schema(spark, tables_dir):
     """Flagged filings projected onto the typed serving columns."""
-    return form_d(spark, tables_dir)
+    return form_d(spark, tables_dir, *cleaning.CLEAN_COLUMNS)
 
 
 def verify_load(spark, tables_dir):
     """Row count, date range and tier counts of the serving table."""
-    return serving.verify_load(form_d(spark, tables_dir))
+    return serving.verify_load(form_d(spark, tables_dir, "filing_date"))
 
 
-def _report_job(fn):
+def _report_job(fn, *columns: str):
+    """A job for the report ``fn``, which reads ``columns`` besides those that the quality tier needs."""
     def job(spark, tables_dir):
-        return fn(form_d(spark, tables_dir))
+        return fn(form_d(spark, tables_dir, *columns))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-fundraising_by_quarter = _report_job(reports.fundraising_by_quarter)
-capital_by_asset_class = _report_job(reports.capital_by_asset_class)
+fundraising_by_quarter = _report_job(reports.fundraising_by_quarter, "filing_quarter")
+capital_by_asset_class = _report_job(reports.capital_by_asset_class, "asset_class_group")
 exemption_breakdown = _report_job(reports.exemption_breakdown)
-fund_size_distribution = _report_job(reports.fund_size_distribution)
-investor_concentration = _report_job(reports.investor_concentration)
-yoy_by_asset_class = _report_job(reports.yoy_by_asset_class)
-close_rate_by_asset_class = _report_job(reports.close_rate_by_asset_class)
-duplicate_filings = _report_job(reports.duplicate_filings)
+fund_size_distribution = _report_job(reports.fund_size_distribution, "fund_size_bucket")
+investor_concentration = _report_job(reports.investor_concentration, "investor_bucket")
+yoy_by_asset_class = _report_job(reports.yoy_by_asset_class, "filing_year", "asset_class_group")
+close_rate_by_asset_class = _report_job(reports.close_rate_by_asset_class, "asset_class_group", "pct_capital_raised")
 quality_tier_shares = _report_job(reports.quality_tier_shares)
-top_fundraises = _report_job(reports.top_fundraises)
-vintage_cohorts = _report_job(reports.vintage_cohorts)
-field_completeness = _report_job(reports.field_completeness)
-master_extract = _report_job(reports.master_extract)
-key_findings = _report_job(reports.key_findings)
+top_fundraises = _report_job(reports.top_fundraises, "asset_class_group", "filing_date", "pct_capital_raised")
+vintage_cohorts = _report_job(reports.vintage_cohorts, "filing_year")
+master_extract = _report_job(reports.master_extract, *cleaning.CLEAN_COLUMNS)
+key_findings = _report_job(reports.key_findings, "filing_quarter", "asset_class_group", "fund_size_bucket")
+
+
+def duplicate_filings(spark, tables_dir):
+    """The most repeated (stored issuer name, quarter, exemption) groups over all stored filings."""
+    return reports.duplicate_filings(kept_form_d(spark, tables_dir))
+
+
+def field_completeness(spark, tables_dir):
+    """Missing counts and completeness of four key fields over all stored filings."""
+    return reports.field_completeness(kept_form_d(spark, tables_dir))
 
 
 # ---- stages that write -------------------------------------------------------------------------
@@ -387,19 +403,14 @@ def filings_by_industry(spark, tables_dir):
 
 # ---- offerings and issuers -----------------------------------------------------------------------
 
-def _kept_form_d(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The serving columns that follow from each filing itself, without the flags that compare filings."""
-    return serving.conform_to_schema(kept(spark, tables_dir))
-
-
 def current_offerings(spark, tables_dir):
     """Each offering once, at its latest stated amounts, with its amendments folded in."""
-    return offerings.current_offerings(_kept_form_d(spark, tables_dir))
+    return offerings.current_offerings(kept_form_d(spark, tables_dir))
 
 
 def issuer_profiles(spark, tables_dir):
     """Each issuer's latest name, filing history, offerings, current capital and industry group."""
-    return offerings.issuer_profiles(_kept_form_d(spark, tables_dir), issuer_docs_table(spark, tables_dir))
+    return offerings.issuer_profiles(kept_form_d(spark, tables_dir), issuer_docs_table(spark, tables_dir))
 
 
 def capital_concentration_curve(spark, tables_dir):

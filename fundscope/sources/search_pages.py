@@ -2,8 +2,8 @@
 
 A page copy is good when its status is 200 and its body is a JSON object whose ``hits.hits`` is an
 array. Of several good copies of one (search_id, page_from) the latest fetch counts. A run's pages
-are taken in offset order from 0 until the first offset that is missing or has no hits, and only
-below the run's cap. The latest copy of each page is picked by an aggregate that combines on the
+are taken in offset order 0, 100, 200, ... until the first of these that is missing or has no hits, and
+only below the run's cap; pages at offsets in between are ignored. The latest copy of each page is picked by an aggregate that combines on the
 map side, so a page fetched very many times never gathers in one task; the per-run windows then
 see at most one copy per offset below the cap, a bounded group.
 """
@@ -63,11 +63,14 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
             .select("page_id", "search_id", "page_from", "http_status", "reason"))
 
 
+def _usable_offset(max_results: int, page_size: int) -> Column:
+    return (F.col("page_from") >= 0) & (F.col("page_from") < max_results) & (F.col("page_from") % page_size == 0)
+
+
 def taken_pages(pages: DataFrame, max_results: int = MAX_RESULTS, page_size: int = PAGE_SIZE) -> DataFrame:
     """The latest good copy of each page that a run takes: contiguous non-empty offsets from 0,
     below the cap. Columns: search_id, page_from, page_id, fetched_at, hits."""
-    good = (classify_pages(pages)
-            .where(F.col("reason").isNull() & (F.col("page_from") >= 0) & (F.col("page_from") < max_results)))
+    good = classify_pages(pages).where(F.col("reason").isNull() & _usable_offset(max_results, page_size))
     latest = F.max_by(F.struct("page_id", "fetched_at", "hits"), F.struct("fetched_at", "page_id"))
     current = (good.groupBy("search_id", "page_from").agg(latest.alias("_copy"))
                .select("search_id", "page_from", "_copy.page_id", "_copy.fetched_at", "_copy.hits"))
@@ -99,7 +102,7 @@ def search_run_coverage(pages: DataFrame, max_results: int = MAX_RESULTS, page_s
     landed. A run without a reported total has to start over, at offset 0.
     """
     good = F.col("reason").isNull()
-    usable = good & (F.col("page_from") >= 0) & (F.col("page_from") < max_results)
+    usable = good & _usable_offset(max_results, page_size)
     copies = classify_pages(pages).withColumn("hit_count", F.size("hits"))
     offsets = copies.groupBy("search_id", "page_from").agg(
         F.min("search_start").alias("search_start"), F.max("search_end").alias("search_end"),

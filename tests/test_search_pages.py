@@ -91,6 +91,25 @@ def test_read_search_hits_matches_brute_force(spark):
     assert got == want
 
 
+def test_offsets_between_pages_are_ignored(spark, tmp_path):
+    full = [body([hit(100 * k + i) for i in range(100)]) for k in range(3)]
+    rows = [(k, 1, "2026-08-01", "2026-08-31", offset, T0, 200, full[k]) for k, offset in enumerate((0, 50, 100))]
+    pages = spark.createDataFrame(rows, SEARCH_PAGES_SCHEMA)
+    want = {i: f"000{i if i < 100 else 100 + i:07d}-26-000001" for i in range(200)}
+    assert {r.hit_index: r.adsh for r in search_pages.read_search_hits(pages).collect()} == want
+    run = search_pages.search_run_coverage(pages).first()
+    assert (run.taken_hits, run.missing_offsets) == (200, [])
+    pages.write.parquet(str(tmp_path / "landing"))
+    start_page_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out")).awaitTermination()
+    assert {r.row_id - 10000: r.accession_number for r in read_stream_output(spark, str(tmp_path / "out")).collect()} == want
+
+
+def test_ingested_dates_have_two_digit_months(spark):
+    rows = [(1, 1, "2026-08-01", "2026-08-31", 0, T0, 200, body([hit(1), hit(2, file_date="2026-8-7"), hit(3, file_date=None)]))]
+    got = ingest.ingest_hits(search_pages.read_search_hits(spark.createDataFrame(rows, SEARCH_PAGES_SCHEMA))).orderBy("row_id").collect()
+    assert [r.filing_date for r in got] == [dt.date(2026, 8, 17), None, None]
+
+
 def test_quarantine_reasons(spark):
     q = {r.page_id: r.reason for r in search_pages.quarantine_pages(make_pages(spark)).collect()}
     assert sorted(q.values()) == ["no_hits", "status", "unparseable"]

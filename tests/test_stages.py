@@ -68,3 +68,14 @@ def test_text_after_the_object_is_unparseable(spark):
     pages = spark.createDataFrame([(k, k, 0, 200, b) for k, b in enumerate(bodies)], "page_id long, search_id long, page_from long, http_status int, body string")
     reasons = {r.page_id: r.reason for r in search_pages.classify_pages(pages).collect()}
     assert reasons == {0: None, 1: None, 2: "unparseable", 3: "unparseable", 4: "unparseable", 5: "no_hits", 6: "unparseable", 7: "unparseable"}
+
+
+def test_reports_write_only_the_columns_they_read(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    from fundscope.plans import jobs
+
+    files = jobs.exemption_breakdown(spark, sf0001).inputFiles()
+    assert files and set(pq.read_schema(files[0].removeprefix("file://")).names) == {
+        "_row_position", "row_id", "issuer_name", "issuer_name_clean", "filing_quarter", "federal_exemption", "total_offering_amount",
+        "amount_sold", "num_investors", "fund_type"}
