@@ -8,12 +8,15 @@ always follows the landed files; ``run_full_flow`` cleans once and writes every
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions import lookups, parsing, text
 from fundscope.functions.positions import drop_row_position
-from fundscope.operators import cleaning, enrich, ingest, offerings, profile, quality, serving
+from fundscope.operators import (changes, cleaning, enrich, group_quantiles, ingest, issuer_groups, locations, name_variants, offerings,
+                                 profile, quality, reach, seeding, serving, successors)
 from fundscope.operators.percentile import approx_percentile
 from fundscope.plans import reports, stages
 from fundscope.session import output_root
@@ -418,6 +421,56 @@ def capital_concentration_curve(spark, tables_dir):
     return offerings.capital_concentration_curve(issuer_profiles(spark, tables_dir))
 
 
+def offering_quantiles_by_group(spark, tables_dir):
+    """Deciles and quartiles of current offerings per vintage year and fund type."""
+    filings = sinks.materialise(kept_form_d(spark, tables_dir), "form-d-filings")
+    first = filings.select(F.col("id").alias("offering_id"), F.col("filing_year").alias("vintage_year"), "fund_type").dropDuplicates(["offering_id"])
+    sized = offerings.current_offerings(filings).where(F.col("current_offering_amount") > 0).join(first, "offering_id")
+    return (group_quantiles.group_quantiles(sized, ("vintage_year", "fund_type"), "current_offering_amount", (10, 25, 50, 75, 90))
+            .withColumnRenamed("value_count", "offering_count"))
+
+
+def successor_funds(spark, tables_dir):
+    """Each sponsor's successive funds, with their growth and the time between them."""
+    return successors.successor_funds(current_offerings(spark, tables_dir))
+
+
+def co_issuer_groups(spark, tables_dir):
+    """Issuers with the group that joint filings link them to."""
+    return issuer_groups.co_issuer_groups(search_pages.read_search_hits(search_pages_table(spark, tables_dir)))
+
+
+def issuer_name_variants(spark, tables_dir):
+    """Pairs of issuer names that differ by one or two characters."""
+    return name_variants.name_variants(kept_form_d(spark, tables_dir))
+
+
+def filing_locations(spark, tables_dir):
+    """Each clean filing's business location, or the last one that its issuer had stated."""
+    return locations.filing_locations(kept(spark, tables_dir))
+
+
+def issuers_reached_by_period(spark, tables_dir):
+    """Different issuers in every span of months, from one written summary per month."""
+    path = f"{run_root(spark, tables_dir, 'issuers_reached_by_period')}/monthly_issuers"
+    sinks.write_table(reach.monthly_issuers(kept_form_d(spark, tables_dir)), path)
+    return reach.issuers_reached_by_period(sinks.read_table(spark, path))
+
+
+def form_d_changes(spark, tables_dir):
+    """What changed in form_d since the end of the month before; written, and applied to the copy of that time."""
+    root = run_root(spark, tables_dir, "form_d_changes")
+    now = dt.date.fromisoformat(as_of(spark))
+    versions = []
+    for day in (now.replace(day=1) - dt.timedelta(days=1), now):
+        rows = serving.conform_to_schema(quality.add_quality_flags(cleaning.clean_filings(raw_filings(spark, tables_dir), day)))
+        versions.append(sinks.materialise(changes.one_row_per_id(rows), "form-d-version"))
+    sinks.write_table(changes.table_changes(*versions), f"{root}/changes")
+    written = sinks.read_table(spark, f"{root}/changes")
+    sinks.write_table(changes.apply_changes(versions[0], written), f"{root}/form_d")
+    return written
+
+
 # ---- files in and out ----------------------------------------------------------------------------
 
 READ_CSV_COLUMNS = ("row_id", "producer", "accession_number", "cik", "issuer_name", "filing_date", "fund_type",
@@ -446,6 +499,13 @@ def write_scorecard_json(spark, tables_dir):
     return sinks.read_scorecard_json(spark, path)
 
 
+def inject_quality_issues(spark, tables_dir):
+    """Raw filings as landed with exact numbers of known defects, marked."""
+    seeded = seeding.inject_quality_issues(spark.read.parquet(table_path(tables_dir, "raw_filings")))
+    return seeded.select("row_id", "issuer_name", "total_offering_amount", "num_investors", "federal_exemption", "donor_row_id",
+                         "offering_removed", "investors_zeroed", "exemption_removed")
+
+
 def profile_distribution(spark, tables_dir):
     """Raw row counts by fund type (largest first) and by producer filing year (ascending)."""
     return profile.profile_distribution(raw_filings(spark, tables_dir))
