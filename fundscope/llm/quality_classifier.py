@@ -85,17 +85,23 @@ def fit(texts: list[np.ndarray], shapes: np.ndarray, good: np.ndarray) -> np.nda
     return weights
 
 
-def train(docs: DataFrame, doc_id: str, text: str, good: str, max_documents: int = MAX_TRAINING_DOCUMENTS) -> np.ndarray:
-    """Fits the document model on labelled documents: all, or about ``max_documents`` picked by hash."""
+def _picked(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(1_000_000)) < parts
+
+
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> np.ndarray:
+    """Fits the document model on labelled documents: all, or about ``max_documents`` picked by a hash of their id.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and good. Both are picked before they are joined, so only
+    the texts of the sample are shuffled.
+    """
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs = [features(x) for x in batch["text"]]
             yield pd.DataFrame({"words": [w.tobytes() for w, _ in pairs], "shape": [s.tobytes() for _, s in pairs], "good": batch["good"]})
 
-    labelled = docs.where(F.col(good).isNotNull())
-    parts = max(1_000_000 * max_documents // max(labelled.count(), 1), 1)
-    sample = labelled.where(F.pmod(F.xxhash64(doc_id, text), F.lit(1_000_000)) < parts).select(
-        F.col(text).alias("text"), F.col(good).cast("int").alias("good"))
+    parts = max(1_000_000 * max_documents // max(labels.count(), 1), 1)
+    sample = docs.where(_picked("doc_id", parts)).join(labels.where(_picked("doc_id", parts)), "doc_id").select("text", F.col("good").cast("int").alias("good"))
     rows = sample.mapInPandas(prepare, "words binary, shape binary, good int").collect()
     shapes = np.array([np.frombuffer(r.shape, np.float32) for r in rows], dtype=np.float32).reshape(-1, SHAPES)
     return fit([np.frombuffer(r.words, np.int32) for r in rows], shapes, np.array([r.good for r in rows], dtype=np.float32))
@@ -110,8 +116,9 @@ def _prior_documents(groups: DataFrame, parent_share: Column) -> float:
     return float(np.clip((row.room or 0) / extra, 1.0, MAX_PRIOR)) if extra > 0 else MAX_PRIOR
 
 
-def site_shares(scored: DataFrame) -> tuple[DataFrame, float]:
-    """(host, path, share): posterior share of good documents by path; and the global share.
+def site_shares(scored: DataFrame) -> tuple[DataFrame, float, float, float]:
+    """(host, path, n, good, host_n, host_good): documents and good ones by path and by host; the global share, and the
+    strengths of the global share as a prior of hosts and of a host's share as a prior of its paths.
 
     ``scored`` has host, path and own: the label where there is one, else the document model's probability.
     """
@@ -119,37 +126,44 @@ def site_shares(scored: DataFrame) -> tuple[DataFrame, float]:
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total = paths.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = (total.good + 1) / (total.n + 2) if total.n else 0.5
-    strength = _prior_documents(hosts, F.lit(overall))
-    hosts = hosts.select("host", ((F.col("good") + strength * overall) / (F.col("n") + strength)).alias("host_share"))
-    nested = paths.join(hosts, "host")
-    strength = _prior_documents(nested, F.col("host_share"))
-    return nested.select("host", "path", ((F.col("good") + strength * F.col("host_share")) / (F.col("n") + strength)).alias("share")), overall
+    of_hosts = _prior_documents(hosts, F.lit(overall))
+    nested = paths.join(hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), "host")
+    of_paths = _prior_documents(nested, (F.col("host_good") + of_hosts * overall) / (F.col("host_n") + of_hosts))
+    return nested, overall, of_hosts, of_paths
 
 
-def classify(docs: DataFrame, good: str, doc_id: str = "doc_id", text: str = "text", host: str = "source", path: str = "lang",
-             max_training_documents: int = MAX_TRAINING_DOCUMENTS, site_weight: float = SITE_WEIGHT) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", path: str = "lang",
+             good: str = "good", max_training_documents: int = MAX_TRAINING_DOCUMENTS, site_weight: float = SITE_WEIGHT) -> DataFrame:
     """(doc_id, document_score, site_share, score, kept) for every row of ``docs``.
 
-    ``good`` is a boolean label, null for documents without one. Scores are probabilities of being good;
-    ``kept`` is a score of one half at least. Null and empty texts are judged by their shape and site; null
-    hosts and paths count as one of their own. Without both kinds of label all documents score the same.
+    ``labels`` gives a boolean ``good`` for some ids; of several labels of one id, one false one counts. Scores are
+    probabilities of being good; ``kept`` is a score of one half at least. A document's site share is that of the
+    other documents of its path, so that its own evidence counts once. Null and empty texts are judged by their
+    shape and site; null hosts and paths count as one of their own. Without both kinds of label all documents
+    score the same. Documents are scored where they are read; labels are joined to the scores, not to the texts.
     """
-    weights = train(docs, doc_id, text, good, max_training_documents)
+    labels = labels.where(F.col(doc_id).isNotNull() & F.col(good).isNotNull()).groupBy(F.col(doc_id).alias("doc_id")).agg(F.min(good).alias("good"))
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(host), F.lit("")).alias("host"),
+                        F.coalesce(F.col(path), F.lit("")).alias("path"))
+    weights = train(named, labels, max_training_documents)
 
     @F.pandas_udf("double")
     def odds(texts: pd.Series) -> pd.Series:
         return pd.Series([float(weights[w].sum(dtype=np.float64) + s @ weights[:SHAPES]) for w, s in map(features, texts)], dtype="float64")
 
-    scored = materialise(docs.select(
-        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(host), F.lit("")).alias("host"), F.coalesce(F.col(path), F.lit("")).alias("path"),
-        F.col(good).cast("double").alias("label"), odds(F.col(text)).alias("odds")), "quality")
-    own = 1 / (1 + F.exp(-F.col("odds")))
-    shares, overall = site_shares(scored.select("host", "path", F.coalesce("label", own).alias("own")))
+    by_text = materialise(named.select("doc_id", "host", "path", odds("text").alias("odds")), "document-odds")
+    document_score = 1 / (1 + F.exp(-F.col("odds")))
+    scored = by_text.join(labels, "doc_id", "left").select(
+        "doc_id", "host", "path", "odds", F.coalesce(F.col("good").cast("double"), document_score).alias("own"))
+    sites, overall, of_hosts, of_paths = site_shares(scored)
+    others = sites.withColumnsRenamed({"good": "path_good", "n": "path_n"})
+    host_share = (F.col("host_good") - F.col("own") + of_hosts * overall) / (F.col("host_n") - 1 + of_hosts)
+    site_share = (F.col("path_good") - F.col("own") + of_paths * host_share) / (F.col("path_n") - 1 + of_paths)
     logit = lambda p: F.log(p / (1 - p))
-    bounded = F.least(F.greatest("share", F.lit(1e-6)), F.lit(1 - 1e-6))
+    bounded = F.least(F.greatest("site_share", F.lit(1e-6)), F.lit(1 - 1e-6))
     moved = F.col("odds") + site_weight * (logit(bounded) - float(np.log(overall / (1 - overall))))
-    judged = scored.join(shares, ["host", "path"]).select("doc_id", own.alias("document_score"), F.col("share").alias("site_share"),
-                                                         (1 / (1 + F.exp(-moved))).alias("score"))
+    judged = scored.join(others, ["host", "path"]).withColumn("site_share", site_share).select(
+        "doc_id", document_score.alias("document_score"), "site_share", (1 / (1 + F.exp(-moved))).alias("score"))
     return judged.withColumn("kept", F.col("score") >= 0.5)
 
 
@@ -158,7 +172,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Documents carry no url; their source is the host, and the language section of a source is the path.
     """
-    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
-        F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    docs = read_table(spark, tables_dir, "documents").join(labels, "doc_id", "left")
-    return classify(docs, "good")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return classify(read_table(spark, tables_dir, "documents"), labels)
