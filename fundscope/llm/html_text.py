@@ -7,16 +7,24 @@ site's furniture and are deleted. Two kinds of markup then decide what a compari
 text inside an article stays although the neighbour repeats it (copied articles, licence lines), and
 elements named as navigation, advert, notice, form, comments and the like go although the neighbour
 differs.
+
+Pages are parsed where they are read, and only their packed lines are sorted. They are dealt in runs of
+successive URLs that depend on the pages alone; the first page of a run also ends the run before. So a
+page's text doesn't depend on the table's partitions.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
+from zlib import crc32
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,77 +32,128 @@ from fundscope.llm.shared import read_table
 
 # Elements that start a new line of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer
-form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead
-title tr ul""".split())
+form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol optgroup option p pre search section summary table tbody td tfoot
+th thead title tr ul""".split())
 # Elements whose text never is part of an article.
 FURNITURE = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template textarea".split())
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in class, id or role that name such elements.
-FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-consent contentinfo cookie cookies disqus footer form hidden menu modal nav navbar navigation newsletter notice notices notification
-pagination popup promo promoted promotion reactions recommended related replies respond search share sharing sidebar signup skip social
-sponsor sponsored subscribe toolbar widget""".split())
+# Start tags that end an open paragraph.
+ENDS_PARAGRAPH = BLOCKS - frozenset("body caption dd dt head html legend li optgroup option tbody td tfoot th thead title tr".split()) | {"li", "dd", "dt"}
+# Start tags that end open elements of these names, unless one of the last names stands between.
+ENDS_SIBLING = {
+    **dict.fromkeys(("li",), (("li",), ("ul", "ol", "menu"))),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot"), ("table",))),
+    **dict.fromkeys(("option", "optgroup"), (("option",), ("select",))),
+}
+# Names in class, id or role of elements that aren't part of an article.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertisements promo promoted promotion sponsor sponsored".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset("""alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+cookie cookies disqus footer form menu modal nav navbar navigation newsletter notice notices notification notifications pagination popup
+reactions recommended related replies respond search share sharing sidebar signup skip social subscribe toolbar widget widgets""".split())
+# Parts that such a name may have beside it: "site-nav", "comment-list".
+PLAIN_PARTS = frozenset("""area bar block bottom box container content global header inner item items left link links list main outer
+page policy primary right secondary section site slot top unit wrap wrapper""".split())
 # Larger alignments are halved until they fit, so that memory grows with the pages' length, not its square.
 MAX_ALIGNED_CELLS = 4_000_000
+# A run has about this many pages, more if there would be over ``MAX_RUNS`` of them.
+RUN_PAGES, MAX_RUNS = 128, 10_000
 
 _UNREAD = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_NAME_WORD = re.compile(r"[a-z]+")
-_HIDDEN = re.compile(r"\bhidden\b|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 SITE, ARTICLE, REMOVED = 0, 1, 2
 
 
-def _is_furniture(tag: str, attributes: str, inside: int) -> bool:
-    if tag in FURNITURE or tag == "header" and inside != ARTICLE:
+def _names_furniture(name: str, furniture: frozenset[str]) -> bool:
+    parts = re.split("[-_]+", name)
+    return not furniture.isdisjoint(parts) and all(part in FURNITURE_NAMES or part in PLAIN_PARTS for part in parts if part)
+
+
+@lru_cache(maxsize=10_000)
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is no part of an article. Inline elements are text unless hidden or named as adverts."""
+    if tag in FURNITURE or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    named = " ".join(_NAMED.findall(attributes)).lower()
-    return not FURNITURE_WORDS.isdisjoint(_NAME_WORD.findall(named)) or bool(_HIDDEN.search(attributes))
+    given = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", "")):
+        return True
+    names = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
+    return any(_names_furniture(name, FURNITURE_NAMES if tag in BLOCKS else ADVERT_NAMES) for name in names)
+
+
+def _end_implied(stack: list[tuple[str, int]], tag: str) -> None:
+    """Ends the elements that the start of ``tag`` ends without an end tag of their own."""
+    ends = [ENDS_SIBLING[tag]] if tag in ENDS_SIBLING else []
+    if tag in ENDS_PARAGRAPH:
+        ends.append((("p",), ("button", "object", "table", "td", "th", "template")))
+    for ended, bounds in ends:
+        for at in range(len(stack) - 1, 0, -1):
+            if stack[at][0] in ended:
+                del stack[at:]
+                break
+            if stack[at][0] in bounds:
+                break
+
+
+def _end(stack: list[tuple[str, int]], tag: str) -> None:
+    """Ends the innermost open ``tag``; an inline one doesn't end the blocks inside it."""
+    for at in range(len(stack) - 1, 0, -1):
+        if stack[at][0] == tag:
+            if tag in BLOCKS or tag in FURNITURE or not any(name in BLOCKS for name, _ in stack[at + 1:]):
+                del stack[at:]
+            else:
+                del stack[at]
+            return
 
 
 def text_lines(page: str | None) -> list[tuple[str, int]]:
     """The page's lines of text in order, each marked as ARTICLE, SITE (elsewhere) or REMOVED (by its markup)."""
     source = _UNREAD.sub(" ", page or "")
     lines: list[tuple[str, int]] = []
-    parts: list[str] = []
     stack: list[tuple[str, int]] = [("", SITE)]
+    held: tuple[list[str], list[str], list[str]] = ([], [], [])  # the open line's text by mark
     at = 0
 
     def close_line() -> None:
-        line = " ".join(html.unescape("".join(parts)).split())
-        if line:
-            lines.append((line, stack[-1][1]))
-        parts.clear()
+        for mark, parts in enumerate(held):
+            if parts:
+                line = " ".join(html.unescape("".join(parts)).split())
+                if line:
+                    lines.append((line, mark))
+                parts.clear()
 
     for tag in _TAG.finditer(source):
-        parts.append(source[at:tag.start()])
+        held[stack[-1][1]].append(source[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
         if name == "br":
-            parts.append(" ")
-        if name in BLOCKS or name in FURNITURE:
+            held[stack[-1][1]].append(" ")
+        if name in BLOCKS:
             close_line()
-        if not name or name in VOID or (tag[3] or "").endswith("/"):
+        if not name or name in VOID:
+            continue
+        if tag[1]:
+            _end(stack, name)
+            continue
+        if name in BLOCKS:
+            _end_implied(stack, name)
+        if tag[3].endswith("/") and name not in BLOCKS and name not in FURNITURE:
             continue
-        if not tag[1]:
-            inside = stack[-1][1]
-            if inside != REMOVED and _is_furniture(name, tag[3], inside):
-                close_line()
-                inside = REMOVED
-            elif inside == SITE and name in ("article", "main"):
-                inside = ARTICLE
-            if name in BLOCKS and name != "p" or inside != stack[-1][1]:
-                stack.append((name, inside))
-        elif any(name == open_name for open_name, _ in stack):
-            if name not in BLOCKS and stack[-1][1] == REMOVED:
-                close_line()
-            while stack.pop()[0] != name:
-                pass
-    parts.append(source[at:])
+        mark = stack[-1][1]
+        if mark != REMOVED and _is_furniture(name, tag[3], mark == ARTICLE):
+            mark = REMOVED
+        elif mark == SITE and name in ("article", "main"):
+            mark = ARTICLE
+        stack.append((name, mark))
+    held[stack[-1][1]].append(source[at:])
     close_line()
     return lines
 
@@ -172,49 +231,82 @@ def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | N
                      if line[1] == ARTICLE or line[1] == SITE and id(line) not in deleted)
 
 
+def _packed(lines: list[tuple[str, int]], pack) -> bytes:
+    return pack("\n".join(f"{mark}{line}" for line, mark in lines).encode("utf-8", "surrogatepass"))
+
+
+def _unpacked(packed: bytes, unpack) -> list[tuple[str, int]]:
+    return [(line[1:], int(line[0])) for line in unpack(packed).decode("utf-8", "surrogatepass").split("\n") if line]
+
+
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """(page_id, url, text) for every row of ``pages``: one line per block, empty if there is no main text.
 
     References are decoded and white space inside a block is one space. A null page is empty. An article's
     lines are text, and so are all others that neither the neighbour shares nor the markup names as
-    furniture. Pages without URL or neighbour are judged by markup alone.
+    furniture. Pages without URL or neighbour are judged by markup alone, and so are those among whole runs
+    of copies. Page ids are numbers or texts; repeated rows give a row each.
     """
     kinds = [pages.schema[name].dataType.simpleString() for name in (page_id, url)]
-    place = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^:/?#]*://([^?#]*)", 1)
+    address = F.coalesce(F.col(url), F.lit(""))
+    host = F.lower(F.regexp_extract(address, r"^[^:/?#]*://([^/?#]*)", 1))
+    place = F.concat(host, F.regexp_extract(address, r"^[^:/?#]*://[^/?#]*([^?#]*)", 1))
     sited = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(page).alias("page"), place.alias("place"))
-
-    names = ["page_id", "url", "text"]
+    every = max(sited.count() // MAX_RUNS, RUN_PAGES)
+    starts = (F.pmod(F.xxhash64("place", "page_id"), F.lit(every)) == 0) & (F.col("place") != "")
+    order = lambda where, key: (where, key is not None, key)
+    firsts = sorted({order(row.place, row.page_id) for row in sited.where(starts).select("place", "page_id").collect()})
+    places = {first: k for k, first in enumerate(firsts)}
+    columns = ["run", "follows", "place", "page_id", "url", "lines"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            rows = []
+            for key, link, source, where in zip(*(column.to_pylist() for column in batch.columns)):
+                lines = _packed(text_lines(source), pack)
+                at = order(where, key)
+                # Pages without a host have no neighbour and may go anywhere.
+                run = bisect_right(firsts, at) if where else -1 - crc32(repr(key).encode()) % MAX_RUNS
+                rows.append((run, False, where, key, link, lines))
+                if at in places:
+                    rows.append((places[at], True, where, key, link, lines))
+            types = (pa.int32(), pa.bool_(), pa.string(), batch.schema.field(0).type, batch.schema.field(1).type, pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, types)], columns)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host = lines = before = None  # the host, the latest page's lines, and the last ones before that differ
+        unpack = zstandard.ZstdDecompressor().decompress
+        site = lines = before = None  # the run and host, the latest page's lines, and the last ones before that differ
         waiting = []  # pages of a host's first lines are compared with the next page that differs
         types = None
 
         def result(rows):
-            columns = zip(*rows) if rows else [()] * 3
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 3, types)], ["page_id", "url", "text"])
 
         for batch in batches:
-            types = types or [batch.schema.field(0).type, batch.schema.field(1).type, pa.string()]
+            types = types or [batch.schema.field(3).type, batch.schema.field(4).type, pa.string()]
             done = []
-            for key, address, source, where in zip(*(column.to_pylist() for column in batch.columns)):
-                found, site = text_lines(source), where.split("/")[0].lower()
-                if not site or site != host:
+            for run, follows, where, key, link, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                found, here = _unpacked(packed, unpack), (run, where.split("/")[0])
+                if not here[1] or here != site:
                     done += [(*page, main_text(lines, None)) for page in waiting]
                     waiting, before = [], None
                 elif found != lines:
                     done += [(*page, main_text(lines, found)) for page in waiting]
                     waiting, before = [], lines
-                host, lines = site, found
+                site, lines = here, found
+                if follows:
+                    continue
                 if before is None:
-                    waiting.append((key, address))
+                    waiting.append((key, link))
                 else:
-                    done.append((key, address, main_text(lines, before)))
+                    done.append((key, link, main_text(lines, before)))
             yield result(done)
         if waiting:
             yield result([(*page, main_text(lines, None)) for page in waiting])
 
-    return (sited.repartitionByRange("place", "page_id").sortWithinPartitions("place", "page_id")
+    dealt = sited.mapInArrow(deal, f"run int, follows boolean, place string, page_id {kinds[0]}, url {kinds[1]}, lines binary")
+    return (dealt.repartition("run").sortWithinPartitions("run", "follows", "place", "page_id")
             .mapInArrow(compare, f"page_id {kinds[0]}, url {kinds[1]}, text string"))
 
 

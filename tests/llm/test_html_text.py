@@ -73,3 +73,47 @@ def test_text_beside_an_article_stays(spark):
     rows = [(k, f"https://shop.example/{k}", page.format(k)) for k in range(4)]
     got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGES).coalesce(1)).collect()}
     assert got == {k: f"Teaser {k}\nBody of {k}" for k in range(4)}
+
+
+CASES = {
+    '<article><p class="notice">Note<p>Body</article>': "Body",
+    '<article><ul><li class="ad">Buy<li>Point</ul><table><tr><td class="share">Share<td>Cell</table></article>': "Point\nCell",
+    '<article><div class="overflow-hidden">One</div><p class="share-price">Two</p><p class="text form-factor">Three</p><p id="related-work">Four</p></article>': "One\nTwo\nThree\nFour",
+    '<article><p>Read <span class="ad">Buy <span>now</span> cheap</span> on</article>': "Read on",
+    '<article><p>See the <a class="search" href="/x">index</a> of terms.</article>': "See the index of terms.",
+    '<article><p hidden>No</p><p data-x="hidden">Yes</p><p aria-hidden=true>No</p></article>': "Yes",
+    '<div class="site-nav">Home</div><div class="comment-list"><div>Nice</div>one</div><div id="cookie-banner">OK?</div><div>Text</div>': "Text",
+    '<article><b>Bold<p>Still</b> here</p></article>': "Bold\nStill here",
+    '<article><br/><svg></svg><p>After</article>': "After",
+    '<article><p>x<div class="widget"><p>In</div>Out</article>': "x\nOut",
+}
+
+
+@pytest.mark.parametrize("page", CASES)
+def test_markup_is_read_as_browsers_do(page):
+    assert html_text.main_text(html_text.text_lines(page), None) == CASES[page]
+
+
+def plain_texts(rows):
+    """Each page against the nearest one of its host with other lines: before it, else after it."""
+    parsed = sorted((url.split("//")[1].split("?")[0], key, html_text.text_lines(page)) for key, url, page in rows)
+    out = {}
+    for k, (place, key, lines) in enumerate(parsed):
+        same = lambda other: other[0].split("/")[0] == place.split("/")[0] and other[2] != lines
+        near = next(filter(same, reversed(parsed[:k])), None) or next(filter(same, parsed[k:]), None)
+        out[key] = html_text.main_text(lines, near and near[2])
+    return out
+
+
+def test_texts_are_the_same_in_any_partitions(spark, monkeypatch):
+    page = "<body><div>Our shop</div><div>{0}</div><p>More on {0}</p><div>{1}</div><div>All rights reserved</div></body>"
+    rows = [(k, f"https://{'Shop' if k % 2 else 'shop'}.example/{k:03d}?q", page.format(f"item {k}", k // 20)) for k in range(9)]
+    few = [{r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGES).repartition(parts)).collect()} for parts in (1, 4, 9)]
+    assert few[0] == few[1] == few[2] == {k: f"item {k}\nMore on item {k}" for k in range(9)}
+    rows = [(k, f"https://s{k % 3}.example/{k:03d}", page.format(f"item {k}", k // 20)) for k in range(300)]
+    monkeypatch.setattr(html_text, "RUN_PAGES", 20)
+    many = [{r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, PAGES).repartition(parts)).collect()} for parts in (1, 9)]
+    assert many[0] == many[1]
+    want = plain_texts(rows)
+    assert all("Our shop" not in text for text in many[0].values())
+    assert sum(many[0][k] != want[k] for k in want) <= 45  # the first page of a run is compared with the next one
