@@ -257,6 +257,8 @@ quality_tier_shares = _report_job(reports.quality_tier_shares)
 top_fundraises = _report_job(reports.top_fundraises, "asset_class_group", "filing_date", "pct_capital_raised")
 vintage_cohorts = _report_job(reports.vintage_cohorts, "filing_year")
 master_extract = _report_job(reports.master_extract, *cleaning.CLEAN_COLUMNS)
+breakdown_cube = _report_job(reports.breakdown_cube, "asset_class_group", "fund_size_bucket", "investor_bucket", "filing_year")
+trailing_capital = _report_job(reports.trailing_capital, "filing_date")
 key_findings = _report_job(reports.key_findings, "filing_quarter", "asset_class_group", "fund_size_bucket")
 
 

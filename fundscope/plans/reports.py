@@ -131,6 +131,41 @@ def investor_concentration(form_d: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("_capital"), F.asc_nulls_first("investor_bucket")).drop("_capital"))
 
 
+BREAKDOWNS = {
+    "asset_class": ("asset_class_group", "fund_type"), "exemption": ("federal_exemption",), "fund_size": ("fund_size_bucket",),
+    "investors": ("investor_bucket",), "vintage": ("filing_year", "fund_type"),
+}
+
+
+def breakdown_cube(form_d: DataFrame) -> DataFrame:
+    """Every breakdown of Clean filings in one table and one scan: count, capital, average size, shares and close rate.
+
+    ``breakdown`` names the columns that a row is grouped by; the others are NULL.
+    """
+    columns = list(dict.fromkeys(c for keys in BREAKDOWNS.values() for c in keys))
+    grouped = clean_rows(form_d).groupingSets([[F.col(c) for c in keys] for keys in BREAKDOWNS.values()], *columns).agg(
+        F.grouping_id().alias("_set"), *_money_aggs())
+    # A column's bit is set where a row isn't grouped by it.
+    sets = {sum(1 << k for k, c in enumerate(reversed(columns)) if c not in keys): name for name, keys in BREAKDOWNS.items()}
+    name = F.element_at(F.create_map(*[F.lit(x) for pair in sets.items() for x in pair]), F.col("_set").cast("int"))
+    whole = Window.partitionBy("_set")
+    return grouped.select(
+        name.alias("breakdown"), *columns, F.col("_n").alias("fund_count"), _bn(F.col("_a")).alias("capital_bn"), _avg_mn(F.col("_a"), F.col("_an")).alias("avg_fund_size_mn"),
+        _share(F.col("_n"), F.sum("_n").over(whole)).alias("pct_of_funds"), _share(F.col("_a"), F.sum("_a").over(whole)).alias("pct_of_capital"),
+        half_up(safe_ratio(F.col("_s"), F.col("_a")) * F.lit(100.0), 2).alias("close_rate_pct")).orderBy("breakdown", *columns)
+
+
+def trailing_capital(form_d: DataFrame, days: int = 90) -> DataFrame:
+    """Clean filings and capital of each filing date, and of the ``days`` days that end with it.
+
+    Filings are totalled by date first, so the sliding frame runs over one row per date.
+    """
+    daily = clean_rows(form_d).groupBy("filing_date").agg(_n().alias("filings"), F.coalesce(F.sum(A), F.lit(0)).alias("_a"))
+    frame = Window.orderBy(F.unix_date("filing_date")).rangeBetween(1 - days, 0)
+    return daily.select("filing_date", "filings", _mn(F.col("_a")).alias("capital_mn"), F.sum("filings").over(frame).alias("trailing_filings"),
+                        _bn(F.sum("_a").over(frame)).alias("trailing_capital_bn")).orderBy("filing_date")
+
+
 def yoy_by_asset_class(form_d: DataFrame, first_year: int = 2022, last_year: int = 2024) -> DataFrame:
     """Clean fundraising per (year, asset-class group) for years in [first_year, last_year]."""
     g = (clean_rows(form_d).where(F.col("filing_year").between(first_year, last_year))

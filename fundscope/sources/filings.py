@@ -52,7 +52,9 @@ def read_filings_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     """Read headed CSV raw filings as text, with ``row_id`` as BIGINT, missing tokens as NULL and
     each row's scan position.
 
-    Quoted fields may hold commas, doubled quotes, newlines and surrounding spaces.
+    Quoted fields may hold commas, doubled quotes, newlines and surrounding spaces. Since a line break
+    may stand in quotes, each file is read by one task: land large tables as many files, or pass
+    ``multi_line=False`` for files without such breaks, which are then split.
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("quote", '"').option("escape", '"').option("multiLine", multi_line)

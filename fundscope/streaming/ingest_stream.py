@@ -3,13 +3,14 @@
 Each micro-batch (``foreachBatch``) is made idempotent, so a restart from the checkpoint that
 replays a batch writes the same files again instead of adding rows:
 
-1. bad copies go to the quarantine table and good copies to the page store, both partitioned by
-   ``batch_id`` and written with dynamic partition overwrite;
-2. the runs (search ids) touched by the batch are re-derived from every stored good copy of those
-   runs: the latest copy of each page wins, pages are taken in offset order up to the cap, so a
-   late page or a re-fetch anywhere in the run is picked up;
-3. the raw filings table is partitioned by ``search_id`` and the touched runs' partitions are
-   replaced (dynamic overwrite): an upsert by ``row_id``, since a run owns its row ids.
+1. bad copies go to the quarantine table, partitioned by ``batch_id``, and good copies to the page
+   store, partitioned by ``bucket`` (search runs dealt into a fixed number) and ``batch_id``; both are
+   written with dynamic partition overwrite;
+2. the runs of the buckets that the batch touches are re-derived from every good copy stored there: the
+   latest copy of each page wins, pages are taken in offset order up to the cap, so a late page or a
+   re-fetch anywhere in a run is picked up. Other buckets aren't read;
+3. the raw filings table is partitioned by ``bucket`` as well, and the touched ones are replaced: an
+   upsert by ``row_id``, since a run owns its row ids.
 
 The final table equals a batch ingest over all pages that have landed.
 """
@@ -38,9 +39,13 @@ SEARCH_PAGES_SCHEMA = T.StructType([
 STREAM_COLUMNS = ("row_id", "accession_number", "cik", "issuer_name", "filing_date", "form_type", "federal_exemption")
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+# Both tables have one partition for each bucket of search runs, however many runs there are.
+BUCKETS = 64
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+     .partitionBy(*partition_by).parquet(path))
 
 
 class PageBatchWriter:
@@ -60,18 +65,22 @@ class PageBatchWriter:
         bad = classified.where(F.col("reason").isNotNull()).select(
             "page_id", "search_id", "page_from", "http_status", "reason", "batch_id")
         _overwrite_partitions(bad, self.quarantine_path, "batch_id")
-        good = classified.where(F.col("reason").isNull()).select(*SEARCH_PAGES_SCHEMA.fieldNames(), "batch_id")
-        _overwrite_partitions(good, self.store_path, "batch_id")
-
-        touched = good.select("search_id").distinct()
-        store_schema = T.StructType(SEARCH_PAGES_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-        stored = spark.read.schema(store_schema).parquet(self.store_path).drop("batch_id")
-        runs = stored.join(touched, "search_id", "left_semi")
-        rows = ingest.ingest_hits(search_pages.read_search_hits(runs, self.max_results), self.seed)
-        owned = rows.withColumn("search_id", (F.col("row_id") / F.lit(ingest.ROW_ID_STRIDE)).cast("bigint"))
-        # Dynamic overwrite replaces only partitions with rows, so a run left without hits gets one row
+        bucket = F.pmod(F.xxhash64("search_id"), F.lit(BUCKETS)).cast("int")
+        good = (classified.where(F.col("reason").isNull()).select(*SEARCH_PAGES_SCHEMA.fieldNames(), "batch_id")
+                .withColumn("bucket", bucket))
+        _overwrite_partitions(good, self.store_path, "bucket", "batch_id")
+
+        touched = [row.bucket for row in good.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        store_schema = T.StructType(SEARCH_PAGES_SCHEMA.fields + [T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+        stored = spark.read.schema(store_schema).parquet(self.store_path).where(F.col("bucket").isin(touched))
+        rows = ingest.ingest_hits(search_pages.read_search_hits(stored, self.max_results), self.seed)
+        owned = rows.withColumn("search_id", F.expr(f"row_id div {ingest.ROW_ID_STRIDE}")).withColumn("bucket", bucket).drop("search_id")
+        # Dynamic overwrite replaces only partitions with rows, so a bucket left without hits gets one row
         # without an id, which readers skip.
-        _overwrite_partitions(touched.join(owned, "search_id", "left"), self.raw_path, "search_id")
+        every = spark.createDataFrame([(b,) for b in touched], "bucket int")
+        _overwrite_partitions(every.join(owned, "bucket", "left"), self.raw_path, "bucket")
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:

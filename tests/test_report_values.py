@@ -96,9 +96,52 @@ def test_profile_distribution(spark):
 
 def test_enriched_issuers_take_their_latest_document(spark):
     early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
-    docs = spark.createDataFrame([("5", "DE", "6221", "Mining", early), ("0000000005", "", "7372", "Software services", late), ("6", "NY", "1", None, early)],
+    docs = spark.createDataFrame([("5", "DE", "6221", "Mining", early), ("0000000005", "", "7372", "Technology services", late), ("6", "NY", "1", None, early)],
                                  "cik string, stateOfIncorporation string, sic string, sicDescription string, fetched_at timestamp")
     filings = spark.createDataFrame([(1, "0000000005", "a", "WA"), (2, "6", "b", "WA"), (3, "7", "c", "WA"), (4, None, "d", "WA")], "row_id long, cik string, accession_number string, state_of_incorporation string")
     got = enrich.enrich_issuer_details(filings, docs).orderBy("row_id").select("row_id", "cik_padded", "state_of_incorporation", "sic", "industry_group").collect()
     assert [tuple(r) for r in got[:2]] == [(1, "0000000005", "WA", "7372", "Technology"), (2, "0000000006", "NY", "1", "Unclassified")]
     assert [(r.row_id, r.state_of_incorporation, r.sic) for r in got[2:]] == [(3, "WA", None), (4, "WA", None)]
+
+
+def test_breakdown_cube_equals_each_report(form_d):
+    cube = reports.breakdown_cube(form_d).collect()
+    part = lambda name, *columns: sorted((tuple(r[c] for c in columns) for r in cube if r.breakdown == name), key=str)
+    assert part("asset_class", "asset_class_group", "fund_type", "fund_count", "capital_bn", "avg_fund_size_mn", "pct_of_capital") == sorted(EXPECTED["capital_by_asset_class"], key=str)
+    assert part("exemption", "federal_exemption", "fund_count", "capital_bn", "avg_fund_size_mn", "pct_of_funds") == sorted(EXPECTED["exemption_breakdown"], key=str)
+    assert part("fund_size", "fund_size_bucket", "fund_count", "capital_bn", "pct_of_funds", "pct_of_capital") == sorted(EXPECTED["fund_size_distribution"], key=str)
+    assert part("investors", "investor_bucket", "fund_count", "capital_bn", "avg_fund_size_mn", "pct_of_capital") == sorted(EXPECTED["investor_concentration"], key=str)
+    assert [(r[1], r[0], r[2], r[3]) for r in part("vintage", "fund_type", "filing_year", "capital_bn", "close_rate_pct")] == [
+        (2021, "Hedge Fund", 1.5, 0.0), (2023, "Hedge Fund", 6.0, 50.0), (2024, "Venture Capital", 0.5, 25.0)]
+
+
+def test_trailing_capital_equals_plain_loop(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = [(DAY + dt.timedelta(rng.randint(0, 400)), Decimal(rng.randint(1, 9) * 10**8) if rng.random() < 0.9 else None, rng.choice(["Clean", "Clean", "Minor Issues"])) for _ in range(150)]
+    clean = [(d, a or 0) for d, a, tier in rows if tier == "Clean"]
+    want = []
+    for day in sorted({d for d, _ in clean}):
+        near = [a for d, a in clean if 0 <= (day - d).days < 90]
+        want.append((day, sum(d == day for d, _ in clean), len(near), float(sum(near)) / 1e9))
+    got = reports.trailing_capital(spark.createDataFrame(rows, "filing_date date, total_offering_amount decimal(20,2), quality_tier string")).collect()
+    assert [(r.filing_date, r.filings, r.trailing_filings, r.trailing_capital_bn) for r in got] == [(*w[:3], pytest.approx(w[3])) for w in want]
+
+
+def test_seeded_fund_fields_follow_their_laws(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from fundscope.operators import ingest
+
+    n = 100_000
+    rows = ingest.attach_fund_fields(spark.range(n).withColumnRenamed("id", "row_id"))
+    count = {r.fund_type: r["count"] for r in rows.groupBy("fund_type").count().collect()}
+    for kind, share in ingest.FUND_TYPE_WEIGHTS:
+        assert abs(count[kind] - n * share) < 5 * math.sqrt(n * share * (1 - share))
+    got = rows.agg(F.avg(F.when(F.col("is_pooled_investment_fund"), 1).otherwise(0)).alias("pooled"), F.median("total_offering_amount").alias("offering"),
+                   F.avg(F.col("amount_sold") / F.col("total_offering_amount")).alias("sold"), F.median("num_investors").alias("investors")).first()
+    assert abs(got.pooled - 0.72) < 0.01 and abs(got.sold - 0.525) < 0.01
+    assert abs(math.log(got.offering) - 15.5) < 0.05 and 15 <= got.investors <= 17

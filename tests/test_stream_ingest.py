@@ -36,7 +36,7 @@ def test_a_later_copy_replaces_or_removes_hits(spark, tmp_path):
 def test_a_store_that_cannot_be_read_stops_the_batch(spark, tmp_path):
     writer = PageBatchWriter(str(tmp_path))
     writer(spark.createDataFrame([page(1, 7, ["A Fund"])], SEARCH_PAGES_SCHEMA), 0)
-    part = next((tmp_path / "page_store/batch_id=0").glob("part-*.parquet"))
+    part = next((tmp_path / "page_store").rglob("batch_id=0/part-*.parquet"))
     part.write_bytes(b"broken on purpose for this test")
     with pytest.raises(Exception):
         writer(spark.createDataFrame([page(2, 7, ["B Fund"])], SEARCH_PAGES_SCHEMA), 1)
