@@ -1,6 +1,7 @@
 """Language-model scores: a log-bilinear model of neighbouring words, trained by noise-contrastive estimation.
 
-The most frequent words are units of their own; all others share a unit with words of the same ending. The
+Frequent words, more of them the larger the corpus, are units of their own; all others share a unit with words of
+the same ending. The
 model scores a unit after another by the product of their vectors plus a bias, and a word within its unit by
 its frequency, so a text has a proper probability over all words seen and one unseen word.
 
@@ -22,14 +23,17 @@ from pyspark.sql import functions as F
 
 from fundscope.llm.shared import materialise, read_table
 
-FREQUENT_UNITS = 768
-ENDING_UNITS = 256
+# Words that stand often enough in the training texts get a vector of their own, up to this many: training needs the
+# counts of all pairs of units, which grow with the square of their number.
+FREQUENT_UNITS = 2048
+LEAST_COUNT = 20
+ENDING_UNITS = 1024
 UNITS = FREQUENT_UNITS + ENDING_UNITS
 ENDING_BYTES = 3
 DICTIONARY_WORDS = 200_000
 COUNTER_WORDS = 300_000
 SMOOTHING = 0.1
-VECTOR, STEPS, RATE, NOISE = 32, 250, 0.05, 10.0
+VECTOR, ROUNDS, PARTS, RATE, NOISE = 32, 60, 8, 0.05, 10.0
 END = ""  # no word is empty, so this stands for the end of a text
 
 
@@ -71,7 +75,7 @@ class Vocabulary:
 
     def __init__(self, words: list[str], endings: np.ndarray, counts: np.ndarray, ending_weights: np.ndarray, total: int, types: int):
         order = np.lexsort((np.array(words, dtype=object), -counts)) if len(words) else np.empty(0, np.int64)
-        frequent = [k for k in order[:FREQUENT_UNITS].tolist() if words[k] != END][:FREQUENT_UNITS - 1]
+        frequent = [k for k in order[:FREQUENT_UNITS].tolist() if words[k] != END and counts[k] >= LEAST_COUNT][:FREQUENT_UNITS - 1]
         units = endings.astype(np.int64)
         units[frequent] = np.arange(1, len(frequent) + 1)
         self.weights = np.full(UNITS, SMOOTHING)  # each unit may hold the unseen word
@@ -122,20 +126,26 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
 def count_pairs(texts: DataFrame, vocabulary) -> np.ndarray:
     """How often each unit follows each other one, a text's end before its first word; [before, after]."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table, waiting, held = vocabulary.value, np.zeros(UNITS * UNITS, np.int64), [], 0
+        known, table, waiting, held = vocabulary.value, np.zeros(UNITS * UNITS, np.int32), [], 0
+
+        def add() -> None:
+            pair, n = np.unique(np.concatenate(waiting), return_counts=True)
+            table[pair] += n.astype(np.int32)
+
         for words in _texts(batches):
-            waiting.append(np.r_[0, known.units_of(words, known.places(words)), 0])
+            units = np.r_[0, known.units_of(words, known.places(words)), 0]
+            waiting.append((units[:-1] * UNITS + units[1:]).astype(np.int32))
             held += len(words)
             if held > 1_000_000:
-                table += np.bincount(np.concatenate([u[:-1] * UNITS + u[1:] for u in waiting]), minlength=UNITS * UNITS)
+                add()
                 waiting, held = [], 0
         if waiting:
-            table += np.bincount(np.concatenate([u[:-1] * UNITS + u[1:] for u in waiting]), minlength=UNITS * UNITS)
+            add()
         seen = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(table[seen])], ["pair", "n"])
 
-    found = texts.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(UNITS * UNITS)
+    found = texts.mapInArrow(count, "pair int, n int").groupBy("pair").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    table = np.zeros(UNITS * UNITS, np.float32)
     table[found["pair"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(UNITS, UNITS)
 
@@ -144,34 +154,38 @@ def train_model(pairs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """log10 P(after | before) for all pairs of units.
 
     Noise-contrastive estimation tells pairs of the corpus from pairs whose second unit is drawn by its own
-    frequency. Gradients are expectations over all pairs, by matrix products, with Adam's step sizes.
+    frequency. Each step takes a random part of the first units; its gradients are expectations over all their
+    pairs, by matrix products, with Adam's step sizes.
     """
     rng = np.random.default_rng(0)
     unigram = (weights / weights.sum()).astype(np.float32)
-    bias = np.log(unigram)
-    seen = (pairs / max(pairs.sum(), 1)).astype(np.float32)
-    noise = NOISE * seen.sum(axis=1, keepdims=True) * unigram
+    total = max(float(pairs.sum(dtype=np.float64)), 1.0)
     offset = np.log(NOISE * unigram)
-    # A row's gradient is divided by its frequency, so that rare contexts learn as fast as common ones.
-    before_scale = 1 / (seen.sum(axis=1, keepdims=True) + 1e-5)
-    after_scale = 1 / (seen.sum(axis=0)[:, None] + 1e-5)
-    values = [rng.normal(0, 0.1, (len(pairs), VECTOR)).astype(np.float32) for _ in range(2)] + [bias.copy()]
+    values = [rng.normal(0, 0.1, (len(pairs), VECTOR)).astype(np.float32) for _ in range(2)] + [np.log(unigram)]
     first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
-    for step in range(1, STEPS + 1 if pairs.any() else 1):
-        before, after, bias = values
+    steps = ROUNDS * PARTS if pairs.any() else 0
+    for step in range(steps):
+        if step % PARTS == 0:
+            parts = np.array_split(rng.permutation(len(pairs)), PARTS)
+        rows = parts[step % PARTS]
+        seen = pairs[rows] / np.float32(total)
+        before, after, bias = values[0][rows], values[1], values[2]
+        often = seen.sum(axis=1, keepdims=True)
         real = 1 / (1 + np.exp(np.clip(offset - before @ after.T - bias, -30, 30)))
-        slope = noise * real - seen * (1 - real)
-        slopes = [before_scale * (slope @ after) + 1e-3 * before, after_scale * (slope.T @ before) + 1e-3 * after,
-                  after_scale[:, 0] * slope.sum(axis=0)]
-        rate = RATE * (1 - step / (STEPS + 1))
-        for k, g in enumerate(slopes):
-            first[k] = 0.9 * first[k] + 0.1 * g
-            second[k] = 0.99 * second[k] + 0.01 * g * g
-            values[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
+        slope = (NOISE * often * unigram + seen) * real - seen
+        # A unit's gradient is divided by its frequency, so that rare ones learn as fast as common ones.
+        before_scale, after_scale = 1 / (often + 1e-5), 1 / (seen.sum(axis=0)[:, None] + 1e-5 / PARTS)
+        slopes = [before_scale * (slope @ after) + 1e-3 * before, after_scale * (slope.T @ before) + 1e-3 * after, after_scale[:, 0] * slope.sum(axis=0)]
+        rate = RATE * (1 - step / steps)
+        for k, (g, at, age) in enumerate(zip(slopes, (rows, slice(None), slice(None)), (step // PARTS + 1, step + 1, step + 1))):
+            first[k][at] = 0.9 * first[k][at] + 0.1 * g
+            second[k][at] = 0.99 * second[k][at] + 0.01 * g * g
+            values[k][at] -= rate * (first[k][at] / (1 - 0.9 ** age)) / (np.sqrt(second[k][at] / (1 - 0.99 ** age)) + 1e-6)
     before, after, bias = values
-    scores = (before @ after.T + bias).astype(np.float64)
+    scores = before @ after.T + bias
     scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True, dtype=np.float64)).astype(np.float32)
+    return scores / np.float32(np.log(10))
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -41,7 +41,8 @@ def test_base_scores_equal_plain_counts_and_the_model_beats_them(documents, monk
     assert len(unseen) > 20 and sum(r.score for r in unseen) > 0.85 * sum(r.base_score for r in unseen)
 
 
-def test_probabilities_of_all_next_words_sum_to_one():
+def test_probabilities_of_all_next_words_sum_to_one(monkeypatch):
+    monkeypatch.setattr(lm, "LEAST_COUNT", 1)
     words, counts = ["", "ab", "cab", "x"], np.array([5, 4, 3, 1])
     endings = np.array([lm._ending_unit(w.encode()) for w in words])
     weights = np.bincount(endings - lm.FREQUENT_UNITS, counts + 0.1, lm.ENDING_UNITS)
@@ -54,6 +55,30 @@ def test_probabilities_of_all_next_words_sum_to_one():
     assert table[1, 2] > table[1, 1]
 
 
+def test_score_equals_plain_product_of_probabilities(documents):
+    rng = random.Random(21)
+    rows = [(k, " ".join(rng.choice(["alpha", "beta", "gamma", f"word{rng.randrange(300)}"]) for _ in range(60))) for k in range(200)]
+    docs = documents(rows)
+    training = [(k, t) for k, t in rows if zlib.crc32(str(k).encode()) % 10]
+    texts = documents(training).selectExpr("cast(text AS binary) AS text")
+    known = lm.learn_vocabulary(lm.count_words(texts))
+    table = lm.train_model(lm.count_pairs(texts, docs.sparkSession.sparkContext.broadcast(known)), known.weights)
+    counts = Counter(w for _, t in training for w in tokens(t))
+    own = sorted((w for w in counts if w and counts[w] >= lm.LEAST_COUNT), key=lambda w: (-counts[w], w))
+    assert own[:3] == sorted(("alpha", "beta", "gamma"), key=lambda w: (-counts[w], w))
+    unit = lambda w: 0 if w == "" else own.index(w) + 1 if w in own else lm._ending_unit(w.encode())
+    weight = {u: 0.1 if u >= lm.FREQUENT_UNITS else 0.0 for u in range(lm.UNITS)}  # shared units may hold the unseen word
+    for w, n in counts.items():
+        weight[unit(w)] += n + 0.1
+    got = {r.doc_id: r.score for r in lm.score_documents(docs).collect()}
+    for key, text in rows[:20]:
+        want, before = 0.0, 0
+        for w in tokens(text):
+            want += float(table[before, unit(w)]) + math.log10((counts[w] + 0.1) / weight[unit(w)])
+            before = unit(w)
+        assert got[key] == pytest.approx(want, rel=1e-4)
+
+
 def test_no_documents_and_nothing_to_learn_from(documents):
     assert lm.score_documents(documents([])).count() == 0
     alone = next(k for k in range(100) if zlib.crc32(str(k).encode()) % 10 == 0)
