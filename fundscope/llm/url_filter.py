@@ -8,12 +8,12 @@ judged together. Pages are blocked whose template ends with too large a share.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm.shared import materialise, read_table
+from fundscope.llm.shared import gather, materialise, read_table
 
 MIN_PAGES = 20
 PRIOR_PAGES = 20.0
@@ -48,24 +48,33 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, path, pages, ...) with ``template``: the path's segments, those of few pages as ``*``."""
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    current = paths.withColumns({"_segments": segments, "template": F.array().cast("array<string>")})
-    # No segment below this depth can have enough pages.
-    lengths = current.groupBy(F.size("_segments").alias("depth")).agg(F.sum("pages").alias("pages")).collect()
-    depths = max((r.depth for r in lengths if sum(o.pages for o in lengths if o.depth >= r.depth) >= MIN_PAGES), default=0)
-    for depth in range(depths):
-        here = F.get("_segments", F.lit(depth))
-        fixed = materialise(current.where(here.isNotNull()).groupBy("host", "template", here.alias("segment"))
-                            .agg(F.sum("pages").alias("n")).where(F.col("n") >= MIN_PAGES)
-                            .select("host", "template", "segment", F.lit(True).alias("fixed")), "url-segments")
-        joined = current.withColumn("segment", here).join(fixed, ["host", "template", "segment"], "left")
-        longer = F.concat("template", F.array(F.when(F.col("fixed"), F.col("segment")).otherwise("*")))
-        current = joined.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(longer)).drop("segment", "fixed")
-        if depth % 8 == 7:  # keeps the plans of deep paths short
-            current = materialise(current, "url-branches")
-    rest = F.array_repeat(F.lit("*"), F.size("_segments") - depths)
-    return current.withColumn("template", F.concat("template", rest)).drop("_segments")
+    """``paths`` (host, path, pages, ...), written, with ``template``: the path's segments, those of few pages as ``*``.
+
+    Each round fixes one segment of the paths whose branch still has enough pages for more; all others leave
+    with wildcards. So a few very long paths cost rounds over themselves, not over the whole table.
+    """
+    def rounds() -> Iterator[DataFrame]:
+        segments = F.filter(F.split("path", "/"), lambda s: s != "")
+        current, depth = paths.withColumns({"_segments": segments, "template": F.array().cast("array<string>")}), 0
+        while True:
+            here = F.get("_segments", F.lit(depth))
+            counts = materialise(current.where(here.isNotNull()).groupBy("host", "template", here.alias("segment"))
+                                 .agg(F.sum("pages").alias("n")), "url-segments")
+            fixed = counts.where(F.col("n") >= MIN_PAGES).select("host", "template", "segment", F.lit(True).alias("fixed"))
+            others = (counts.where(F.col("n") < MIN_PAGES).groupBy("host", "template").agg(F.sum("n").alias("n"))
+                      .where(F.col("n") >= MIN_PAGES).select("host", "template", F.lit(True).alias("many")))
+            joined = current.withColumn("segment", here).join(fixed, ["host", "template", "segment"], "left").join(others, ["host", "template"], "left")
+            longer = F.concat("template", F.array(F.when(F.col("fixed"), F.col("segment")).otherwise("*")))
+            step = materialise(joined.select(
+                *paths.columns, "_segments", F.when(F.col("segment").isNull(), F.col("template")).otherwise(longer).alias("template"),
+                (F.col("segment").isNotNull() & F.coalesce("fixed", "many", F.lit(False))).alias("open")), "url-branches")
+            rest = F.array_repeat(F.lit("*"), F.size("_segments") - F.size("template"))
+            yield step.where(~F.col("open")).select(*paths.columns, F.concat("template", rest).alias("template"))
+            current, depth = step.where("open").drop("open"), depth + 1
+            if current.isEmpty():
+                return
+
+    return gather(rounds(), "url-templates")
 
 
 def _similar_siblings(nodes: DataFrame) -> DataFrame:
@@ -124,7 +133,7 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", bad
                           F.col(bad).alias("bad"))
     counted = placed.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-    templates = materialise(path_templates(materialise(counted, "url-paths")), "url-templates")
+    templates = path_templates(materialise(counted, "url-paths"))
     shares = template_shares(templates)
     judged = templates.select("host", "path", "template").join(shares, ["host", "template"])
     rule = longest_rule(F.col("host"), F.col("path"), rules)

@@ -67,3 +67,26 @@ def test_small_and_deep_bad_sections_of_a_large_host_are_blocked(spark):
 
 def test_no_pages(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_templates_equal_plain_tree_with_very_long_paths(spark):
+    rng = random.Random(17)
+    paths = {("a", "/" + "/".join(rng.choice("xyz") + str(rng.randint(0, 5) // 4) for _ in range(rng.randint(0, 4)))): rng.randint(1, 9) for _ in range(200)}
+    paths |= {("trap", "/" + "/".join(["loop"] * k)): 1 for k in range(15, 30)} | {("b", "/" + "/".join(map(str, range(60)))): 3}
+
+    def template(host, path):
+        segments, out = [s for s in path.split("/") if s], []
+        group = {key: ([s for s in key[1].split("/") if s], n) for key, n in paths.items() if key[0] == host}
+        for depth, segment in enumerate(segments):
+            held = {}
+            for parts, n in group.values():
+                if len(parts) > depth:
+                    held[parts[depth]] = held.get(parts[depth], 0) + n
+            fixed = held[segment] >= url_filter.MIN_PAGES
+            group = {k: v for k, v in group.items() if len(v[0]) > depth and (v[0][depth] == segment if fixed else held[v[0][depth]] < url_filter.MIN_PAGES)}
+            out.append(segment if fixed else "*")
+        return out
+
+    df = spark.createDataFrame([(h, p, n) for (h, p), n in paths.items()], "host string, path string, pages long")
+    got = {(r.host, r.path): r.template for r in url_filter.path_templates(df).collect()}
+    assert got == {key: template(*key) for key in paths}
