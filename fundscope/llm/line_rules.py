@@ -66,8 +66,10 @@ def _common_lines(docs: DataFrame, doc_id: str, text: str, host: str, max_docume
 
 def _frequent(common: DataFrame, docs: DataFrame, host: str, max_documents: int, max_share: float) -> DataFrame:
     lines = common.select("host", "told_by", F.explode("hits").alias("h")).select("host", "told_by", "h.line", "h.size")
-    counted = lines.groupBy("host", "line").agg(
-        F.count_distinct("told_by").alias("documents"), F.max("size").alias("size")).where(F.col("documents") > max_documents)
+    # A very common line is dealt by its documents first, so that no task gathers them all.
+    told_apart = lines.groupBy("host", "line", "told_by").agg(F.max("size").alias("size"))
+    counted = told_apart.groupBy("host", "line").agg(
+        F.count("told_by").alias("documents"), F.max("size").alias("size")).where(F.col("documents") > max_documents)
     sizes = docs.groupBy(F.coalesce(F.col(host), F.lit("")).alias("host")).agg(F.count("*").alias("all"))
     return materialise(counted.join(sizes, "host")
                        .where((F.col("size") > SHORT_LINE) | (F.col("documents") > max_share * F.col("all")))
@@ -106,14 +108,17 @@ _REPEATED_WORDS = _let("hashes", "transform(_words, w -> xxhash64(w))", _let(
             "0, (n, x) -> n + x)")) + " END"))
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+
+
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
+    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed, which replace columns of these names.
 
     A word is text between ASCII white space; a null text has none. ``n_dup_lines`` counts lines with a
     word that equal an earlier line, ``n_repeat_words`` the words in five-word windows that occur twice
     or more. ``base_failed``: under ten words, or over 20% of them in such windows.
     """
-    own = docs.columns
+    own = [c for c in docs.columns if c not in MEASURES]
     split = docs.withColumns({
         "_words": words(F.col(text)),
         "_lines": F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda l: l.rlike(r"[^\x20\x09-\x0D]"))})

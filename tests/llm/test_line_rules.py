@@ -118,3 +118,10 @@ def test_every_one_of_many_shared_lines_goes(documents):
         rows.append((200 + k, "\n".join(copies[:k % 20] + [f"edited {k}"] + copies[k % 20 + 1:]), "host0"))
         body[200 + k] = rows[-1][1]
     assert {r.doc_id: r.text for r in line_rules.clean_documents(documents(rows)).collect()} == body
+
+
+def test_measures_replace_columns_of_their_names(documents):
+    from pyspark.sql import functions as F
+
+    docs = documents([(1, "two words")]).withColumn("n_words", F.lit("before"))
+    assert line_rules.text_measures(docs).select("n_words").first().n_words == 2
