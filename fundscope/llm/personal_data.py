@@ -1,6 +1,6 @@
 """Personal data in texts: labelers vote on candidate spans, and a classifier learns from their votes.
 
-Patterns propose spans. Three labelers vote for or against each, or abstain: one by its exact format, one
+Patterns propose spans; every run of capitalised words may be a person's name. Three labelers vote for or against each, or abstain: one by its exact format, one
 by lists of known names and prefixes, one by the words before it. Expectation-maximisation over the counts of
 all vote patterns in the corpus estimates how reliable each labeler is, and so how likely each pattern
 marks personal data. A logistic model of votes and shape is trained on these likelihoods and decides
@@ -9,6 +9,7 @@ about every span. E-mail and IP addresses, card and phone numbers that pass thei
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -32,13 +33,22 @@ _DIGIT = re.compile(r"[0-9]")
 _SECRET = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}")
 _KNOWN_SECRET = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|(?:[0-9a-f]{2}){8,}|[A-Za-z0-9_+/-]*(?:[0-9][A-Za-z]+){5,}[A-Za-z0-9_+/-]*")
 
-# Titles and first names that announce a person's name.
+# Titles and first names that speak for a person's name, and words that speak against one.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
 FIRST_NAMES = """Alexander Alice Ana Andrea Anna Antonio Carlos Carmen Charles Christine David Elena Elizabeth Emily Emma Eva François
 Hans Heinrich Isabel Jacques James Javier Jean Jennifer John José Juan Julia Karl Klaus Laura Linda Lucia Manuel Maria Marie Mary
 Michael Michel Miguel Nicolas Pablo Patricia Paul Peter Petra Philippe Pierre Robert Sarah Sofia Sophie Susan Thomas William
 Wolfgang""".split()
-_NAME = re.compile(rf"(?:{'|'.join(TITLES + FIRST_NAMES)})\b\.?(?: [A-Z][a-zà-ÿ]+){{1,2}}")
+NO_NAMES = """Apache Avenue Bank Street Road City Company Corporation Department Foundation General Group Inc Institute International
+License Limited Ltd Ministry National New North South East West Public Software States United University Version January February
+March April June July August September October November December Monday Tuesday Wednesday Thursday Friday Saturday Sunday""".split()
+ANNOUNCING = ("name", "dear", "contact", "author", "by", "from", "signed", "regards", "sincerely")
+MAX_NAME_WORDS = 3
+_WORD = rf"(?!(?:{'|'.join(TITLES)})\b)[A-ZÀ-ÖØ-Þ](?:['’-]?[A-ZÀ-ÖØ-Þ]?[a-zß-öø-ÿ])+"
+_NAME = re.compile(rf"(?<!\w)(?!(?:{'|'.join(ANNOUNCING).title()})\b)(?:(?:{'|'.join(TITLES)})\b\.? {_WORD}|{_WORD} {_WORD})(?: {_WORD})*")
+_ANNOUNCED = re.compile(rf"\b(?:{'|'.join(ANNOUNCING)})\W*$")
+# Names seldom follow an article.
+_AFTER_ARTICLE = re.compile(r"\b(?:the|an?|der|die|das|les?|la|el|los|las)\s$")
 TOP_DOMAINS = frozenset("com org net edu gov info io de fr es uk eu ch at it nl pl us ca".split())
 CARD_PREFIXES = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35", "22")
 COUNTRY_CODES = ("1", "33", "34", "49", "44", "41", "43", "39", "31", "48", "52", "54", "57", "7", "81", "86", "91")
@@ -46,10 +56,12 @@ PLACEHOLDERS = ("example", "changeme", "xxxx", "placeholder", "00000000", "12345
 CUES = {
     "email": ("mail", "contact", "write", "@"), "ip": ("ip", "address", "server", "host"),
     "card": ("card", "visa", "credit", "payment"), "phone": ("phone", "tel", "call", "mobile", "fax"),
-    "secret": ("password", "passwd", "token", "secret", "key", "auth"), "name": ("name", "dear", "contact", "author", "by"),
+    "secret": ("password", "passwd", "token", "secret", "key", "auth"),
 }
 CUE_REACH = 24
 EM_ROUNDS, FIT_ROUNDS = 50, 400
+START_SHARES = np.array([0.1 if kind == "name" else 0.5 for kind in KINDS])  # most capitalised words aren't names
+MIN_SHARE = 0.05  # of a kind's candidates; lets the first names be found in a corpus that has hardly any
 
 Span = tuple[int, int, str]
 
@@ -97,8 +109,13 @@ def candidates(text: str) -> list[Span]:
     spans = base_spans(text)
     if _DIGIT.search(text):
         spans += [(*m.span(), "secret") for m in _SECRET.finditer(text) if re.search("[A-Za-z]", m[0])]
-    spans += [(*m.span(), "name") for m in _NAME.finditer(text) if not text[m.start() - 1:m.start()].isalnum()]
-    return spans
+    return spans + [(*m.span(), "name") for m in _NAME.finditer(text)]
+
+
+def _name_words(value: str) -> list[str]:
+    """The words of a name, without its title."""
+    words = value.split()
+    return words[1:] if words[0].rstrip(".") in TITLES else words
 
 
 def _format_vote(kind: str, value: str) -> int:
@@ -109,7 +126,8 @@ def _format_vote(kind: str, value: str) -> int:
     if kind == "secret":
         return 1 if _KNOWN_SECRET.fullmatch(value) else -1
     if kind == "name":
-        return 1 if all(len(word) > 2 for word in value.split()[1:]) else -1
+        words = _name_words(value)
+        return 1 if len(set(words)) == len(words) <= MAX_NAME_WORDS and len(words[-1]) > 2 else -1
     return 1 if re.fullmatch(r"\+?[0-9]+(?:[ -]?[0-9().]+)*", value) else 0
 
 
@@ -125,11 +143,16 @@ def _list_vote(kind: str, value: str) -> int:
         return 1 if digits.startswith(COUNTRY_CODES) else -1
     if kind == "secret":
         return -1 if any(word in value.lower() for word in PLACEHOLDERS) else 0
-    return 1 if value.split()[0].rstrip(".") in FIRST_NAMES else 0
+    words = _name_words(value)
+    if any(word in NO_NAMES for word in words):
+        return -1
+    return 1 if len(words) < len(value.split()) or any(word in FIRST_NAMES for word in words) else 0
 
 
 def _context_vote(kind: str, before: str) -> int:
     near = before.lower()
+    if kind == "name":
+        return 1 if _ANNOUNCED.search(near) else -1 if _AFTER_ARTICLE.search(near) else 0
     if any(cue in near for cue in CUES[kind]):
         return 1
     return -1 if re.search(r"(?:version|order|isbn|no\.|nr\.)\s*$", near) else 0
@@ -154,7 +177,7 @@ def vote_likelihoods(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     votes, kinds = patterns[:, 1:4] + 1, patterns[:, 0]
     prior = np.array([[[0.5, 0.3, 0.2], [0.1, 0.4, 0.5]]] * 3) * 10
-    table, share = prior / prior.sum(axis=2, keepdims=True), np.full(len(KINDS), 0.5)
+    table, share = prior / prior.sum(axis=2, keepdims=True), START_SHARES.copy()
     likely = np.full(len(patterns), 0.5)
     for _ in range(EM_ROUNDS):
         log = [np.log(side) + sum(np.log(table[k, c, votes[:, k]]) for k in range(3))
@@ -164,7 +187,8 @@ def vote_likelihoods(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
             for k in range(3):
                 table[k, c] = np.bincount(votes[:, k], weight, 3) + prior[k, c]
         table /= table.sum(axis=2, keepdims=True)
-        share = (np.bincount(kinds, counts * likely, len(KINDS)) + 5) / (np.bincount(kinds, counts, len(KINDS)) + 10)
+        share = (np.bincount(kinds, counts * likely, len(KINDS)) + 10 * START_SHARES) / (np.bincount(kinds, counts, len(KINDS)) + 10)
+        share = np.maximum(share, MIN_SHARE)
     return likely
 
 
@@ -174,6 +198,25 @@ def _features(patterns: np.ndarray) -> np.ndarray:
     return np.concatenate([np.eye(size)[shifted[:, k]] for k, size in enumerate(sizes)], axis=1)
 
 
+def span_weights(counted: dict[Pattern, int]) -> np.ndarray:
+    """Weights of the span classifier, from how often each vote pattern occurs.
+
+    Every combination of votes on a name or secret takes part, also those that no span has: they don't count in
+    the estimates, but teach the classifier what to say when one turns up in a corpus with few such spans.
+    """
+    possible = {(KINDS.index(kind), *votes, size, share): 0 for kind, shares in (("secret", (1, 2)), ("name", (0,)))
+                for votes in itertools.product((-1, 0, 1), repeat=3) for size in (3, 4, 5) for share in shares}
+    found = sorted((possible | counted).items())
+    patterns, counts = np.array([p for p, _ in found]), np.array([n for _, n in found], dtype=float)
+    target, inputs = vote_likelihoods(patterns, counts), _features(patterns)
+    weight, weights = np.sqrt(np.maximum(counts, 1)), np.zeros(inputs.shape[1])
+    weight /= weight.sum()
+    for _ in range(FIT_ROUNDS):
+        guess = 1 / (1 + np.exp(-inputs @ weights))
+        weights -= 2.0 * (inputs.T @ (weight * (guess - target)) + 1e-4 * weights)
+    return weights
+
+
 def fit_span_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Weights of the span classifier, from the vote patterns of all texts (a few thousand patterns at most)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,16 +228,8 @@ def fit_span_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     found = (docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
              .mapInPandas(count, "a long, b long, c long, d long, e long, f long, n long")
-             .groupBy(*"abcdef").agg(F.sum("n").alias("n")).orderBy(*"abcdef").collect())
-    if not found:
-        return np.zeros(_features(np.zeros((1, 6), np.int64)).shape[1])
-    patterns, counts = np.array([r[:6] for r in found]), np.array([r[6] for r in found], dtype=float)
-    target, inputs = vote_likelihoods(patterns, counts), _features(patterns)
-    weight, weights = np.sqrt(counts) / np.sqrt(counts).sum(), np.zeros(inputs.shape[1])
-    for _ in range(FIT_ROUNDS):
-        guess = 1 / (1 + np.exp(-inputs @ weights))
-        weights -= 2.0 * (inputs.T @ (weight * (guess - target)) + 1e-4 * weights)
-    return weights
+             .groupBy(*"abcdef").agg(F.sum("n").alias("n")).collect())
+    return span_weights({tuple(row[:6]): row.n for row in found})
 
 
 def spans_of(text: str | None, weights: np.ndarray) -> list[Span]:
