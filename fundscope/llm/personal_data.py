@@ -174,6 +174,7 @@ def vote_likelihoods(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How likely each pattern marks personal data, from the labelers' agreement (Dawid-Skene).
 
     A labeler's reliability is its table P(vote | class), begun as right in 80% and smoothed by that prior.
+    Kinds that always count are known to be personal data, so the labelers are measured by them too.
     """
     votes, kinds = patterns[:, 1:4] + 1, patterns[:, 0]
     prior = np.array([[[0.5, 0.3, 0.2], [0.1, 0.4, 0.5]]] * 3) * 10
@@ -182,7 +183,7 @@ def vote_likelihoods(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(EM_ROUNDS):
         log = [np.log(side) + sum(np.log(table[k, c, votes[:, k]]) for k in range(3))
                for c, side in enumerate((1 - share[kinds], share[kinds]))]
-        likely = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
+        likely = np.where(kinds < len(BASE_KINDS), 1, 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50))))
         for c, weight in enumerate((counts * (1 - likely), counts * likely)):
             for k in range(3):
                 table[k, c] = np.bincount(votes[:, k], weight, 3) + prior[k, c]
