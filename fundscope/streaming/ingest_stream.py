@@ -43,7 +43,7 @@ STREAM_COLUMNS = ("row_id", "accession_number", "cik", "issuer_name", "filing_da
 BUCKETS = 64
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -64,11 +64,11 @@ class PageBatchWriter:
         classified = search_pages.classify_pages(batch).withColumn("batch_id", F.lit(batch_id))
         bad = classified.where(F.col("reason").isNotNull()).select(
             "page_id", "search_id", "page_from", "http_status", "reason", "batch_id")
-        _overwrite_partitions(bad, self.quarantine_path, "batch_id")
+        overwrite_partitions(bad, self.quarantine_path, "batch_id")
         bucket = F.pmod(F.xxhash64("search_id"), F.lit(BUCKETS)).cast("int")
         good = (classified.where(F.col("reason").isNull()).select(*SEARCH_PAGES_SCHEMA.fieldNames(), "batch_id")
                 .withColumn("bucket", bucket))
-        _overwrite_partitions(good, self.store_path, "bucket", "batch_id")
+        overwrite_partitions(good, self.store_path, "bucket", "batch_id")
 
         touched = [row.bucket for row in good.select("bucket").distinct().collect()]
         if not touched:
@@ -80,7 +80,7 @@ class PageBatchWriter:
         # Dynamic overwrite replaces only partitions with rows, so a bucket left without hits gets one row
         # without an id, which readers skip.
         every = spark.createDataFrame([(b,) for b in touched], "bucket int")
-        _overwrite_partitions(every.join(owned, "bucket", "left"), self.raw_path, "bucket")
+        overwrite_partitions(every.join(owned, "bucket", "left"), self.raw_path, "bucket")
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -90,10 +90,8 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def start_page_stream(spark: SparkSession, source: str, root: str, checkpoint: str | None = None,
-                      seed: int = ingest.DEFAULT_SEED, max_files_per_trigger: int | None = None,
-                      available_now: bool = True):
-    """Start the incremental ingest over Parquet page files landing in the folder ``source``.
+def read_page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the Parquet page files landing in the folder ``source``.
 
     ``source`` may also be a glob, or name a single Parquet file (its folder is then watched for that
     file name).
@@ -106,7 +104,14 @@ def start_page_stream(spark: SparkSession, source: str, root: str, checkpoint: s
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         source = folder
-    stream = reader.parquet(source)
+    return reader.parquet(source)
+
+
+def start_page_stream(spark: SparkSession, source: str, root: str, checkpoint: str | None = None,
+                      seed: int = ingest.DEFAULT_SEED, max_files_per_trigger: int | None = None,
+                      available_now: bool = True):
+    """Start the incremental ingest over the page files of ``read_page_stream``."""
+    stream = read_page_stream(spark, source, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(PageBatchWriter(root, seed))
               .option("checkpointLocation", checkpoint or f"{root.rstrip('/')}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
