@@ -2,7 +2,7 @@
 and outliers. Each step is a ``DataFrame -> DataFrame`` function; ``clean_filings`` chains them.
 
 Only two steps look across rows. ``flag_duplicates`` pre-aggregates the first row of each key
-(map-side combine, so a hot key costs one row per task) and joins back on the row's scan position,
+(map-side combine, so a hot key costs one row per task) and marks it by the row's scan position,
 which is unique, so neither a hot key nor a row landed many times gathers in one task.
 ``flag_outliers`` compares each offering with one exact threshold computed by ``exact_percentile``.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions import lookups, parsing, periods, text
-from fundscope.functions.positions import ROW_POSITION, with_row_position
+from fundscope.functions.positions import ROW_POSITION, flag_first, with_row_position
 from fundscope.operators.percentile import exact_percentile
 from fundscope.sources.sinks import materialise
 
@@ -119,17 +119,12 @@ def flag_duplicates(df: DataFrame, keys=DUPLICATE_KEYS, order_col: str = "row_id
     see ``fundscope.functions.positions``; added here when the input has none, which needs an input
     read in a fixed order, such as a scan).
 
-    One aggregate over the keys finds each group's first row as ``min((order_col, position))`` and
-    a join on the position, unique per row, marks it.
+    One aggregate over the keys finds each group's first row as ``min((order_col, position))``, and one
+    bit per row brings the answer back, so the rows themselves are not shuffled.
     """
     had_position = ROW_POSITION in df.columns
-    positioned = with_row_position(df)
-    first = F.min(F.struct(F.col(order_col), F.col(ROW_POSITION)))
-    firsts = (positioned.groupBy(*keys).agg(first.alias("_first"))
-              .select(F.col(f"_first.{ROW_POSITION}").alias(ROW_POSITION), F.lit(True).alias("_group_first")))
-    out = (positioned.join(firsts, on=ROW_POSITION, how="left")
-           .withColumn(flag, ~F.coalesce(F.col("_group_first"), F.lit(False)))
-           .drop("_group_first"))
+    out = (flag_first(with_row_position(df), tuple(keys), (order_col,), "_group_first")
+           .withColumn(flag, ~F.col("_group_first")).drop("_group_first"))
     return out if had_position else out.drop(ROW_POSITION)
 
 

@@ -465,8 +465,9 @@ def form_d_changes(spark, tables_dir):
     now = dt.date.fromisoformat(as_of(spark))
     versions = []
     for day in (now.replace(day=1) - dt.timedelta(days=1), now):
-        rows = serving.conform_to_schema(quality.add_quality_flags(cleaning.clean_filings(raw_filings(spark, tables_dir), day)))
-        versions.append(sinks.materialise(changes.one_row_per_id(rows), "form-d-version"))
+        cleaned = cleaning.clean_filings(raw_filings(spark, tables_dir), day, tuple(stages.FORM_D_ORDER))
+        rows = serving.conform_to_schema(quality.add_quality_flags(cleaned))
+        versions.append(changes.one_row_per_id(sinks.materialise(rows, "form-d-version")))
     sinks.write_table(changes.table_changes(*versions), f"{root}/changes")
     written = sinks.read_table(spark, f"{root}/changes")
     sinks.write_table(changes.apply_changes(versions[0], written), f"{root}/form_d")
