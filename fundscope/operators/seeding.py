@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions import draws
+from fundscope.functions.positions import ROW_POSITION, flag_first, with_row_position
 from fundscope.operators.ranks import smallest, with_rank
 from fundscope.sources.sinks import materialise
 
@@ -25,18 +26,23 @@ def inject_quality_issues(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     independent. offering_removed, investors_zeroed and exemption_removed mark theirs. A renamed row takes
     the issuer name of any row, drawn uniformly, whose id is its donor_row_id (NULL elsewhere). Draws depend
     only on the seed and the row ids, so the same table gives the same rows however it is partitioned.
+
+    Only ids and names are sorted and joined; of the whole rows, just the renamed ones are shuffled.
     """
-    rows = with_rank(raw.dropDuplicates(["row_id"]), "row_id", "_rank")
-    ids = materialise(rows.select("row_id", "_rank", "issuer_name"), "seeded-ids")
+    landed = materialise(with_row_position(raw), "landed-filings")
+    rows = flag_first(landed, ("row_id",), (), "_first").where("_first").drop("_first", ROW_POSITION)
+    ids = materialise(with_rank(rows.select("row_id", "issuer_name"), "row_id", "_rank"), "seeded-ids")
     total = ids.count()
 
     def sample(defect: str, per_cent: int) -> Column:
         return smallest(ids, _draw(seed, defect), total * per_cent // 100)
 
     donated = F.floor(draws.uniform(seed, "donor", F.col("row_id")) * total).cast("bigint")
-    renamed = ids.where(sample("renamed", RENAMED)).select("row_id", F.least(donated, F.lit(total - 1)).alias("_rank"))
+    is_renamed = sample("renamed", RENAMED)
+    renamed = ids.where(is_renamed).select("row_id", F.least(donated, F.lit(total - 1)).alias("_rank"))
     donors = renamed.join(ids.select("_rank", F.col("row_id").alias("donor_row_id"), F.col("issuer_name").alias("_name")), "_rank").drop("_rank")
-    marked = rows.drop("_rank").join(donors, "row_id", "left").withColumns({
+    named = rows.where(is_renamed).join(donors, "row_id").unionByName(rows.where(~is_renamed), allowMissingColumns=True)
+    marked = named.withColumns({
         "offering_removed": sample("offering", OFFERING_REMOVED), "investors_zeroed": sample("investors", INVESTORS_ZEROED),
         "exemption_removed": sample("exemption", EXEMPTION_REMOVED)})
     nothing = F.lit(None).cast("string")
