@@ -142,8 +142,8 @@ def publish_form_d(flagged: DataFrame, root: str, out: StageOutputs | None = Non
     """Replace ``form_d`` (partitioned by filing_year) with the conformed rows; return it and verify_load."""
     spark = flagged.sparkSession
     path = _path(root, "form_d")
-    # Without it, each task would write a file for every year; large years are still split.
-    sinks.write_table(serving.conform_to_schema(flagged).hint("rebalance", "filing_year"), path, partition_by=("filing_year",))
+    # Each task writes its rows of every year where they are read. Gathering the years first would shuffle the whole table.
+    sinks.write_table(serving.conform_to_schema(flagged), path, partition_by=("filing_year",))
     form_d = read_form_d(spark, path)
     check = serving.verify_load(form_d)
     _write_one_report(check, root, "verify_load")
