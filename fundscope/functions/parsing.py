@@ -27,17 +27,17 @@ def _sql(c: Column | str) -> str:
     raise TypeError("pass a column name")
 
 
-def parse_number_sql(expr: str) -> str:
-    """SQL text: decimal-number text as a finite double, else NULL (surrounding white space ignored)."""
+def parse_number_sql(expr: str, test: str = "abs({v}) < double('Infinity')") -> str:
+    """SQL text: decimal-number text as a double that passes ``test`` (default: finite), else NULL
+    (surrounding white space ignored)."""
     t = strip_ws_sql(f"CAST({expr} AS STRING)")
     v = f"try_cast({t} AS DOUBLE)"
-    return f"(CASE WHEN {t} RLIKE r'{NUMBER_PATTERN}' AND abs({v}) < double('Infinity') THEN {v} END)"
+    return f"(CASE WHEN {t} RLIKE r'{NUMBER_PATTERN}' AND {test.format(v=v)} THEN {v} END)"
 
 
 def parse_amount_sql(expr: str) -> str:
     """SQL text: a finite, non-negative money amount; zero stays, anything else is NULL."""
-    n = parse_number_sql(expr)
-    return f"(CASE WHEN {n} >= 0 THEN {n} END)"
+    return parse_number_sql(expr, "{v} >= 0 AND {v} < double('Infinity')")
 
 
 def parse_investor_count_sql(expr: str) -> str:

@@ -23,6 +23,8 @@ WS_CLASS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 # Legal-form words dropped from issuer names before duplicate matching.
 LEGAL_WORDS = ("LLC", "LP", "LTD", "INC", "CORP", "FUND", "PARTNERS", "CAPITAL", "GROUP", "CO")
 
+# White space other than single spaces, which stay as they are.
+_UNEVEN_WS = rf"{WS_CLASS}{{2,}}|[{WS_CLASS}&&[^ ]]"
 _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
@@ -75,13 +77,18 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(strip_ws(c.cast("string")) == F.lit(""), F.lit(True))
 
 
+def _legal_words_pattern(words: tuple[str, ...]) -> str:
+    """Whole legal words with a directly following dot; the first letter is tested first, which rules out most places."""
+    first = "".join(sorted({w[0] for w in words}))
+    return rf"(?=[{first}])(?<!{_WORD_CHAR})(?:{'|'.join(words)})(?!{_WORD_CHAR})\.?"
+
+
 def normalise_name_sql(expr: str, legal_words: tuple[str, ...] = LEGAL_WORDS) -> str:
     """SQL text of the duplicate-matching key (see ``normalise_name``)."""
-    words = "|".join(legal_words)
     step1 = strip_ws_sql(f"upper({expr})")
-    step2 = f"regexp_replace({step1}, r'(?<!{_WORD_CHAR})(?:{words})(?!{_WORD_CHAR})\\.?', '')"
+    step2 = f"regexp_replace({step1}, r'{_legal_words_pattern(legal_words)}', '')"
     step3 = f"regexp_replace({step2}, r'[^A-Z0-9\\p{{IsWhite_Space}}\\x{{1C}}-\\x{{1F}}]', '')"
-    step4 = strip_ws_sql(f"regexp_replace({step3}, r'{WS_CLASS}+', ' ')")
+    step4 = strip_ws_sql(f"regexp_replace({step3}, r'{_UNEVEN_WS}', ' ')")
     return f"coalesce({step4}, '')"
 
 
@@ -93,9 +100,8 @@ def normalise_name(name: Column | str, legal_words: tuple[str, ...] = LEGAL_WORD
     """
     if isinstance(name, str):
         return F.expr(normalise_name_sql(quote_name(name), legal_words))
-    words = "|".join(legal_words)
     step1 = strip_ws(F.upper(name))
-    step2 = F.regexp_replace(step1, rf"(?<!{_WORD_CHAR})(?:{words})(?!{_WORD_CHAR})\.?", "")
+    step2 = F.regexp_replace(step1, _legal_words_pattern(legal_words), "")
     step3 = F.regexp_replace(step2, rf"[^A-Z0-9\p{{IsWhite_Space}}\x{{1C}}-\x{{1F}}]", "")
-    step4 = strip_ws(F.regexp_replace(step3, rf"{WS_CLASS}+", " "))
+    step4 = strip_ws(F.regexp_replace(step3, _UNEVEN_WS, " "))
     return F.coalesce(step4, F.lit(""))
