@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,12 +25,37 @@ SCORECARD_SCHEMA = T.StructType([
 COMPRESSION = "zstd"
 
 
+# Each task keeps the files of up to this many partitions open; only rows of further partitions are sorted.
+OPEN_PARTITIONS = 64
+OPEN_PARTITIONS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def open_partitions(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes inside put each row straight into its partition's file.
+
+    By default each task sorts all its rows by partition first, and whole rows spill to disk where they don't fit in
+    memory. A number that the session already sets is kept.
+    """
+    before = spark.conf.get(OPEN_PARTITIONS_CONF, "0")
+    if before != "0":
+        yield
+        return
+    spark.conf.set(OPEN_PARTITIONS_CONF, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_PARTITIONS_CONF, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the Parquet table at ``path`` (every old file and partition goes)."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", COMPRESSION)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    with open_partitions(df.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:

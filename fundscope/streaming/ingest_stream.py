@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from fundscope.operators import ingest
 from fundscope.plans.jobs import run_root, table_path
-from fundscope.sources import search_pages
+from fundscope.sources import search_pages, sinks
 
 SEARCH_PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -44,8 +44,9 @@ BUCKETS = 64
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    with sinks.open_partitions(df.sparkSession):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
 
 
 class PageBatchWriter:

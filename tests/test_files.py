@@ -29,6 +29,19 @@ def test_write_csv_replaces_and_reads_back(spark, tmp_path):
     assert set(RAW_FILINGS_SCHEMA.fieldNames()) <= set(back.columns)
 
 
+def test_partitions_are_written_without_sorting_whole_rows(spark, tmp_path):
+    before = spark.conf.get(sinks.OPEN_PARTITIONS_CONF)
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id", "2000 + id % 70 AS year")
+    sinks.write_table(rows, str(tmp_path / "table"), partition_by=("year",))
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in written and "Sort" not in written
+    assert spark.conf.get(sinks.OPEN_PARTITIONS_CONF) == before
+    back = spark.read.parquet(str(tmp_path / "table"))
+    assert sorted((r.id, r.year) for r in back.collect()) == [(k, 2000 + k % 70) for k in range(1000)]
+
+
 def test_scorecard_is_one_json_object(spark, tmp_path):
     path = tmp_path / "scorecard"
     row = (10, 99.5, 80.0, 95.0, 91.2, "A")
